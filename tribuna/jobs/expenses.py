@@ -97,3 +97,57 @@ def duplicate_expense_claims(spark: SparkSession, tables_dir: str, **kw) -> Data
 
 def supplier_member_concentration(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
     return plans.supplier_member_concentration(Context(spark, tables_dir, **kw).expenses())
+
+
+def approx_distinct_suppliers(spark: SparkSession, tables_dir: str, rsd: float = 0.02, **kw) -> DataFrame:
+    """Estimated distinct supplier tax ids paid per (party, year); small groups exact."""
+    from tribuna.operators.sketch import approx_distinct
+    keyed = plans.with_supplier_key(Context(spark, tables_dir, **kw).fact_expenses()) \
+        .where(F.col("nr_documento_fornecedor").isNotNull())
+    est = approx_distinct(keyed, ["sg_partido", "ano"], "nr_documento_fornecedor", rsd)
+    return est.select("sg_partido", "ano", F.col("_n").cast("long").alias("fornecedores_aprox"))
+
+
+def expense_amount_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 10000, **kw) -> DataFrame:
+    """Median, 90th and 99th percentile of net amounts per category (exact under 100 rows)."""
+    from tribuna.operators.sketch import approx_quantiles
+    exp = Context(spark, tables_dir, **kw).expenses().where(F.col("vl_liquido").isNotNull())
+    q = approx_quantiles(exp, ["tipo_despesa"], "vl_liquido", [0.5, 0.9, 0.99], accuracy)
+    return q.select("tipo_despesa", "qtd", *[F.col(f"_p{i}").cast("decimal(18,2)").alias(n)
+                                             for i, n in enumerate(["p50", "p90", "p99"])])
+
+
+def frequent_suppliers(spark: SparkSession, tables_dir: str, min_share: float = 0.01, **kw) -> DataFrame:
+    """Supplier tax ids holding at least ``min_share`` of all expense rows."""
+    from tribuna.operators.sketch import heavy_hitters
+    keyed = plans.with_supplier_key(Context(spark, tables_dir, **kw).expenses())
+    hh = heavy_hitters(keyed, "nr_documento_fornecedor", min_share)
+    return hh.select("nr_documento_fornecedor", F.col("qtd").alias("qtd_aprox"), F.col("share").alias("share_aprox"))
+
+
+def stratified_expense_sample(spark: SparkSession, tables_dir: str, fraction: float = 0.01, seed: int = 42,
+                              **kw) -> DataFrame:
+    """A reproducible audit sample: each expense kept with probability ``fraction``, in every category alike."""
+    from tribuna.operators.sketch import bernoulli_sample
+    return bernoulli_sample(Context(spark, tables_dir, **kw).expenses(), fraction, seed)
+
+
+def supplier_sharing_components(spark: SparkSession, tables_dir: str, max_members: int = 20, k: int = 3,
+                                **kw) -> DataFrame:
+    """Clusters of members linked by sharing at least ``k`` uncommon suppliers.
+
+    Suppliers paid by more than ``max_members`` members are ignored, so each
+    remaining supplier yields at most max_members^2 / 2 member pairs.
+    """
+    from tribuna.operators.graph import connected_components, with_component_sizes
+    keyed = plans.with_supplier_key(Context(spark, tables_dir, **kw).expenses()) \
+        .where(F.col("nr_documento_fornecedor").isNotNull()) \
+        .select("nr_documento_fornecedor", "id_deputado").distinct()
+    sizes = keyed.groupBy("nr_documento_fornecedor").agg(F.count(F.lit(1)).alias("_m"))
+    uncommon = keyed.join(sizes.where(F.col("_m") <= max_members).select("nr_documento_fornecedor"),
+                          "nr_documento_fornecedor", "left_semi")
+    a = uncommon.withColumnRenamed("id_deputado", "a")
+    b = uncommon.withColumnRenamed("id_deputado", "b")
+    links = (a.join(b, "nr_documento_fornecedor").where(F.col("a") < F.col("b"))
+             .groupBy("a", "b").agg(F.count(F.lit(1)).alias("_shared")).where(F.col("_shared") >= k))
+    return with_component_sizes(connected_components(links, "a", "b"), "id_deputado")
