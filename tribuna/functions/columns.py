@@ -121,3 +121,8 @@ def yyyymmdd(d: str | Column) -> Column:
 def stamp(ts) -> Column:
     """A run time as a timestamp literal."""
     return F.lit(ts).cast("timestamp")
+
+
+def json_text(c: str | Column) -> Column:
+    """A nested value as compact JSON text with every field present, nulls included."""
+    return F.to_json(col(c), {"ignoreNullFields": "false"})

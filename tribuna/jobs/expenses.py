@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tribuna.functions.columns import stamp
+from tribuna.jobs import sql_common as _q
 from tribuna.jobs.common import Context
 from tribuna.plans import clean, expenses as plans
 from tribuna.sinks.warehouse import EMPTY_SKIP
@@ -151,3 +152,92 @@ def supplier_sharing_components(spark: SparkSession, tables_dir: str, max_member
     links = (a.join(b, "nr_documento_fornecedor").where(F.col("a") < F.col("b"))
              .groupBy("a", "b").agg(F.count(F.lit(1)).alias("_shared")).where(F.col("_shared") >= k))
     return with_component_sizes(connected_components(links, "a", "b"), "id_deputado")
+
+
+# Reference SQL (DuckDB, landed tables as views) stating each result independently of the Spark plan.
+
+_FACT_PRELUDE = f"WITH {_q.clean_expenses()},\n{_q.MEMBERS},\n{_q.FACT}"
+
+EXPENSE_ZSCORES_SQL = f"""{_FACT_PRELUDE},
+scored AS ({_q.zscored('fact', ['id_deputado'])})
+SELECT id_deputado, cod_documento, num_documento, dt_documento, nm_fornecedor, tipo_despesa, sigla_uf, vl_liquido,
+       zscore, CAST(flag_anomalia AS INTEGER) AS flag_anomalia FROM scored"""
+
+MEMBER_ANOMALIES_SQL = f"""{_FACT_PRELUDE},
+scored AS ({_q.zscored('fact', ['id_deputado'])}),
+per AS (SELECT id_deputado, count(*) AS qtd_despesas, CAST(sum(vl_liquido) AS DECIMAL(28,2)) AS total_gasto,
+               CAST(sum(flag_anomalia) AS BIGINT) AS qtd_anomalias, round(avg(zscore), 6) AS zscore_medio,
+               avg(abs(zscore)) AS zscore_abs_medio, max(abs(zscore)) AS zscore_abs_max
+        FROM scored GROUP BY id_deputado)
+SELECT p.id_deputado, m.sigla_partido AS sg_partido, m.sigla_uf, qtd_despesas, total_gasto, qtd_anomalias,
+       zscore_medio, round(qtd_anomalias * abs(zscore_medio), 6) AS score_anomalia, zscore_abs_medio, zscore_abs_max,
+       qtd_anomalias * zscore_abs_medio AS score_abs
+FROM per p LEFT JOIN members m USING (id_deputado)"""
+
+CATEGORY_STATE_ANOMALIES_SQL = f"""{_FACT_PRELUDE},
+scored AS ({_q.zscored('fact', ['tipo_despesa', 'sigla_uf'])})
+SELECT tipo_despesa, sigla_uf, count(*) AS qtd_despesas, CAST(sum(flag_anomalia) AS BIGINT) AS qtd_anomalias,
+       round(avg(zscore), 6) AS score_medio, avg(abs(zscore)) AS zscore_abs_medio
+FROM scored GROUP BY tipo_despesa, sigla_uf"""
+
+SUPPLIER_RANKING_SQL = f"""{_FACT_PRELUDE}
+SELECT nm_fornecedor, count(*) AS qtd, CAST(sum(vl_liquido) AS DECIMAL(28,2)) AS total,
+       sum(vl_liquido)::DOUBLE / count(vl_liquido) AS ticket_medio,
+       count(*) * (sum(vl_liquido)::DOUBLE / count(vl_liquido)) AS score_suspeita
+FROM fact GROUP BY nm_fornecedor"""
+
+PARTY_MONTHLY_SPEND_SQL = f"""{_FACT_PRELUDE}
+SELECT sg_partido, ano, mes, CAST(sum(vl_liquido) AS DECIMAL(28,2)) AS total_gasto, count(*) AS qtd_despesas,
+       sum(vl_liquido)::DOUBLE / count(vl_liquido) AS ticket_medio
+FROM fact GROUP BY sg_partido, ano, mes"""
+
+CATEGORY_SPEND_SQL = f"""{_FACT_PRELUDE}
+SELECT tipo_despesa, CAST(sum(vl_liquido) AS DECIMAL(28,2)) AS vl_total FROM fact GROUP BY tipo_despesa"""
+
+MEMBER_MONTHLY_SPEND_SQL = f"""WITH {_q.clean_expenses()}
+SELECT id_deputado, ano, mes, count(*) AS qtd_despesas, CAST(sum(vl_liquido) AS DECIMAL(28,2)) AS vl_liquido_total,
+       CAST(sum(vl_glosa) AS DECIMAL(28,2)) AS vl_glosa_total
+FROM clean GROUP BY id_deputado, ano, mes"""
+
+EXPENSE_LOOKUP_SQL = f"""WITH {_q.clean_expenses()},
+pick AS (SELECT id_deputado, cod_documento FROM clean WHERE cod_documento IS NOT NULL
+         ORDER BY id_deputado, cod_documento LIMIT 1)
+SELECT c.* FROM clean c JOIN pick p ON c.id_deputado = p.id_deputado AND c.cod_documento = p.cod_documento
+LIMIT 100"""
+
+SUPPLIER_NAME_RESOLUTION_SQL = f"""WITH {_q.clean_expenses()},
+keyed AS (SELECT {_q.supplier_key('nr_cnpj_cpf')} AS k, nm_fornecedor,
+                 upper(strip_accents(trim(regexp_replace(nm_fornecedor, '\\s+', ' ', 'g')))) AS norm FROM clean),
+named AS (SELECT k, norm, count(*) AS n FROM keyed WHERE k IS NOT NULL AND norm IS NOT NULL GROUP BY k, norm),
+canon AS (SELECT k, norm FROM (SELECT *, row_number() OVER (PARTITION BY k ORDER BY n DESC, norm ASC) AS rn
+                               FROM named) WHERE rn = 1)
+SELECT g.k AS nr_documento_fornecedor, qtd_despesas, qtd_variantes, qtd_normalizados, c.norm AS nome_canonico
+FROM (SELECT k, count(*) AS qtd_despesas, count(DISTINCT nm_fornecedor) AS qtd_variantes,
+             count(DISTINCT norm) AS qtd_normalizados FROM keyed WHERE k IS NOT NULL GROUP BY k) g
+LEFT JOIN canon c USING (k)"""
+
+DUPLICATE_EXPENSE_CLAIMS_SQL = f"""WITH {_q.clean_expenses()},
+keyed AS (SELECT id_deputado, {_q.supplier_key('nr_cnpj_cpf')} AS k, num_documento, dt_documento, vl_liquido,
+                 cod_documento FROM clean)
+SELECT id_deputado, k AS nr_documento_fornecedor, num_documento, dt_documento, vl_liquido,
+       count(DISTINCT cod_documento) AS qtd_codigos, list_sort(list(DISTINCT cod_documento)) AS codigos
+FROM keyed
+WHERE id_deputado IS NOT NULL AND k IS NOT NULL AND num_documento IS NOT NULL AND dt_documento IS NOT NULL
+  AND vl_liquido IS NOT NULL AND trim(num_documento) <> 'S/N'
+GROUP BY ALL HAVING count(DISTINCT cod_documento) >= 2"""
+
+SUPPLIER_MEMBER_CONCENTRATION_SQL = f"""WITH {_q.clean_expenses()},
+per AS (SELECT {_q.supplier_key('nr_cnpj_cpf')} AS k, id_deputado, sum(vl_liquido) AS s FROM clean
+        WHERE vl_liquido IS NOT NULL AND {_q.supplier_key('nr_cnpj_cpf')} IS NOT NULL GROUP BY ALL),
+top AS (SELECT k, id_deputado, s FROM (SELECT *, row_number() OVER (PARTITION BY k ORDER BY s DESC, id_deputado)
+                                       AS rn FROM per) WHERE rn = 1)
+SELECT t.k AS nr_documento_fornecedor, count(*) AS qtd_deputados, CAST(sum(p.s) AS DECIMAL(28,2)) AS total,
+       any_value(t.id_deputado) AS id_deputado_top,
+       CASE WHEN sum(p.s) > 0 THEN any_value(t.s)::DOUBLE / sum(p.s)::DOUBLE END AS share_top
+FROM per p JOIN top t USING (k) GROUP BY t.k"""
+
+FREQUENT_SUPPLIERS_SQL = f"""WITH {_q.clean_expenses()},
+keyed AS (SELECT {_q.supplier_key('nr_cnpj_cpf')} AS k FROM clean),
+total AS (SELECT count(*) AS n FROM keyed)
+SELECT k AS nr_documento_fornecedor, count(*) AS qtd_aprox, count(*) / any_value(total.n) AS share_aprox
+FROM keyed, total WHERE k IS NOT NULL GROUP BY k HAVING count(*) >= 0.01 * any_value(total.n)"""

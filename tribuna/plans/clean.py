@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tribuna.functions.columns import date_prefix, parse_local_minutes, parse_local_seconds, stamp
+from tribuna.functions.columns import date_prefix, json_text, parse_local_minutes, parse_local_seconds, stamp
 from tribuna.functions.schemas import EXPENSE_PAYLOAD, JSON_OPTIONS, VOTE_PAYLOAD
 
 # Cleaned expense columns: (output name, payload field), in output order.
@@ -28,7 +28,7 @@ def serialize_nested(df: DataFrame) -> DataFrame:
     cols = []
     for f in df.schema.fields:
         if isinstance(f.dataType, (T.StructType, T.ArrayType, T.MapType)):
-            cols.append(F.to_json(F.col(f.name)).alias(f.name))
+            cols.append(json_text(f.name).alias(f.name))
         else:
             cols.append(F.col(f.name))
     return df.select(*cols)
@@ -121,7 +121,7 @@ def inquiry_events(raw_events: DataFrame, types=(4, 20)) -> DataFrame:
                 F.col("id").alias("id_evento"), "descricao", "descricaoTipo",
                 parse_local_minutes("dataHoraInicio").alias("dt_inicio"),
                 parse_local_minutes("dataHoraFim").alias("dt_fim"),
-                "situacao", F.to_json("localCamara").alias("localCamara"), "localExterno", "uri", "urlRegistro",
+                "situacao", json_text("localCamara").alias("localCamara"), "localExterno", "uri", "urlRegistro",
                 F.col("o.id").cast("string").alias("id_orgao"), F.col("o.nome").alias("nome_orgao"),
                 F.col("o.sigla").alias("sigla_orgao"), F.col("o.codTipoOrgao").cast("string").alias("cod_tipo_orgao"),
             ).distinct())

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tribuna.functions.columns import (date_prefix, first_day_of_month, parse_local_minutes,
+from tribuna.functions.columns import (date_prefix, first_day_of_month, json_text, parse_local_minutes,
                                        parse_local_seconds, stamp, uri_tail_id, yyyymmdd)
 from tribuna.functions.schemas import MEMBERSHIP_PAYLOAD
 from tribuna.plans.clean import EXPENSE_COLUMNS, parse_json
@@ -41,7 +41,7 @@ def fact_events(raw_events: DataFrame, as_of, built_at=None) -> DataFrame:
     base = raw_events.select(
         F.col("id").alias("id_evento"), start.alias("dt_inicio"),
         parse_local_minutes("dataHoraFim").alias("dt_fim"), "situacao", "descricaoTipo", "descricao",
-        F.to_json("localCamara").alias("localCamara"))
+        json_text("localCamara").alias("localCamara"))
     out = (base.withColumn("data_evento", F.to_date("dt_inicio"))
            .withColumn("ano", F.year("data_evento")).withColumn("mes", F.month("data_evento"))
            .withColumn("semana_ano", F.weekofyear("data_evento"))
