@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tribuna.functions.columns import date_prefix, uri_tail_id
+from tribuna.jobs import sql_common as _q
 from tribuna.jobs.common import Context
 from tribuna.plans import clean, votes as plans
 
@@ -67,3 +68,68 @@ def member_participation_score(spark: SparkSession, tables_dir: str, sitting_wei
             F.count_distinct("_day").alias("qtd_dias_ativos"))
     return per.withColumn("score_participacao", sitting_weight * F.col("qtd_sessoes") +
                           ballot_weight * F.col("qtd_votacoes") + day_weight * F.col("qtd_dias_ativos"))
+
+
+# Reference SQL (DuckDB, landed tables as views) stating each result independently of the Spark plan.
+VOTE_ALIGNMENT_SQL = f"""WITH {_q.MEMBERS},
+{_q.bridge()},
+{_q.typed_votes()},
+r AS (SELECT v.id_votacao, v.id_deputado, v.tipo_voto, b.id_frente
+      FROM typed_votes v JOIN bridge b ON b.id_deputado = v.id_deputado
+      WHERE v.id_votacao IS NOT NULL AND v.id_deputado IS NOT NULL AND b.id_frente IS NOT NULL),
+pairs AS (SELECT a.id_frente, count(*) AS compared,
+                 count(*) FILTER (WHERE a.tipo_voto = b.tipo_voto) AS equal
+          FROM r a JOIN r b ON a.id_frente = b.id_frente AND a.id_votacao = b.id_votacao
+                           AND a.id_deputado < b.id_deputado
+          GROUP BY a.id_frente),
+names AS (SELECT id_frente, max(nm_frente) AS nm_frente FROM bridge GROUP BY id_frente)
+SELECT id_frente, nm_frente, votos_iguais, votos_comparados, percentual_alinhamento,
+       CASE WHEN percentual_alinhamento >= 80 THEN 'Alto alinhamento'
+            WHEN percentual_alinhamento >= 60 THEN 'Médio alinhamento' ELSE 'Baixo alinhamento' END
+         AS classificacao_alinhamento
+FROM (SELECT p.id_frente, n.nm_frente, equal AS votos_iguais, compared AS votos_comparados,
+             {_q.round_half_up('equal * 100', 'compared', 2)} AS percentual_alinhamento
+      FROM pairs p LEFT JOIN names n USING (id_frente) WHERE compared > 0)"""
+
+BALLOT_VOTE_TALLY_SQL = f"""WITH {_q.latest_votes()}
+SELECT id_votacao,
+  count(*) FILTER (WHERE tipo_voto = 'Sim') AS qtd_sim, count(*) FILTER (WHERE tipo_voto = 'Não') AS qtd_nao,
+  count(*) FILTER (WHERE tipo_voto = 'Abstenção') AS qtd_abstencao,
+  count(*) FILTER (WHERE tipo_voto = 'Obstrução') AS qtd_obstrucao,
+  count(*) FILTER (WHERE tipo_voto = 'Artigo 17') AS qtd_artigo17,
+  count(*) FILTER (WHERE tipo_voto NOT IN ('Sim', 'Não', 'Abstenção', 'Obstrução', 'Artigo 17')) AS qtd_outros,
+  count(*) FILTER (WHERE tipo_voto IS NULL) AS qtd_nulo, count(*) AS qtd_total
+FROM latest GROUP BY id_votacao"""
+
+PARTY_LINE_AGREEMENT_SQL = f"""WITH {_q.latest_votes()},
+lines AS (SELECT id_votacao, sigla_partido,
+                 CASE WHEN count(*) FILTER (WHERE tipo_voto = 'Sim') > count(*) FILTER (WHERE tipo_voto = 'Não')
+                      THEN 'Sim' ELSE 'Não' END AS line
+          FROM latest WHERE sigla_partido IS NOT NULL GROUP BY ALL
+          HAVING count(*) FILTER (WHERE tipo_voto = 'Sim') <> count(*) FILTER (WHERE tipo_voto = 'Não')),
+per AS (SELECT l.id_deputado, l.sigla_partido, count(*) AS votos_com_linha,
+               count(*) FILTER (WHERE l.tipo_voto = p.line) AS votos_alinhados
+        FROM latest l JOIN lines p ON p.id_votacao = l.id_votacao AND p.sigla_partido = l.sigla_partido
+        WHERE l.tipo_voto IN ('Sim', 'Não') GROUP BY ALL)
+SELECT *, {_q.round_half_up('votos_alinhados * 100', 'votos_com_linha', 2)} AS percentual FROM per"""
+
+MEMBER_VOTING_ACTIVITY_SQL = f"""WITH {_q.latest_votes()}
+SELECT id_deputado, count(*) AS qtd_votacoes,
+       count(DISTINCT CASE WHEN regexp_matches(dt_registro, '^\\d{{4}}-\\d{{2}}-\\d{{2}}') THEN substr(dt_registro, 1, 10) END)
+         AS qtd_dias,
+       2.0 * count(*) + 0.5 * count(DISTINCT CASE WHEN regexp_matches(dt_registro, '^\\d{{4}}-\\d{{2}}-\\d{{2}}')
+                                                THEN substr(dt_registro, 1, 10) END) AS score
+FROM latest WHERE tipo_voto IS NOT NULL GROUP BY id_deputado"""
+
+MEMBER_VOTE_SIMILARITY_TOPK_SQL = f"""WITH {_q.latest_votes()},
+v AS (SELECT id_votacao, id_deputado, tipo_voto FROM latest WHERE tipo_voto IS NOT NULL),
+p AS (SELECT a.id_deputado AS a, b.id_deputado AS b, count(*) AS shared,
+             count(*) FILTER (WHERE a.tipo_voto = b.tipo_voto) AS equal
+      FROM v a JOIN v b ON a.id_votacao = b.id_votacao AND a.id_deputado <> b.id_deputado
+      GROUP BY ALL HAVING count(*) >= 20),
+r AS (SELECT *, equal::DOUBLE / shared::DOUBLE AS agreement,
+             row_number() OVER (PARTITION BY a ORDER BY equal::DOUBLE / shared::DOUBLE DESC, shared DESC, b ASC) AS rk
+      FROM p)
+SELECT a AS id_deputado, CAST(rk AS INTEGER) AS rank, b AS id_deputado_par, shared, agreement FROM r WHERE rk <= 10"""
+
+TYPED_VOTES_SQL = f"""WITH {_q.typed_votes()} SELECT * FROM typed_votes"""

@@ -23,4 +23,6 @@ def party_counts(edges: DataFrame, group: Sequence[str], party: str, member: str
         F.count(party).alias("qtd_partidos"),
     )
     members = distinct.groupBy(*group).agg(F.count_distinct(member).alias("n_members"))
-    return sums.join(members, list(group), "inner")
+    # Null-safe keys: a group with a null key part (say an unknown caucus title) is still a group.
+    cond = [sums[g].eqNullSafe(members[g]) for g in group]
+    return sums.join(members, cond, "inner").select(*[sums[g] for g in group], "sum_sq", "qtd_partidos", "n_members")

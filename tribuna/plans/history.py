@@ -49,14 +49,16 @@ def party_switches(history: DataFrame) -> DataFrame:
 def party_at_expense(expenses: DataFrame, history: DataFrame) -> DataFrame:
     """Each expense with the member's party and state valid at its document date.
 
-    The as-of time is the document date at midnight, else the first day of the
+    The as-of time is the document date at midnight UTC, else the first day of the
     accounting month. An as-of before the first version takes the first version.
     The equi-join on member keeps each member's versions together and the
     interval test is a filter on the joined rows; versions per member are few.
     """
-    as_of = F.coalesce(F.col("dt_documento").cast("timestamp"),
+    def utc_midnight(d):
+        return F.timestamp_seconds(F.unix_date(d).cast("long") * 86400)
+    as_of = F.coalesce(utc_midnight(F.col("dt_documento")),
                        F.when(F.col("mes").between(1, 12) & F.col("ano").between(1, 9999),
-                              F.make_date("ano", "mes", F.lit(1)).cast("timestamp")))
+                              utc_midnight(F.make_date("ano", "mes", F.lit(1)))))
     rows = expenses.withColumn("_asof", as_of)
     w = Window.partitionBy("id_deputado").orderBy("valid_from")
     versions = history.select("id_deputado", "valid_from", "valid_to", "sigla_partido", "sigla_uf",
