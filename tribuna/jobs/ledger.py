@@ -34,3 +34,10 @@ def ledger_last_success(spark: SparkSession, tables_dir: str, **kw) -> DataFrame
 
 def ledger_history(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
     return plans.history(Context(spark, tables_dir, **kw).table("run_ledger"))
+
+
+# Reference SQL (DuckDB, landed tables as views) stating each result independently of the Spark plan.
+LEDGER_LAST_SUCCESS_SQL = """SELECT table_name, max(execution_time) FILTER (WHERE status = 'SUCCESS') AS last_success
+FROM run_ledger GROUP BY table_name"""
+
+LEDGER_HISTORY_SQL = "SELECT * FROM run_ledger ORDER BY execution_time DESC"

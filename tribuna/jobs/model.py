@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tribuna.jobs import sql_common as _q
 from tribuna.jobs.common import Context
 from tribuna.operators.layout import files_for_size, zordered
 from tribuna.plans import clean, dimensions, facts
@@ -152,3 +153,54 @@ def member_party_at_expense(spark: SparkSession, tables_dir: str, **kw) -> DataF
     return party_at_expense(ctx.expenses(), history(ctx.table("raw_members")))
 
 
+
+
+# Reference SQL (DuckDB, landed tables as views) stating each result independently of the Spark plan.
+INQUIRY_EVENTS_SQL = f"""WITH {_q.inquiry_events()} SELECT * FROM inq"""
+
+EVENTS_WITH_BODY_TYPE_SQL = """SELECT * FROM raw_events WHERE len(list_filter(orgaos, lambda o: o.codTipoOrgao = 4)) > 0"""
+
+MALFORMED_PAYLOADS_SQL = f"""
+SELECT 'expense' AS source, CAST(id_deputado AS VARCHAR) AS envelope_key, dt_ingestao, payload_json
+FROM expense_envelopes WHERE {_q.json_object('payload_json')} IS NULL
+UNION ALL
+SELECT 'vote', CAST(id_votacao AS VARCHAR), dt_ingestao, payload_json
+FROM vote_envelopes WHERE {_q.json_object('payload_json')} IS NULL
+UNION ALL
+SELECT 'membership', CAST(id_frente AS VARCHAR), dt_ingestao, payload_json
+FROM membership_envelopes WHERE {_q.json_object('payload_json')} IS NULL"""
+
+_HISTORY = """loads AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id, dt_ingestao ORDER BY siglaPartido ASC NULLS LAST,
+                                              email ASC NULLS LAST, nome ASC NULLS LAST) AS rn FROM raw_members)
+  WHERE rn = 1),
+marked AS (
+  SELECT *, row_number() OVER w AS k, lag(nome) OVER w AS p1, lag(siglaPartido) OVER w AS p2, lag(siglaUf) OVER w AS p3,
+         lag(idLegislatura) OVER w AS p4, lag(email) OVER w AS p5, lag(urlFoto) OVER w AS p6
+  FROM loads WINDOW w AS (PARTITION BY id ORDER BY dt_ingestao)),
+history AS (
+  SELECT id AS id_deputado, nome, siglaPartido AS sigla_partido, siglaUf AS sigla_uf, idLegislatura AS id_legislatura,
+         email, urlFoto AS url_foto, dt_ingestao AS valid_from,
+         lead(dt_ingestao) OVER (PARTITION BY id ORDER BY dt_ingestao) AS valid_to
+  FROM marked
+  WHERE k = 1 OR nome IS DISTINCT FROM p1 OR siglaPartido IS DISTINCT FROM p2 OR siglaUf IS DISTINCT FROM p3
+     OR idLegislatura IS DISTINCT FROM p4 OR email IS DISTINCT FROM p5 OR urlFoto IS DISTINCT FROM p6)"""
+
+MEMBER_HISTORY_SQL = f"""WITH {_HISTORY} SELECT *, valid_to IS NULL AS is_current FROM history"""
+
+PARTY_SWITCHES_SQL = f"""WITH {_HISTORY},
+s AS (SELECT id_deputado, valid_from, sigla_partido,
+             lag(sigla_partido) OVER (PARTITION BY id_deputado ORDER BY valid_from) AS prev,
+             row_number() OVER (PARTITION BY id_deputado ORDER BY valid_from) AS k FROM history)
+SELECT id_deputado, valid_from AS dt_mudanca, prev AS partido_de, sigla_partido AS partido_para
+FROM s WHERE k > 1 AND sigla_partido IS DISTINCT FROM prev"""
+
+MEMBER_PARTY_AT_EXPENSE_SQL = f"""WITH {_q.clean_expenses()}, {_HISTORY},
+h AS (SELECT *, row_number() OVER (PARTITION BY id_deputado ORDER BY valid_from) AS k FROM history),
+x AS (SELECT c.*, coalesce(to_timestamp(epoch(CAST(c.dt_documento AS TIMESTAMP))),
+                           CASE WHEN c.mes BETWEEN 1 AND 12 AND c.ano BETWEEN 1 AND 9999
+                                THEN to_timestamp(epoch(CAST(make_date(c.ano, c.mes, 1) AS TIMESTAMP))) END) AS as_of_ts
+      FROM clean c)
+SELECT x.* EXCLUDE (as_of_ts), h.sigla_partido AS sg_partido_data, h.sigla_uf AS sigla_uf_data
+FROM x LEFT JOIN h ON h.id_deputado = x.id_deputado AND x.as_of_ts IS NOT NULL
+  AND (h.valid_to IS NULL OR x.as_of_ts < h.valid_to) AND (x.as_of_ts >= h.valid_from OR h.k = 1)"""
