@@ -13,49 +13,52 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys`` with nulls equal, keeping the left key columns."""
+    renamed = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
+    cond = [left[k].eqNullSafe(renamed[f"_r_{k}"]) for k in keys]
+    out = left.join(renamed, cond, how)
+    return out if how in ("left_semi", "left_anti") else out.drop(*[f"_r_{k}" for k in keys])
+
+
 def approx_distinct(df: DataFrame, keys: Sequence[str], value: str, rsd: float = 0.02,
                     exact_below: int = 10) -> DataFrame:
-    """Estimated distinct ``value`` per ``keys``; small groups are counted exactly.
+    """Estimated distinct ``value`` per ``keys`` (column ``_n``); small groups are counted exactly.
 
     A group whose sketch estimate is under ``2 * exact_below`` is recounted
     exactly from its distinct values, which are few by construction.
     """
     est = df.groupBy(*keys).agg(F.approx_count_distinct(value, rsd).alias("_est"))
     small = est.where(F.col("_est") < 2 * exact_below).select(*keys)
-    exact = (df.join(small, [df[k].eqNullSafe(small[k]) for k in keys], "left_semi")
+    exact = (join_null_safe(df, small, keys, "left_semi")
              .groupBy(*keys).agg(F.count_distinct(value).alias("_exact")))
-    joined = est.join(exact, [est[k].eqNullSafe(exact[k]) for k in keys], "left") \
-        .select(*[est[k] for k in keys], F.coalesce(exact["_exact"], est["_est"]).alias("_n"))
-    return joined
+    return (join_null_safe(est, exact, keys, "left")
+            .select(*keys, F.coalesce(F.col("_exact"), F.col("_est")).alias("_n")))
 
 
 def approx_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float],
                      accuracy: int = 10000, exact_below: int = 100) -> DataFrame:
-    """Per group: count and one column per probability.
+    """Per group: ``qtd`` (non-null values) and ``_p<i>`` for each probability.
 
-    Groups of at least ``exact_below`` rows use ``percentile_approx`` (rank
+    Groups of at least ``exact_below`` values use ``percentile_approx`` (rank
     error about n / accuracy). Smaller groups take the exact nearest-rank
-    value: the ceil(q * n)-th smallest, computed by a window over those small
-    groups only.
+    value, the ceil(q * n)-th smallest, by a window over those small groups
+    only, so no window ever holds a large group.
     """
     from pyspark.sql import Window
 
-    counts = df.groupBy(*keys).agg(F.count(value).alias("qtd"))
-    big = counts.where(F.col("qtd") >= exact_below).select(*keys)
-    small = counts.where(F.col("qtd") < exact_below).select(*keys, "qtd")
-    cond_big = [df[k].eqNullSafe(big[k]) for k in keys]
-    approx = (df.join(big, cond_big, "left_semi").groupBy(*keys)
-              .agg(F.percentile_approx(value, list(probs), accuracy).alias("_q")))
-    approx = approx.select(*keys, *[F.col("_q")[i].alias(f"_p{i}") for i in range(len(probs))])
-    s = df.join(small, [df[k].eqNullSafe(small[k]) for k in keys], "inner").select(*[df[k] for k in keys], value, "qtd")
+    rows = df.where(F.col(value).isNotNull())
+    counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("qtd"))
+    tagged = join_null_safe(rows, counts, keys)
+    approx = (tagged.where(F.col("qtd") >= exact_below).groupBy(*keys)
+              .agg(F.max("qtd").alias("qtd"), F.percentile_approx(value, list(probs), accuracy).alias("_q"))
+              .select(*keys, "qtd", *[F.col("_q")[i].alias(f"_p{i}") for i in range(len(probs))]))
     w = Window.partitionBy(*keys).orderBy(value)
-    ranked = s.withColumn("_r", F.row_number().over(w))
+    ranked = tagged.where(F.col("qtd") < exact_below).withColumn("_r", F.row_number().over(w))
     picks = [F.max(F.when(F.col("_r") == F.greatest(F.lit(1), F.ceil(F.col("qtd") * p)), F.col(value)))
              .alias(f"_p{i}") for i, p in enumerate(probs)]
-    exact = ranked.groupBy(*keys).agg(*picks)
-    both = approx.unionByName(exact)
-    return counts.join(both, [counts[k].eqNullSafe(both[k]) for k in keys], "inner") \
-        .select(*[counts[k] for k in keys], "qtd", *[F.col(f"_p{i}") for i in range(len(probs))])
+    exact = ranked.groupBy(*keys).agg(F.max("qtd").alias("qtd"), *picks)
+    return approx.unionByName(exact)
 
 
 def heavy_hitters(df: DataFrame, key: str, min_share: float) -> DataFrame:
