@@ -38,7 +38,12 @@ def with_zscores(df: DataFrame, keys: Sequence[str], x: str, threshold: float =
                  z_col: str = "zscore", flag_col: str = "flag_anomalia") -> DataFrame:
     """Add ``z_col`` and a 0/1 ``flag_col`` (abs(z) >= threshold) to every row."""
     stats = group_stats(df, keys, x)
-    joined = df.join(stats, list(keys), "left")
+    # Null-safe keys: no null filter is inferred for the statistics side, so both sides share one
+    # subtree and Spark reuses its exchange instead of computing the input twice. Null keys still
+    # score 0 below.
+    renamed = stats.select(*[F.col(k).alias(f"_s_{k}") for k in keys], "_n", "_s1", "_s2", "_min", "_max")
+    joined = df.join(renamed, [df[k].eqNullSafe(renamed[f"_s_{k}"]) for k in keys], "left") \
+        .drop(*[f"_s_{k}" for k in keys])
     n = F.col("_n").cast("double")
     s1 = F.col("_s1").cast("double")
     s2 = F.col("_s2").cast("double")
