@@ -31,8 +31,10 @@ def pair_counts(rows: DataFrame, group: Sequence[str], pool: Sequence[str], memb
     )
     by_member = (cell.groupBy(*group, member).agg(F.sum("_c").alias("_nm"))
                  .groupBy(*group).agg(F.sum(F.col("_nm") * F.col("_nm")).alias("_m2")))
-    by_choice = (cell.where(F.col(choice).isNotNull()).groupBy(*group, choice).agg(F.sum("_c").alias("_nv"))
-                 .groupBy(*group).agg(F.sum(F.col("_nv") * F.col("_nv")).alias("_v2")))
+    # No filter on ``cell`` here: every branch reads the same subtree, so its exchange is reused.
+    by_choice = (cell.groupBy(*group, choice).agg(F.sum("_c").alias("_nv"))
+                 .groupBy(*group).agg(F.sum(F.when(F.col(choice).isNotNull(), F.col("_nv") * F.col("_nv"))
+                                            .otherwise(0)).alias("_v2")))
     per_group = (by_group.join(by_member, group, "inner").join(by_choice, group, "left")
                  .select(*group,
                          ((F.col("_n") * F.col("_n") - F.col("_m2")) / 2).cast("long").alias("compared"),

@@ -122,6 +122,10 @@ class Warehouse:
         out = df.observe(obs, F.count(F.lit(1)).alias("rows"))
         if files is not None:
             out = out.repartition(files)
+        elif partition_by:
+            # Cluster rows by the partition columns so each partition is written by few tasks;
+            # AQE splits a skewed (hot) partition value over several tasks.
+            out = out.hint("rebalance", *partition_by)
         writer = out.write.mode("errorifexists").format(self.fmt)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
