@@ -241,3 +241,14 @@ keyed AS (SELECT {_q.supplier_key('nr_cnpj_cpf')} AS k FROM clean),
 total AS (SELECT count(*) AS n FROM keyed)
 SELECT k AS nr_documento_fornecedor, count(*) AS qtd_aprox, count(*) / any_value(total.n) AS share_aprox
 FROM keyed, total WHERE k IS NOT NULL GROUP BY k HAVING count(*) >= 0.01 * any_value(total.n)"""
+
+# Typed expenses and the expense fact, without the run-time stamps.
+CLEAN_EXPENSES_SQL = f"WITH {_q.clean_expenses()} SELECT * FROM clean"
+
+FACT_EXPENSES_SQL = f"""{_FACT_PRELUDE},
+keys AS (SELECT id_deputado, CAST(row_number() OVER (ORDER BY id_deputado) AS INTEGER) AS sk_deputado FROM members)
+SELECT f.{_q.EXPENSE_IDENTITY.replace(', ', ', f.')}, f.dt_ingestao, k.sk_deputado, f.sg_partido, f.sigla_uf,
+       f.id_partido, f.dt_referencia,
+       CASE WHEN year(f.dt_referencia) BETWEEN 2010 AND 2035
+            THEN CAST(year(f.dt_referencia) * 10000 + month(f.dt_referencia) * 100 + 1 AS INTEGER) END AS sk_data
+FROM fact f LEFT JOIN keys k USING (id_deputado)"""

@@ -204,3 +204,68 @@ x AS (SELECT c.*, coalesce(to_timestamp(epoch(CAST(c.dt_documento AS TIMESTAMP))
 SELECT x.* EXCLUDE (as_of_ts), h.sigla_partido AS sg_partido_data, h.sigla_uf AS sigla_uf_data
 FROM x LEFT JOIN h ON h.id_deputado = x.id_deputado AND x.as_of_ts IS NOT NULL
   AND (h.valid_to IS NULL OR x.as_of_ts < h.valid_to) AND (x.as_of_ts >= h.valid_from OR h.k = 1)"""
+
+# Tables stamped with the run time: their reference SQL leaves the stamp columns out.
+DIM_MEMBER_SQL = f"""WITH {_q.MEMBERS}
+SELECT CAST(row_number() OVER (ORDER BY id_deputado) AS INTEGER) AS sk_deputado, id_deputado, nome, sigla_partido,
+       sigla_uf, email, url_foto, id_legislatura, NULL::TIMESTAMPTZ AS dt_fim_vigencia, true AS registro_ativo
+FROM members"""
+
+DIM_PARTY_SQL = "SELECT DISTINCT id AS id_partido, sigla, nome, uri FROM raw_parties"
+
+DIM_BODY_SQL = """SELECT DISTINCT id AS id_orgao, sigla AS sigla_orgao, nome AS nome_orgao, uri AS uri_orgao, codTipoOrgao
+FROM raw_bodies"""
+
+DIM_CAUCUS_SQL = """SELECT DISTINCT id AS sk_frente, titulo AS nm_frente, idLegislatura AS id_legislatura, uri AS url_api,
+       dt_ingestao FROM raw_caucuses"""
+
+DIM_INQUIRY_SQL = f"""WITH {_q.inquiry_events()},
+d AS (SELECT id_orgao, nome_orgao, sigla_orgao, cod_tipo_orgao, min(dt_inicio) AS ini, max(dt_fim) AS fim,
+             count(DISTINCT id_evento) AS q FROM inq GROUP BY ALL),
+d2 AS (SELECT *, date_diff('day', CAST(ini AS DATE), CAST(fim AS DATE)) AS dur FROM d)
+SELECT id_orgao, nome_orgao, sigla_orgao, cod_tipo_orgao, CASE WHEN cod_tipo_orgao = '20' THEN 'CPMI' ELSE 'CPI' END
+         AS tipo_cpi, ini AS dt_inicio_cpi, fim AS dt_fim_cpi, q AS qtd_eventos, CAST(dur AS INTEGER) AS duracao_dias,
+       CASE WHEN dur > 120 THEN 1 ELSE 0 END AS flag_excedeu_prazo,
+       CASE WHEN dur IS NOT NULL THEN {_q.round_half_up('q', 'CASE WHEN dur > 0 THEN dur ELSE 1 END', 4)} END
+         AS score_produtividade
+FROM d2"""
+
+
+def fact_events_sql(as_of: str) -> str:
+    """The sitting fact relative to the date ``as_of`` ('YYYY-MM-DD'), without its stamp."""
+    start = _q.minutes('dataHoraInicio')
+    return f"""SELECT DISTINCT id AS id_evento, {start} AS dt_inicio, {_q.minutes('dataHoraFim')} AS dt_fim, situacao,
+       descricaoTipo, descricao, to_json(localCamara)::VARCHAR AS localCamara, CAST({start} AS DATE) AS data_evento,
+       CAST(year({start}) AS INTEGER) AS ano, CAST(month({start}) AS INTEGER) AS mes,
+       CAST(weekofyear({start}) AS INTEGER) AS semana_ano,
+       CASE WHEN CAST({start} AS DATE) > DATE '{as_of}' THEN 1 ELSE 0 END AS flag_evento_futuro
+FROM raw_events"""
+
+
+FACT_BALLOTS_SQL = f"""SELECT DISTINCT CAST(id AS VARCHAR) AS sk_votacao, {_q.date_prefix('data')} AS dt_votacao,
+       {_q.seconds('dataHoraRegistro')} AS dt_hora_registro, descricao, aprovacao, proposicaoObjeto, siglaOrgao,
+       {_q.uri_id('uriEvento')} AS id_evento, {_q.uri_id('uriOrgao')} AS id_orgao, uri, uriEvento, uriOrgao,
+       uriProposicaoObjeto
+FROM raw_ballots"""
+
+BRIDGE_EVENT_BALLOT_SQL = f"""WITH {_q.fact_ballots()}
+SELECT DISTINCT id_evento, sk_votacao, dt_votacao, id_orgao FROM fb WHERE id_evento IS NOT NULL"""
+
+BRIDGE_INQUIRY_EVENT_SQL = f"""WITH {_q.inquiry_events()}
+SELECT DISTINCT id_evento, id_orgao, nome_orgao, descricao, descricaoTipo, dt_inicio, dt_fim, situacao, localCamara,
+       localExterno, urlRegistro FROM inq"""
+
+BRIDGE_CAUCUS_MEMBER_SQL = f"""WITH {_q.MEMBERS},
+{_q.bridge()},
+keys AS (SELECT id_deputado, CAST(row_number() OVER (ORDER BY id_deputado) AS INTEGER) AS sk_deputado FROM members)
+SELECT b.id_frente, b.id_deputado, b.nm_deputado, b.sg_partido, b.sg_uf, b.id_legislatura, b.email, b.nm_frente,
+       k.sk_deputado, b.id_partido
+FROM bridge b LEFT JOIN keys k USING (id_deputado)"""
+
+CLEAN_ENTITY_EVENTS_SQL = """SELECT DISTINCT id, uri, dataHoraInicio, dataHoraFim, situacao, descricaoTipo, descricao,
+       to_json(localCamara)::VARCHAR AS localCamara, localExterno, urlRegistro, to_json(orgaos)::VARCHAR AS orgaos,
+       dt_ingestao FROM raw_events"""
+
+CLEAN_MEMBERSHIP_ENVELOPES_SQL = "SELECT DISTINCT id_frente, payload_json, dt_ingestao FROM membership_envelopes"
+
+CLEAN_VOTE_ENVELOPES_SQL = "SELECT DISTINCT id_votacao, payload_json, dt_ingestao FROM vote_envelopes"

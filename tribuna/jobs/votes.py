@@ -133,3 +133,16 @@ r AS (SELECT *, equal::DOUBLE / shared::DOUBLE AS agreement,
 SELECT a AS id_deputado, CAST(rk AS INTEGER) AS rank, b AS id_deputado_par, shared, agreement FROM r WHERE rk <= 10"""
 
 TYPED_VOTES_SQL = f"""WITH {_q.typed_votes()} SELECT * FROM typed_votes"""
+
+MEMBER_PARTICIPATION_SCORE_SQL = f"""WITH {_q.latest_votes()},
+b AS (SELECT DISTINCT id AS id_votacao, {_q.uri_id('uriEvento')} AS id_evento FROM raw_ballots),
+e AS (SELECT id AS id_evento, min({_q.date_prefix('dataHoraInicio')}) AS event_day FROM raw_events GROUP BY id),
+r AS (SELECT l.id_deputado, l.id_votacao, b.id_evento, e.event_day,
+             {_q.date_prefix('l.dt_registro')} AS vote_day
+      FROM latest l LEFT JOIN b USING (id_votacao) LEFT JOIN e USING (id_evento) WHERE l.tipo_voto IS NOT NULL),
+days AS (SELECT id_deputado, vote_day AS d FROM r UNION ALL SELECT id_deputado, event_day FROM r)
+SELECT p.id_deputado, p.qtd_sessoes, p.qtd_votacoes, coalesce(a.n, 0) AS qtd_dias_ativos,
+       1.0 * p.qtd_sessoes + 2.0 * p.qtd_votacoes + 0.5 * coalesce(a.n, 0) AS score_participacao
+FROM (SELECT id_deputado, count(DISTINCT id_evento) AS qtd_sessoes, count(DISTINCT id_votacao) AS qtd_votacoes
+      FROM r GROUP BY id_deputado) p
+LEFT JOIN (SELECT id_deputado, count(DISTINCT d) AS n FROM days GROUP BY id_deputado) a USING (id_deputado)"""
