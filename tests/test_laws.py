@@ -306,3 +306,20 @@ def test_typed_expenses_partial_types(spark):
     assert rows[0]["mes"] is None
 
 
+
+
+def test_linked_pages_follow_next_and_stop_on_cycles(spark):
+    from tribuna.sources.fetch import date_slices, fetch_linked_pages, window_requests
+    # Made-up list answers: three linked pages whose last link points back to page 1; page 2 lacks 'dados'.
+    def fake(url, timeout):
+        page = int(url.rsplit("pagina=", 1)[1])
+        nxt = url.rsplit("pagina=", 1)[0] + f"pagina={page % 3 + 1}"
+        body = {"links": [{"rel": "self", "href": url}, {"rel": "next", "href": nxt}]}
+        if page != 2:
+            body["dados"] = [{"id": page * 10 + i} for i in range(2)]
+        import json
+        return 200, json.dumps(body)
+    assert date_slices(spark, "2026-01-01", "2026-01-20", 7).count() == 3
+    reqs = window_requests(spark, "http://api.test", "eventos", "2026-01-01", "2026-01-07", 7)
+    rows = fetch_linked_pages(reqs, rate=1000.0, fetch=fake).collect()
+    assert sorted((r["page_position"], r["item_index"]) for r in rows) == [(1, 0), (1, 1), (3, 0), (3, 1)]

@@ -111,3 +111,80 @@ def envelopes(results: DataFrame, key_name: str, key_type: str = "string") -> Da
 
 def failures(results: DataFrame) -> DataFrame:
     return results.where(F.col("error_message").isNotNull())
+
+
+def date_slices(spark, start: str, end: str, days: int = 7) -> DataFrame:
+    """Request windows [slice_start, slice_end] covering start..end, ``days`` long (the last may be shorter).
+
+    The number of slices is fixed by the window, not by the data; each slice
+    becomes one request chain, so long windows load in parallel.
+    """
+    starts = F.sequence(F.to_date(F.lit(start)), F.to_date(F.lit(end)), F.expr(f"INTERVAL {int(days)} DAYS"))
+    return (spark.range(1).select(F.explode(starts).alias("slice_start"))
+            .select("slice_start", F.least(F.date_add("slice_start", days - 1), F.to_date(F.lit(end)))
+                    .alias("slice_end")))
+
+
+LIST_RESULT = T.StructType([
+    T.StructField("request_url", T.StringType()),
+    T.StructField("page_position", T.IntegerType()),
+    T.StructField("page_url", T.StringType()),
+    T.StructField("item_index", T.IntegerType()),
+    T.StructField("http_status", T.IntegerType()),
+    T.StructField("payload_json", T.StringType()),
+    T.StructField("error_message", T.StringType()),
+    T.StructField("dt_ingestao", T.TimestampType()),
+])
+
+
+def _follow_links(pause: float, timeout: float, max_pages: int, fetch):
+    def run(batches):
+        for requests in batches:
+            rows = []
+            for first in requests["request_url"].tolist():
+                url, position, seen = first, 1, set()
+                while url is not None and url not in seen and position <= max_pages:
+                    seen.add(url)
+                    now = _dt.datetime.now(_dt.timezone.utc)
+                    try:
+                        status, text = fetch(url, timeout)
+                        body = json.loads(text) if status == 200 and text is not None else None
+                        error = None if body is not None else f"HTTP {status}"
+                    except Exception as exc:
+                        status, body, error = None, None, f"{type(exc).__name__}: {exc}"[:1000]
+                    if error is not None:
+                        rows.append((first, position, url, None, status, None, error, now))
+                        break
+                    for i, item in enumerate(body.get("dados") or []):
+                        rows.append((first, position, url, i, status, json.dumps(item, ensure_ascii=False), None, now))
+                    nexts = [link.get("href") for link in (body.get("links") or []) if link.get("rel") == "next"]
+                    url = nexts[-1] if nexts else None
+                    position += 1
+                    time.sleep(pause)
+            yield pd.DataFrame(rows, columns=[f.name for f in LIST_RESULT.fields])
+    return run
+
+
+def fetch_linked_pages(requests: DataFrame, url_col: str = "request_url", *, rate: float = 5.0,
+                       tasks: int | None = None, timeout: float = 60.0, max_pages: int = 100000,
+                       fetch: Callable[[str, float], tuple[int, str | None]] = http_fetch) -> DataFrame:
+    """Follow each request's chain of 'next' links on the executors, one row per record.
+
+    A chain ends at a page without a 'next' link, at a link back to a page
+    already visited, or at a failure, which is returned as a row. Parameters
+    belong in the first url only, as later links carry them.
+    """
+    spark = requests.sparkSession
+    n = tasks or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    firsts = requests.select(F.col(url_col).alias("request_url")).distinct().repartition(n, "request_url")
+    return firsts.mapInPandas(_follow_links(n / rate, timeout, max_pages, fetch), LIST_RESULT)
+
+
+def window_requests(spark, base_url: str, endpoint: str, start: str, end: str, days: int = 7,
+                    page_size: int = 100) -> DataFrame:
+    """First-page request urls for ``endpoint`` over date slices of [start, end]."""
+    slices = date_slices(spark, start, end, days)
+    url = F.concat(F.lit(f"{base_url}/{endpoint}?dataInicio="), F.col("slice_start").cast("string"),
+                   F.lit("&dataFim="), F.col("slice_end").cast("string"),
+                   F.lit(f"&ordem=ASC&itens={page_size}&pagina=1"))
+    return slices.select(url.alias("request_url"))
