@@ -323,3 +323,50 @@ def test_linked_pages_follow_next_and_stop_on_cycles(spark):
     reqs = window_requests(spark, "http://api.test", "eventos", "2026-01-01", "2026-01-07", 7)
     rows = fetch_linked_pages(reqs, rate=1000.0, fetch=fake).collect()
     assert sorted((r["page_position"], r["item_index"]) for r in rows) == [(1, 0), (1, 1), (3, 0), (3, 1)]
+
+
+def test_monthly_rollup_sums_days(spark, sf001):
+    from tribuna.jobs import sittings as sitting_jobs
+    from tribuna.plans.sittings import activity_rollup
+    daily = sitting_jobs.activity_calendar(spark, sf001)
+    monthly = activity_rollup(daily, "month")
+    weekly = activity_rollup(daily, "week")
+    total = daily.agg(F.sum("qt_despesas"), F.sum("vl_despesas")).first()
+    assert monthly.agg(F.sum("qt_despesas"), F.sum("vl_despesas")).first() == total
+    assert weekly.agg(F.sum("qt_despesas"), F.sum("vl_despesas")).first() == total
+    assert monthly.count() == 96
+
+
+def test_supplier_sharing_components_match_brute_force(spark, sf001):
+    import itertools
+    from collections import defaultdict
+    from tribuna.plans.expenses import with_supplier_key
+    got = {r["id_deputado"]: (r["component_id"], r["component_size"]) for r in
+           expenses.supplier_sharing_components(spark, sf001).collect()}
+    pairs = (with_supplier_key(Context(spark, sf001).expenses()).where("nr_documento_fornecedor IS NOT NULL")
+             .select("nr_documento_fornecedor", "id_deputado").distinct().collect())
+    by_supplier = defaultdict(set)
+    for r in pairs:
+        by_supplier[r[0]].add(r[1])
+    shared = defaultdict(int)
+    for members in by_supplier.values():
+        if len(members) <= 20:
+            for a, b in itertools.combinations(sorted(members), 2):
+                shared[(a, b)] += 1
+    parent = {}
+
+    def find(x):
+        parent.setdefault(x, x)
+        while parent[x] != x:
+            x = parent[x]
+        return x
+    for (a, b), n in shared.items():
+        if n >= 3:
+            ra, rb = find(a), find(b)
+            parent[max(ra, rb)] = min(ra, rb)
+    expected = {}
+    for v in parent:
+        root = find(v)
+        size = sum(1 for u in parent if find(u) == root)
+        expected[v] = (root, size)
+    assert got == expected

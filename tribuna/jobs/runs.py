@@ -95,6 +95,13 @@ def _steps(ctx: Context) -> list[tuple[str, list[str], Callable[[], DataFrame]]]
     return [
         ("bronze.proposicoes", [], lambda: pages.chain_records(ctx.table("bill_pages"))),
         ("silver.eventos", [], lambda: clean.clean_entity(ctx.table("raw_events"), t)),
+        ("silver.deputados", [], lambda: clean.clean_entity(ctx.table("raw_members"), t)),
+        ("silver.partidos", [], lambda: clean.clean_entity(ctx.table("raw_parties"), t)),
+        ("silver.orgaos", [], lambda: clean.clean_entity(ctx.table("raw_bodies"), t)),
+        ("silver.frentes", [], lambda: clean.clean_entity(ctx.table("raw_caucuses"), t)),
+        ("silver.votacoes", [], lambda: clean.clean_entity(ctx.table("raw_ballots"), t)),
+        ("silver.quarentena_payloads", [], lambda: clean.malformed_payloads(
+            ctx.table("expense_envelopes"), ctx.table("vote_envelopes"), ctx.table("membership_envelopes"))),
         ("silver.deputados_despesas", [], lambda: ctx.expenses().withColumn("dt_processamento",
                                                                             F.lit(t).cast("timestamp"))),
         ("silver.frentes_membros", [], lambda: clean.clean_envelopes(ctx.table("membership_envelopes"), t)),
@@ -131,6 +138,12 @@ def _steps(ctx: Context) -> list[tuple[str, list[str], Callable[[], DataFrame]]]
          lambda: caucuses.caucus_concentration(read("gold.bridge_frente_deputado"))),
         ("gold.analytics_frentes_diversidade", ["gold.bridge_frente_deputado", "gold.dim_deputado"],
          lambda: caucuses.caucus_diversity(read("gold.bridge_frente_deputado"), read("gold.dim_deputado"))),
+        ("gold.analytics_frentes_deputados", ["gold.bridge_frente_deputado"],
+         lambda: caucuses.member_caucus_counts(read("gold.bridge_frente_deputado"))),
+        ("gold.analytics_frentes_sobreposicao", ["gold.bridge_frente_deputado"],
+         lambda: caucuses.caucus_overlap(read("gold.bridge_frente_deputado"))),
+        ("gold.analytics_despesas_categoria", ["gold.fato_despesas"],
+         lambda: expenses.category_spend(read("gold.fato_despesas"))),
         ("gold.analytics_alinhamento_votacoes", ["silver.votacoes_votos", "gold.bridge_frente_deputado"],
          lambda: votes.vote_alignment(clean.typed_votes(read("silver.votacoes_votos")),
                                       read("gold.bridge_frente_deputado"))),
