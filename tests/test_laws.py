@@ -370,3 +370,51 @@ def test_supplier_sharing_components_match_brute_force(spark, sf001):
         size = sum(1 for u in parent if find(u) == root)
         expected[v] = (root, size)
     assert got == expected
+
+
+def test_expense_quantiles_against_exact_ranks(spark, sf001):
+    got = {r["tipo_despesa"]: r for r in expenses.expense_amount_quantiles(spark, sf001).collect()}
+    rows = Context(spark, sf001).expenses().where("vl_liquido IS NOT NULL").select("tipo_despesa", "vl_liquido").collect()
+    by_cat = {}
+    for r in rows:
+        by_cat.setdefault(r[0], []).append(r[1])
+    assert got.keys() == by_cat.keys()
+    for cat, values in by_cat.items():
+        values.sort()
+        n = len(values)
+        assert got[cat]["qtd"] == n
+        for col, q in (("p50", 0.5), ("p90", 0.9), ("p99", 0.99)):
+            if n < 100:
+                assert got[cat][col] == values[max(1, -(-int(q * n * 1000) // 1000)) - 1]
+            else:
+                ranks = [i + 1 for i, v in enumerate(values) if v == got[cat][col]]
+                assert any(abs(rk - q * n) <= 0.01 * n for rk in ranks)
+
+
+def test_voting_blocs_match_brute_force(spark, data_root):
+    import itertools
+    from tribuna.plans import clean as clean_plans
+    folder = os.path.join(data_root, "sf0.1")
+    got = {r["id_deputado"]: r["bloc_id"] for r in votes.voting_blocs(spark, folder).collect()}
+    latest = clean_plans.latest_votes(spark.read.parquet(f"{folder}/vote_envelopes.parquet")) \
+        .where("tipo_voto IS NOT NULL").select("id_votacao", "id_deputado", "tipo_voto").collect()
+    by_ballot = {}
+    for b, m, v in latest:
+        by_ballot.setdefault(b, []).append((m, v))
+    shared, equal = {}, {}
+    for voters in by_ballot.values():
+        for (a, va), (b, vb) in itertools.combinations(sorted(voters), 2):
+            shared[(a, b)] = shared.get((a, b), 0) + 1
+            equal[(a, b)] = equal.get((a, b), 0) + (va == vb)
+    parent = {}
+
+    def find(x):
+        parent.setdefault(x, x)
+        while parent[x] != x:
+            x = parent[x]
+        return x
+    for key, n in shared.items():
+        if n >= 20 and equal[key] >= 0.9 * n:
+            ra, rb = find(key[0]), find(key[1])
+            parent[max(ra, rb)] = min(ra, rb)
+    assert got == {v: find(v) for v in parent} and len(got) > 0
