@@ -418,3 +418,42 @@ def test_voting_blocs_match_brute_force(spark, data_root):
             ra, rb = find(key[0]), find(key[1])
             parent[max(ra, rb)] = min(ra, rb)
     assert got == {v: find(v) for v in parent} and len(got) > 0
+
+
+def test_ledger_append_adds_one_row_with_a_fresh_id(spark, sf001):
+    from tribuna.jobs import ledger as ledger_jobs
+    before = spark.read.parquet(f"{sf001}/run_ledger.parquet")
+    after = ledger_jobs.ledger_append(spark, sf001, table_name="gold.x", endpoint=None, status="SUCCESS",
+                                      record_count=7, when=dt.datetime(2027, 1, 2, tzinfo=dt.timezone.utc))
+    assert after.count() == before.count() + 1
+    assert dict(after.dtypes)["record_count"] == "bigint"
+    new = after.where("table_name = 'gold.x'").collect()
+    assert len(new) == 1 and new[0]["record_count"] == 7
+    assert new[0]["execution_id"] not in {r[0] for r in before.select("execution_id").collect()}
+
+
+def test_snapshot_replaces_an_older_schema(spark, sf001):
+    target = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/events"
+    spark.createDataFrame([(1, "x")], "a int, b string").write.parquet(target)
+    out = storage.write_snapshot(spark, sf001, target=target)
+    assert out.schema == spark.read.parquet(f"{sf001}/raw_events.parquet").schema
+
+
+def test_window_reload_rerun_is_stable(spark, sf001):
+    name = "events_by_day_rerun_test"
+    first = sorted(map(str, storage.replace_window_partitions(spark, sf001, table=name).collect()))
+    again = sorted(map(str, storage.replace_window_partitions(spark, sf001, table=name).collect()))
+    assert first == again
+
+
+def test_anomaly_report_rerun_gives_identical_tables(spark, sf0001):
+    when = dt.datetime(2027, 1, 5, tzinfo=dt.timezone.utc)
+    wh = Warehouse.fresh(spark, "rerun_test")
+    first = sorted(map(str, runs.expense_anomaly_report(spark, sf0001, warehouse=wh, when=when).collect()))
+    fact1 = sorted(map(str, wh.table("gold.fato_despesas").collect()))
+    second = sorted(map(str, runs.expense_anomaly_report(spark, sf0001, warehouse=wh, when=when).collect()))
+    fact2 = sorted(map(str, wh.table("gold.fato_despesas").collect()))
+    assert first == second and fact1 == fact2
+    assert {r["table_name"] for r in wh.ledger.read().collect()} >= {
+        "silver.deputados_despesas", "gold.dim_deputado", "gold.dim_partido", "gold.dim_tempo",
+        "gold.fato_despesas", "gold.analytics_despesas_anomalias"}
