@@ -457,3 +457,20 @@ def test_anomaly_report_rerun_gives_identical_tables(spark, sf0001):
     assert {r["table_name"] for r in wh.ledger.read().collect()} >= {
         "silver.deputados_despesas", "gold.dim_deputado", "gold.dim_partido", "gold.dim_tempo",
         "gold.fato_despesas", "gold.analytics_despesas_anomalias"}
+
+
+def test_envelopes_round_trip_records(spark):
+    from tribuna.sources.records import land_records, to_envelopes
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # Made-up landed records, one with a null field, one with accents and one malformed line.
+    with open(os.path.join(folder, "part.json"), "w", encoding="utf-8") as fh:
+        fh.write('{"id": 1, "nome": "Ação", "ano": 2024}\n{"id": 2, "nome": null, "ano": 2025}\n{"id": 3, "nome"\n')
+    schema = "id long, nome string, ano long"
+    from pyspark.sql import types as T
+    landed = land_records(spark, folder, T._parse_datatype_string(schema), dt.datetime(2027, 1, 1))
+    assert landed.count() == 3 and landed.where("id IS NULL").count() == 1
+    env = to_envelopes(landed.where("id IS NOT NULL"), "id", "id_registro", record_cols=["id", "nome", "ano"])
+    back = env.select(F.from_json("payload_json", schema).alias("r")).select("r.*")
+    assert sorted(map(str, back.collect())) == sorted(map(str, landed.where("id IS NOT NULL").drop("dt_ingestao").collect()))
+    assert any("Ação" in r[0] and '"nome":null' not in r[0] for r in env.select("payload_json").collect())
+    assert any('"nome":null' in r[0] for r in env.select("payload_json").collect())

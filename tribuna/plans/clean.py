@@ -49,21 +49,22 @@ def parse_json(text: str | Column, schema: T.StructType) -> Column:
     return F.from_json(F.col(text) if isinstance(text, str) else text, schema, JSON_OPTIONS)
 
 
-def typed_expense_rows(envelopes: DataFrame) -> DataFrame:
+def typed_expense_rows(envelopes: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """One typed row per envelope (no de-duplication).
 
     Keys are case-sensitive, a wrong type nulls that field, and text that is
     not a JSON object nulls every field while keeping the row.
     """
+    extra = extra or []
     p = parse_json("payload_json", EXPENSE_PAYLOAD).alias("p")
-    parsed = envelopes.select("id_deputado", "dt_ingestao", p)
+    parsed = envelopes.select("id_deputado", "dt_ingestao", *extra, p)
     cols = [F.col("id_deputado").cast("long").alias("id_deputado")]
     for name, field in EXPENSE_FIELDS:
         c = F.col(f"p.{field}")
         if name == "dt_documento":
             c = date_prefix(c)
         cols.append(c.alias(name))
-    return parsed.select(*cols, F.col("dt_ingestao"))
+    return parsed.select(*cols, F.col("dt_ingestao"), *extra)
 
 
 def clean_expenses(envelopes: DataFrame) -> DataFrame:

@@ -19,15 +19,18 @@ VOTE_ENVELOPE = T.StructType([T.StructField("id_votacao", T.StringType()),
                               T.StructField("dt_ingestao", T.TimestampType())])
 
 
-def _identity_join(new: DataFrame, seen: DataFrame) -> DataFrame:
-    return new.join(seen, [new[c].eqNullSafe(seen[c]) for c in clean.EXPENSE_IDENTITY], "left_anti")
-
-
 class ExpenseStream:
     """Typed expenses appended once per identity, plus a running member-month spend.
 
-    ``root`` holds ``expenses`` (append-only parts) and ``member_month``
-    (one committed version per batch, the previous version merged with the
+    De-duplication runs in Spark's state store: a streaming aggregation by
+    expense identity keeps its earliest load time and the modification times
+    of the first and last landed files that held it, and emits the identities
+    touched by each micro-batch (update mode). An identity is new when its
+    first file is newer than every file of earlier batches (the file source
+    reads files in modification order), so each batch costs work in
+    proportion to the batch, never to the table. ``root`` holds ``expenses``
+    (append-only parts), ``progress`` (the newest file time per batch) and
+    ``member_month`` (one version per batch, the previous one merged with the
     batch's new expenses by key).
     """
 
@@ -35,14 +38,31 @@ class ExpenseStream:
         self.spark = spark
         expense_schema = clean.typed_expense_rows(spark.createDataFrame([], EXPENSE_ENVELOPE)).schema
         self.expenses = BatchTable(spark, f"{root}/expenses", expense_schema)
+        self.progress = BatchTable(spark, f"{root}/progress", "newest_file timestamp")
         self.member_month = BatchTable(spark, f"{root}/member_month", T.StructType([
             T.StructField("id_deputado", T.LongType()), T.StructField("ano", T.IntegerType()),
             T.StructField("mes", T.IntegerType()), T.StructField("qtd_despesas", T.LongType()),
             T.StructField("vl_liquido_total", T.DecimalType(28, 2))]))
 
-    def handle(self, batch: DataFrame, batch_id: int) -> None:
+    @staticmethod
+    def identities(stream: DataFrame) -> DataFrame:
+        """Streaming aggregation: per identity, earliest load and first and last file times."""
+        with_file = stream.select("*", F.col("_metadata.file_modification_time").alias("_file_time"))
+        typed = clean.typed_expense_rows(with_file, extra=["_file_time"])
+        return typed.groupBy(*clean.EXPENSE_IDENTITY).agg(
+            F.min("dt_ingestao").alias("dt_ingestao"), F.min("_file_time").alias("_first_file"),
+            F.max("_file_time").alias("_last_file"))
+
+    def _newest_before(self, batch_id: int):
+        earlier = [b for b in self.progress.batch_ids() if b < batch_id]
+        if not earlier:
+            return None
+        return self.progress.part_for(max(earlier)).first()["newest_file"]
+
+    def handle(self, touched: DataFrame, batch_id: int) -> None:
         if not self.expenses.has(batch_id):
-            new = _identity_join(clean.clean_expenses(batch), self.expenses.read_all().select(*clean.EXPENSE_IDENTITY))
+            newest = self._newest_before(batch_id)
+            new = touched if newest is None else touched.where(F.col("_first_file") > F.lit(newest))
             self.expenses.write(new.select(*clean.EXPENSE_COLUMNS), batch_id)
         if not self.member_month.has(batch_id):
             added = self.expenses.part_for(batch_id)
@@ -62,10 +82,22 @@ class ExpenseStream:
                     .otherwise(F.coalesce(old["vl_liquido_total"], F.lit(0)) + F.coalesce(
                         F.when(delta["_c"] > 0, delta["_s"]), F.lit(0))).cast("decimal(28,2)").alias("vl_liquido_total"))
             self.member_month.write(merged, batch_id)
+        if not self.progress.has(batch_id):
+            newest = touched.agg(F.max("_last_file")).first()[0]
+            previous = self._newest_before(batch_id)
+            newest = max([t for t in (newest, previous) if t is not None], default=None)
+            self.progress.write(self.spark.createDataFrame([(newest,)], "newest_file timestamp"), batch_id)
 
     def run(self, source_dir: str, checkpoint: str, files_per_batch: int = 1, available_now: bool = True):
-        return run_stream(self.spark, source_dir, EXPENSE_ENVELOPE, self.handle, checkpoint, files_per_batch,
-                          available_now)
+        stream = (self.spark.readStream.schema(EXPENSE_ENVELOPE).option("maxFilesPerTrigger", files_per_batch)
+                  .parquet(source_dir))
+        writer = (self.identities(stream).writeStream.outputMode("update").foreachBatch(self.handle)
+                  .option("checkpointLocation", checkpoint))
+        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+        query = writer.start()
+        if available_now:
+            query.awaitTermination()
+        return query
 
     def typed(self) -> DataFrame:
         return self.expenses.read_all().select(*clean.EXPENSE_COLUMNS)
