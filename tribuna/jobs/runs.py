@@ -8,7 +8,6 @@ gets a ledger row.
 
 from __future__ import annotations
 
-
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
