@@ -474,3 +474,19 @@ def test_envelopes_round_trip_records(spark):
     assert sorted(map(str, back.collect())) == sorted(map(str, landed.where("id IS NOT NULL").drop("dt_ingestao").collect()))
     assert any("Ação" in r[0] and '"nome":null' not in r[0] for r in env.select("payload_json").collect())
     assert any('"nome":null' in r[0] for r in env.select("payload_json").collect())
+
+
+def test_vote_tally_stream_restart_gives_batch_tally(spark, sf0001):
+    from tribuna.plans import votes as vote_plans
+    from tribuna.streaming.jobs import VoteTallyStream
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    env = spark.read.parquet(f"{sf0001}/vote_envelopes.parquet")
+    _stage(spark, env.where("dt_ingestao < '2023-01-01'"), root + "/landing", 2)
+    VoteTallyStream(spark, root + "/sink").run(root + "/landing", root + "/chk")
+    _stage(spark, env.where("dt_ingestao >= '2023-01-01'"), root + "/landing", 2)
+    env.limit(40).coalesce(1).write.mode("append").parquet(root + "/landing")
+    job = VoteTallyStream(spark, root + "/sink")
+    job.run(root + "/landing", root + "/chk")
+    expected = vote_plans.ballot_vote_tally(clean.latest_votes(env))
+    assert sorted(str(tuple(r)) for r in job.tallies().collect()) == \
+        sorted(str(tuple(r)) for r in expected.select(*job.tallies().columns).collect())

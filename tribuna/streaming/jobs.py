@@ -8,7 +8,6 @@ from pyspark.sql import types as T
 
 from tribuna.functions.columns import parse_local_minutes
 from tribuna.plans import clean
-from tribuna.plans.votes import ballot_vote_tally
 from tribuna.streaming.sink import BatchTable, run_stream
 
 EXPENSE_ENVELOPE = T.StructType([T.StructField("id_deputado", T.LongType()),
@@ -107,47 +106,96 @@ class ExpenseStream:
         return latest if latest is not None else self.spark.createDataFrame([], self.member_month.schema)
 
 
+TALLY_SCHEMA = T.StructType([T.StructField(c, T.StringType() if c == "id_votacao" else T.LongType()) for c in [
+    "id_votacao", "qtd_sim", "qtd_nao", "qtd_abstencao", "qtd_obstrucao", "qtd_artigo17", "qtd_outros", "qtd_nulo",
+    "qtd_total"]])
+BALLOT_STATE = ("members array<bigint>, loaded array<bigint>, payloads array<string>, votes array<string>")
+
+
+def _tally_ballot():
+    """The per-ballot state update, as a closure so it ships by value.
+
+    State is the ballot's latest envelope per member (load time, payload text,
+    vote), bounded by the size of the house. New envelopes are merged with a
+    vectorised sort, and the ballot's tally is emitted.
+    """
+    import pandas as pd
+
+    choices = [("qtd_sim", "Sim"), ("qtd_nao", "Não"), ("qtd_abstencao", "Abstenção"),
+               ("qtd_obstrucao", "Obstrução"), ("qtd_artigo17", "Artigo 17")]
+
+    def update(key, batches, state):
+        frames = [b[["id_deputado", "loaded", "payload_json", "tipo_voto"]] for b in batches]
+        if state.exists:
+            members, loaded, payloads, votes = state.get
+            frames.append(pd.DataFrame({"id_deputado": members, "loaded": loaded, "payload_json": payloads,
+                                        "tipo_voto": votes}))
+        rows = pd.concat(frames, ignore_index=True)
+        latest = (rows.sort_values(["id_deputado", "loaded", "payload_json"])
+                  .drop_duplicates("id_deputado", keep="last"))
+        state.update((latest["id_deputado"].astype("int64").tolist(), latest["loaded"].astype("int64").tolist(),
+                      latest["payload_json"].tolist(), latest["tipo_voto"].where(latest["tipo_voto"].notna(), None)
+                      .tolist()))
+        votes = latest["tipo_voto"]
+        known = votes.isin([label for _, label in choices])
+        out = {"id_votacao": [key[0]]}
+        for name, label in choices:
+            out[name] = [int((votes == label).sum())]
+        out["qtd_outros"] = [int((votes.notna() & ~known).sum())]
+        out["qtd_nulo"] = [int(votes.isna().sum())]
+        out["qtd_total"] = [int(len(latest))]
+        yield pd.DataFrame(out)
+
+    return update
+
+
 class VoteTallyStream:
-    """Latest vote per (ballot, member) and per-ballot tallies, updated per batch for touched ballots only."""
+    """Live roll-call tallies: per ballot, each member's latest vote counted once.
+
+    The latest vote per (ballot, member) lives in Spark's state store, keyed by
+    ballot (``applyInPandasWithState``); each micro-batch emits the tallies of
+    the ballots it touched, and the sink replaces those ballots' rows.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.latest = BatchTable(spark, f"{root}/latest_votes", T.StructType([
-            T.StructField("id_votacao", T.StringType()), T.StructField("id_deputado", T.LongType()),
-            T.StructField("dt_ingestao", T.TimestampType()), T.StructField("payload_json", T.StringType()),
-            T.StructField("tipo_voto", T.StringType())]))
-        tally_schema = ballot_vote_tally(spark.createDataFrame([], "id_votacao string, tipo_voto string")).schema
-        self.tally = BatchTable(spark, f"{root}/tally", tally_schema)
+        self.tally = BatchTable(spark, f"{root}/tally", TALLY_SCHEMA)
+
+    @staticmethod
+    def tallies_stream(stream: DataFrame) -> DataFrame:
+        from pyspark.sql.streaming.state import GroupStateTimeout
 
-    def handle(self, batch: DataFrame, batch_id: int) -> None:
         from tribuna.functions.schemas import VOTE_PAYLOAD
-        if not self.latest.has(batch_id):
-            p = clean.parse_json("payload_json", VOTE_PAYLOAD)
-            rows = (batch.select("id_votacao", "payload_json", "dt_ingestao", p.alias("p"))
-                    .where(F.col("p").isNotNull() & F.col("p.deputado_.id").isNotNull())
-                    .select("id_votacao", F.col("p.deputado_.id").alias("id_deputado"), "dt_ingestao",
-                            "payload_json", F.col("p.tipoVoto").alias("tipo_voto")))
-            old = self.latest.latest()
-            both = rows if old is None else old.unionByName(rows)
-            best = F.max_by(F.struct("dt_ingestao", "payload_json", "tipo_voto"), F.struct("dt_ingestao", "payload_json"))
-            merged = both.groupBy("id_votacao", "id_deputado").agg(best.alias("b")).select(
-                "id_votacao", "id_deputado", "b.dt_ingestao", "b.payload_json", "b.tipo_voto")
-            self.latest.write(merged, batch_id)
-        if not self.tally.has(batch_id):
-            touched = batch.select("id_votacao").distinct()
-            current = self.latest.part_for(batch_id)
-            fresh = ballot_vote_tally(current.join(touched, "id_votacao", "left_semi"))
-            old = self.tally.latest()
-            kept = old.join(touched, "id_votacao", "left_anti") if old is not None else None
-            self.tally.write(fresh if kept is None else kept.unionByName(fresh), batch_id)
+        p = clean.parse_json("payload_json", VOTE_PAYLOAD)
+        rows = (stream.select("id_votacao", "payload_json", "dt_ingestao", p.alias("p"))
+                .where(F.col("p").isNotNull() & F.col("p.deputado_.id").isNotNull())
+                .select("id_votacao", F.col("p.deputado_.id").alias("id_deputado"),
+                        F.unix_micros("dt_ingestao").alias("loaded"), "payload_json",
+                        F.col("p.tipoVoto").alias("tipo_voto")))
+        return rows.groupBy("id_votacao").applyInPandasWithState(
+            _tally_ballot(), TALLY_SCHEMA, BALLOT_STATE, "update", GroupStateTimeout.NoTimeout)
+
+    def handle(self, touched: DataFrame, batch_id: int) -> None:
+        if self.tally.has(batch_id):
+            return
+        old = self.tally.latest()
+        kept = old.join(touched.select("id_votacao"), "id_votacao", "left_anti") if old is not None else None
+        self.tally.write(touched if kept is None else kept.unionByName(touched), batch_id)
 
     def run(self, source_dir: str, checkpoint: str, files_per_batch: int = 1, available_now: bool = True):
-        return run_stream(self.spark, source_dir, VOTE_ENVELOPE, self.handle, checkpoint, files_per_batch,
-                          available_now)
+        stream = (self.spark.readStream.schema(VOTE_ENVELOPE).option("maxFilesPerTrigger", files_per_batch)
+                  .parquet(source_dir))
+        writer = (self.tallies_stream(stream).writeStream.outputMode("update").foreachBatch(self.handle)
+                  .option("checkpointLocation", checkpoint))
+        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+        query = writer.start()
+        if available_now:
+            query.awaitTermination()
+        return query
 
     def tallies(self) -> DataFrame:
         latest = self.tally.latest()
-        return latest if latest is not None else self.spark.createDataFrame([], self.tally.schema)
+        return latest if latest is not None else self.spark.createDataFrame([], TALLY_SCHEMA)
 
 
 class EventDailyCountStream:
