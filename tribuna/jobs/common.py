@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,13 +17,16 @@ from tribuna.sources.tables import Landing
 class Context:
     """One run over the landed tables in ``tables_dir``.
 
-    ``warehouse`` defaults to ``<spark.checkpoint.dir>/warehouse``; the run
-    time stamps every written row and ``as_of`` (a date) defaults to its day.
+    ``warehouse`` defaults to one warehouse per landing folder,
+    ``<spark.checkpoint.dir>/warehouse/<folder digest>``, so stored state
+    (merged tables, the ledger) never mixes two landings. The run time stamps
+    every written row and ``as_of`` (a date) defaults to its day.
     """
 
     def __init__(self, spark: SparkSession, tables_dir: str, warehouse: Warehouse | None = None,
                  when: _dt.datetime | None = None, as_of: _dt.date | None = None):
         self.spark = spark
+        self.tables_dir = tables_dir
         self.landing = Landing(spark, tables_dir)
         self._warehouse = warehouse
         self.when = run_time(when)
@@ -32,7 +36,8 @@ class Context:
     def warehouse(self) -> Warehouse:
         if self._warehouse is None:
             ensure_checkpoint_dir(self.spark)
-            self._warehouse = Warehouse.for_session(self.spark)
+            digest = hashlib.sha1(self.landing.folder.encode()).hexdigest()[:16]
+            self._warehouse = Warehouse.for_session(self.spark, f"warehouse/{digest}")
         return self._warehouse
 
     def table(self, name: str) -> DataFrame:
