@@ -181,9 +181,9 @@ def nightly_refresh(spark: SparkSession, tables_dir: str, warehouse: Warehouse |
         try:
             if name in fail_steps:
                 raise RuntimeError(f"forced failure of {name}")
-            out = wh.publish(build(), name, endpoint=marker, log=False, when=t,
-                             partition_by=["dt_referencia"] if name == "gold.fato_despesas" else None)
-            rows = out.count()
+            wh.publish(build(), name, endpoint=marker, log=False, when=t,
+                       partition_by=["dt_referencia"] if name == "gold.fato_despesas" else None)
+            rows = wh.last_count
             wh.ledger.append(name, marker, SUCCESS, rows, None, t)
             outcome[name] = (SUCCESS, rows, None)
         except Exception as exc:

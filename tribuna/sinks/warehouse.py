@@ -70,6 +70,7 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.fmt = fmt
         self.ledger = ledger or Ledger(spark, self.root + "/metadata/run_ledger")
+        self.last_count: int | None = None
 
     @classmethod
     def for_session(cls, spark: SparkSession, name: str = "warehouse") -> "Warehouse":
@@ -142,6 +143,7 @@ class Warehouse:
                 self.ledger.append(name, endpoint, ERROR, None, f"{type(exc).__name__}: {exc}"[:2000], when)
             raise
         count = obs.get.get("rows", 0)
+        self.last_count = count
         if log:
             self.ledger.append(name, endpoint, SUCCESS, count, None, when)
         back = self.spark.read.format(self.fmt).load(location)
