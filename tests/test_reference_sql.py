@@ -35,6 +35,7 @@ CASES = {
     "body_event_activity": (sittings.body_event_activity, sittings.BODY_EVENT_ACTIVITY_SQL),
     "body_ballot_activity": (sittings.body_ballot_activity, sittings.BODY_BALLOT_ACTIVITY_SQL),
     "activity_calendar": (sittings.activity_calendar, sittings.ACTIVITY_CALENDAR_SQL),
+    "activity_monthly": (sittings.activity_monthly, sittings.ACTIVITY_MONTHLY_SQL),
     "ingest_date_window": (sittings.ingest_date_window, sittings.INGEST_DATE_WINDOW_SQL),
     "inquiry_events": (model.inquiry_events, model.INQUIRY_EVENTS_SQL),
     "events_with_body_type": (model.events_with_body_type, model.EVENTS_WITH_BODY_TYPE_SQL),

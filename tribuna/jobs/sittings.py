@@ -36,6 +36,12 @@ def activity_calendar(spark: SparkSession, tables_dir: str, start: str = "2019-0
     return plans.activity_calendar(calendar, ctx.fact_events(), ctx.fact_ballots(), ctx.expenses())
 
 
+def activity_monthly(spark: SparkSession, tables_dir: str, start: str = "2019-01-01", end: str = "2026-12-31",
+                     **kw) -> DataFrame:
+    """Month totals of the daily activity calendar: days, sittings, ballots, expenses and spend."""
+    return plans.activity_rollup(activity_calendar(spark, tables_dir, start, end, **kw), "month")
+
+
 def ingest_date_window(spark: SparkSession, tables_dir: str, start: str | None = None, end: str | None = None,
                        **kw) -> DataFrame:
     """Raw sittings of the load window; the bounds are recorded with the run in the ledger."""
@@ -93,3 +99,9 @@ SELECT data, CAST(year(data) * 10000 + month(data) * 100 + day(data) AS INTEGER)
 FROM days LEFT JOIN e USING (data) LEFT JOIN b USING (data) LEFT JOIN x USING (data)"""
 
 INGEST_DATE_WINDOW_SQL = f"""SELECT * FROM raw_events WHERE {_q.date_prefix('dataHoraInicio')} >= DATE '2026-01-01'"""
+
+ACTIVITY_MONTHLY_SQL = f"""WITH daily AS ({ACTIVITY_CALENDAR_SQL})
+SELECT ano, mes, min(data) AS primeiro_dia, count(*) AS dias, sum(qt_eventos) AS qt_eventos,
+       sum(qt_votacoes) AS qt_votacoes, sum(qt_despesas) AS qt_despesas,
+       CAST(sum(vl_despesas) AS DECIMAL(38,2)) AS vl_despesas
+FROM daily GROUP BY ano, mes"""
