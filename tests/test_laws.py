@@ -490,3 +490,25 @@ def test_vote_tally_stream_restart_gives_batch_tally(spark, sf0001):
     expected = vote_plans.ballot_vote_tally(clean.latest_votes(env))
     assert sorted(str(tuple(r)) for r in job.tallies().collect()) == \
         sorted(str(tuple(r)) for r in expected.select(*job.tallies().columns).collect())
+
+
+@pytest.mark.parametrize("hops", [1, 2, 4, 16])
+def test_chain_walk_stops_at_cycles_and_gaps(spark, hops):
+    import json
+    from tribuna.sources.pages import walk_chains
+    # Made-up landed pages: chain A has 5 pages then links back to its page 3; chain B's page 2 failed;
+    # chain C links page 2 -> page 2 itself; chain D's page 1 has no 'dados'.
+    def page(url, nxt, status=200):
+        body = {"dados": [{"id": 1}], "links": ([{"rel": "next", "href": nxt}] if nxt else [])}
+        return (url, "x", 1, status, dt.datetime(2024, 1, 1), json.dumps(body) if status == 200 else None)
+    a = [f"a?pagina={i}" for i in range(1, 6)]
+    rows = [page(a[i], a[i + 1] if i < 4 else a[2]) for i in range(5)]
+    rows += [page("b?pagina=1", "b?pagina=2"), page("b?pagina=2", None, status=503)]
+    rows += [page("c?pagina=1", "c?pagina=2"), page("c?pagina=2", "c?pagina=2")]
+    rows += [("d?pagina=1", "x", 1, 200, dt.datetime(2024, 1, 1), json.dumps({"links": []}))]
+    pages = spark.createDataFrame(rows, "url string, endpoint string, page_number int, http_status int, "
+                                        "fetched_at timestamp, body string")
+    got = sorted((r["chain_url"], r["page_position"], r["url"]) for r in walk_chains(pages, hops=hops).collect())
+    expected = sorted([("a?pagina=1", i + 1, a[i]) for i in range(5)] + [("b?pagina=1", 1, "b?pagina=1")] +
+                      [("c?pagina=1", 1, "c?pagina=1"), ("c?pagina=1", 2, "c?pagina=2"), ("d?pagina=1", 1, "d?pagina=1")])
+    assert got == expected
