@@ -512,3 +512,15 @@ def test_chain_walk_stops_at_cycles_and_gaps(spark, hops):
     expected = sorted([("a?pagina=1", i + 1, a[i]) for i in range(5)] + [("b?pagina=1", 1, "b?pagina=1")] +
                       [("c?pagina=1", 1, "c?pagina=1"), ("c?pagina=1", 2, "c?pagina=2"), ("d?pagina=1", 1, "d?pagina=1")])
     assert got == expected
+
+
+def test_running_max_before_matches_python(spark):
+    from tribuna.operators.prefix import running_max_before
+    rnd = random.Random(8)
+    rows = [(i, rnd.choice([None, rnd.randint(0, 1000)])) for i in range(500)]
+    df = spark.createDataFrame(rows, "t long, v long").repartition(7)
+    got = {r["t"]: r["m"] for r in running_max_before(df, "t", "v", "m", partitions=6).collect()}
+    best = None
+    for t, v in rows:
+        assert got[t] == best
+        best = v if best is None else (best if v is None else max(best, v))

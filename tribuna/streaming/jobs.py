@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tribuna.functions.columns import parse_local_minutes
+from tribuna.operators.prefix import running_max_before
 from tribuna.plans import clean
 from tribuna.streaming.sink import BatchTable, run_stream
 
@@ -204,7 +205,8 @@ class EventDailyCountStream:
     A load is the set of rows sharing one ``dt_ingestao``. Its watermark is
     the greatest start over all earlier loads minus ``delay``; a row whose
     start is null or before its load's watermark is late. Within a batch the
-    loads are ordered by time, so batches of any size give the same result.
+    loads are ordered by time with a range-partitioned running maximum, so
+    batches of any size give the same result and no task holds a whole batch.
     """
 
     def __init__(self, spark: SparkSession, root: str, delay_days: int = 30):
@@ -222,12 +224,12 @@ class EventDailyCountStream:
         rows = batch.select("id", "dataHoraInicio", "dt_ingestao",
                             parse_local_minutes("dataHoraInicio").alias("_start")).cache()
         loads = rows.groupBy("dt_ingestao").agg(F.max("_start").alias("_load_max"))
-        earlier = Window.orderBy("dt_ingestao").rowsBetween(Window.unboundedPreceding, -1)
-        loads = loads.withColumn("_seen", F.max("_load_max").over(earlier))
+        # Loads can be nearly as many as rows, so the running maximum is range-partitioned, not one window.
+        loads = running_max_before(loads, "dt_ingestao", "_load_max", "_seen")
         if prior_max is not None:
             loads = loads.withColumn("_seen", F.greatest(F.col("_seen"), F.lit(prior_max).cast("timestamp_ntz")))
         loads = loads.withColumn("_wm", F.col("_seen") - F.expr(f"INTERVAL {self.delay_days} DAYS"))
-        tagged = rows.join(F.broadcast(loads.select("dt_ingestao", "_wm")), "dt_ingestao")
+        tagged = rows.join(loads.select("dt_ingestao", "_wm"), "dt_ingestao")
         ok = F.col("_start").isNotNull() & (F.col("_wm").isNull() | (F.col("_start") >= F.col("_wm")))
         if not self.kept.has(batch_id):
             self.kept.write(tagged.where(ok).select(F.to_date("_start").alias("data_evento"), "id", "dt_ingestao"),
