@@ -524,3 +524,26 @@ def test_running_max_before_matches_python(spark):
     for t, v in rows:
         assert got[t] == best
         best = v if best is None else (best if v is None else max(best, v))
+
+
+@pytest.mark.parametrize("job", ["member_party_at_expense", "member_history", "incremental_expense_load"])
+def test_results_do_not_depend_on_session_time_zone(spark, sf0001, job):
+    from pyspark.sql import types as T
+    from tribuna.jobs import storage as storage_jobs
+    fn = {"member_party_at_expense": model.member_party_at_expense, "member_history": model.member_history,
+          "incremental_expense_load": storage_jobs.incremental_expense_load}[job]
+
+    def fingerprint():
+        df = fn(spark, sf0001)
+        cols = [F.unix_micros(F.col(f.name)).alias(f.name) if isinstance(f.dataType, T.TimestampType)
+                else F.col(f.name).cast("string") for f in df.schema.fields]
+        return sorted(str(tuple(r)) for r in df.select(*cols).collect())
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        utc = fingerprint()
+        spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+        local = fingerprint()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert utc == local
