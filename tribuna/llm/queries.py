@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tribuna.llm import html_text, mixing, quality_model, quality_rules, url_filter
+from tribuna.llm import html_text, mixing, packing, quality_model, quality_rules, url_filter
 from tribuna.llm.store import stored
 
 URL_RULES = (("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"),
@@ -54,3 +56,13 @@ def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Main text of every page."""
     pages = spark.read.parquet(f"{sf_dir}/pages.parquet").select("page_id", "url", "html")
     return html_text.extract_text(pages).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def tokenizer_file() -> str:
+    """The byte-level vocabulary in the folder that TOKENIZER_DIR names on every machine."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where every piece of every document lies in the training sequences."""
+    return packing.pack(documents(spark, sf_dir), tokenizer_file()).drop("ids")
