@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tribuna.llm import html_text, mixing, packing, quality_model, quality_rules, url_filter
+from tribuna.llm import html_text, line_dedup, mixing, neighbours, packing, quality_model, quality_rules, url_filter
 from tribuna.llm.store import stored
 
 URL_RULES = (("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"),
@@ -66,3 +66,15 @@ def tokenizer_file() -> str:
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where every piece of every document lies in the training sequences."""
     return packing.pack(documents(spark, sf_dir), tokenizer_file()).drop("ids")
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one."""
+    vectors = spark.read.parquet(f"{sf_dir}/embeddings.parquet").select("vec_id", "embedding")
+    return neighbours.nearest(vectors, F.col("vec_id") % 50 == 0)
+
+
+def lines_dropped(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document without the lines that repeat, and how many those were."""
+    docs = documents(spark, sf_dir).select("doc_id", "text")
+    return line_dedup.drop_repeated_lines(docs).select("doc_id", "lines.*", "text")
