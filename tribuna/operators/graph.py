@@ -8,38 +8,44 @@ and lets a lost executor recompute from the last checkpoint.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tribuna.session import ensure_checkpoint_dir
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 100,
-                         checkpoint_every: int = 4) -> DataFrame:
+def _linked(edges: DataFrame, a: str, b: str) -> DataFrame:
+    """Distinct links in both directions, without loops."""
+    return (edges.select(F.col(a).alias("a"), F.col(b).alias("b"))
+            .unionByName(edges.select(F.col(b).alias("a"), F.col(a).alias("b")))
+            .where(F.col("a") != F.col("b")).distinct())
+
+
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Label every vertex with the smallest vertex id of its component.
 
-    Min-label propagation: each round a vertex takes the least label among
-    itself and its neighbours. Rounds are bounded by the component diameter.
+    Each round joins every vertex to its first neighbour and keeps the links between the merged vertices, until none
+    is left. "First" is by id and by a fresh hash in turn: hashes shorten chains whose ids ascend, ids merge stars at
+    once. The links shrink by a constant factor each round, so rounds grow with the logarithm of the longest chain.
     Returns ``id, component`` for every vertex that has an edge.
     """
     ensure_checkpoint_dir(edges.sparkSession)
-    und = (edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
-           .unionByName(edges.select(F.col(dst).alias("a"), F.col(src).alias("b")))
-           .where(F.col("a") != F.col("b")).distinct().checkpoint())
-    labels = und.select(F.col("a").alias("id")).distinct().withColumn("component", F.col("id"))
-    for i in range(max_rounds):
-        proposals = (und.join(labels.withColumnRenamed("id", "b"), "b")
-                     .groupBy("a").agg(F.min("component").alias("proposal")))
-        updated = (labels.join(proposals.withColumnRenamed("a", "id"), "id", "left")
-                   .select("id", F.least("component", F.coalesce("proposal", "component")).alias("component"),
-                           (F.coalesce(F.col("proposal"), F.col("component")) < F.col("component"))
-                           .alias("_changed")))
-        updated = updated.checkpoint() if i % checkpoint_every == 0 else updated.cache()
-        changed = updated.where("_changed").limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            break
-    return labels
+    links = _linked(edges, src, dst).checkpoint()
+    labels = links.select(F.col("a").alias("id")).distinct().withColumn("label", F.col("id")).checkpoint()
+    turn = 0
+    while not links.isEmpty():
+        def ranked(c: str, turn: int = turn) -> Column:
+            rank = F.xxhash64(c, F.lit(turn)) if turn % 2 else F.lit(0).cast("long")
+            return F.struct(rank.alias("rank"), F.col(c).alias("v"))
+        merged = (links.groupBy("a").agg(F.min(ranked("b")).alias("near"))
+                  .select("a", F.least(ranked("a"), "near")["v"].alias("to")).checkpoint())
+        labels = (labels.join(merged.withColumnRenamed("a", "label"), "label", "left")
+                  .select("id", F.coalesce("to", "label").alias("label")).checkpoint())
+        half = links.where("a < b").join(merged, "a").select(F.col("to").alias("x"), F.col("b").alias("a"))
+        links = _linked(half.join(merged, "a").select("x", F.col("to").alias("y")), "x", "y").checkpoint()
+        turn += 1
+    least = labels.groupBy("label").agg(F.min("id").alias("component"))
+    return labels.join(least, "label").select("id", "component")
 
 
 def with_component_sizes(labels: DataFrame, id_col: str) -> DataFrame:
