@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tribuna.llm.shared_keys import with_shared_keys
+from tribuna.llm.shared_keys import sieve, with_shared_keys
 from tribuna.llm.store import free_name, stored
 from tribuna.llm.words import BLOCK_BYTES, EXACT, INVERSE_POWERS, IS_WHITE, MIX, POWERS, mixed, small_batches, span_hashes, text_bytes
 
@@ -149,11 +149,13 @@ def similar_lines(docs: DataFrame, text: str, edits: int, least_length: int) ->
 
     met = stored(with_shared_keys(docs.select(text).mapInArrow(keyed, "key long, line long"), "key", "line"), "line-keys")
     wanted = met.select("line").distinct()
+    is_wanted = sieve(met, "line")
 
     def spelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, text):
             hashes, texts = long_lines(batch.column(text))
-            yield pa.RecordBatch.from_arrays([pa.array(hashes), pa.array(texts, pa.string())], ["line", "text"])
+            kept = np.flatnonzero(is_wanted(hashes))
+            yield pa.RecordBatch.from_arrays([pa.array(hashes[kept]), pa.array([texts[i] for i in kept], pa.string())], ["line", "text"])
 
     texts = stored(docs.select(text).mapInArrow(spelled, "line long, text string").join(wanted, "line", "left_semi")
                    .groupBy("line").agg(F.first("text").alias("text")), "line-texts")

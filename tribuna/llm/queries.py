@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tribuna.llm import html_text, line_dedup, mixing, neighbours, packing, quality_model, quality_rules, url_filter
+from tribuna.llm import html_text, line_dedup, mixing, neighbours, packing, quality_model, quality_rules, similar_sets, url_filter
 from tribuna.llm.store import stored
 
 URL_RULES = (("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"),
@@ -78,3 +78,8 @@ def lines_dropped(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document without the lines that repeat, and how many those were."""
     docs = documents(spark, sf_dir).select("doc_id", "text")
     return line_dedup.drop_repeated_lines(docs).select("doc_id", "lines.*", "text")
+
+
+def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The group of near duplicates that each document belongs to."""
+    return similar_sets.link_similar(documents(spark, sf_dir))

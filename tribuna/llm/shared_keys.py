@@ -1,12 +1,13 @@
-"""Rows whose key also occurs with another value, found by one sort and a pass over each partition."""
+"""Finding keys that several values share, and passing on only rows that a later join can use."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def _runs(batches: Iterator[pa.RecordBatch], key: str, value: str) -> Iterator[pa.RecordBatch]:
@@ -43,3 +44,28 @@ def with_shared_keys(rows: DataFrame, key: str, value: str) -> DataFrame:
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
     return (rows.repartition(key).sortWithinPartitions(key, value)
             .mapInArrow(lambda batches: _runs(batches, key, value), fields))
+
+
+SIEVE_BITS = 1 << 26
+
+
+def sieve(rows: DataFrame, column: str) -> Callable[[np.ndarray], np.ndarray]:
+    """A test that holds for every value of a long column and for few others, to be used inside tasks.
+
+    It is a bitmap of fixed size that is built by the executors and sent to them, so tasks can leave out most rows
+    before a join. The fuller it is, the more rows pass; the join decides.
+    """
+    place = F.pmod(F.col(column), F.lit(SIEVE_BITS)) + 1
+    parts = (rows.groupBy(F.bitmap_bucket_number(place).alias("part"))
+             .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect())
+    whole = bytearray(SIEVE_BITS // 8)
+    for r in parts:
+        whole[(r["part"] - 1) * len(r["bits"]) : r["part"] * len(r["bits"])] = r["bits"]
+    sent = rows.sparkSession.sparkContext.broadcast(bytes(whole))
+
+    def passes(values: np.ndarray) -> np.ndarray:
+        bits = np.frombuffer(sent.value, np.uint8)
+        at = values.astype(np.int64) % SIEVE_BITS
+        return (bits[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
+
+    return passes
