@@ -40,7 +40,8 @@ def _sets(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
     new[1:] = (row[1:] != row[:-1]) | (key[1:] != key[:-1])
     row, key = row[new], key[new]
     starts = np.searchsorted(row, np.arange(len(column) + 1))
-    sums = np.concatenate([[0], np.cumsum(mixed(key + MIX))]).astype(np.uint64)
+    sums = np.zeros(len(key) + 1, np.uint64)
+    np.cumsum(mixed(key + MIX), out=sums[1:])
     ids = mixed(sums[starts[1:]] - sums[starts[:-1]] + np.diff(starts).astype(np.uint64))
     return row, key, starts, np.where(np.diff(starts) > 0, ids, 0).astype(np.uint64)
 
