@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tribuna.llm import html_text, line_dedup, mixing, neighbours, packing, quality_model, quality_rules, similar_sets, url_filter
+from tribuna.llm import html_text, line_dedup, mixing, neighbours, packing, pitman_yor, quality_model, quality_rules, similar_sets, url_filter
 from tribuna.llm.store import stored
 
 URL_RULES = (("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"),
@@ -83,3 +83,10 @@ def lines_dropped(spark: SparkSession, sf_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The group of near duplicates that each document belongs to."""
     return similar_sets.link_similar(documents(spark, sf_dir))
+
+
+def text_probabilities(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """log10 probability of every document; every seventh one, by checksum, is held out of training."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
+    docs = documents(spark, sf_dir).select("doc_id", held_out.alias("held_out"), "text")
+    return pitman_yor.score_texts(docs, F.col("held_out")).select("doc_id", "held_out", "lm.*")
