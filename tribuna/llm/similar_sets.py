@@ -28,6 +28,8 @@ from tribuna.llm.words import MIX, mixed, shingles_of, small_batches, words_of
 from tribuna.operators.graph import connected_components
 
 SPARE = 0.1
+# Comparing a listed set costs this part of sending one row.
+SCAN_COST = 0.005
 SHINGLES_IN_SLICE = 1_000_000
 
 
@@ -63,7 +65,7 @@ def _met(n: Column, share: int) -> Column:
 
 def _light_limit(sizes: DataFrame, share: int) -> int:
     """The set size up to which enumerating pairs of shingles costs less than scanning lists."""
-    rows = sorted((r["class"], r["pairs"], r["scans"]) for r in sizes.collect())
+    rows = sorted((r["class"], r["pairs"], r["singles"] + SCAN_COST * r["scans"]) for r in sizes.collect())
     limits = [0, *[2 ** (c / 4) for c, _, _ in rows]]
     cost = [sum(p for c, p, _ in rows if 2 ** (c / 4) <= b) + sum(s for c, _, s in rows if 2 ** (c / 4) > b * share / 100)
             for b in limits]
@@ -135,10 +137,11 @@ def link_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", size:
                   .withColumn("lost", F.greatest(F.lit(0), _met(F.col("n"), share)))
                   .where("rank > lost - 2").select("set", "n", "token", "length", (F.col("rank") > F.col("lost") - 1).alias("single")),
                   "rare-shingles")
-    per_set = rare.groupBy("set", "n").agg(F.count(F.lit(1)).alias("k"), F.sum(F.when(F.col("single"), F.col("length"))).alias("scans"))
+    per_set = rare.groupBy("set", "n").agg(F.count(F.lit(1)).alias("k"), F.count_if("single").alias("singles"),
+                                          F.sum(F.when(F.col("single"), F.col("length")).otherwise(0)).alias("scans"))
     classes = per_set.groupBy(F.ceil(4 * F.log2("n")).cast("int").alias("class")).agg(
-        F.sum(F.col("k") * (F.col("k") - 1) / 2).alias("pairs"), F.sum("scans").alias("scans"))
-    limit = _light_limit(classes.fillna(0), share)
+        F.sum(F.col("k") * (F.col("k") - 1) / 2).alias("pairs"), F.sum("singles").alias("singles"), F.sum("scans").alias("scans"))
+    limit = _light_limit(classes, share)
 
     light = (rare.where(F.col("n") <= limit).groupBy("set").agg(F.sort_array(F.collect_list("token")).alias("t"))
              .select("set", F.explode(F.flatten(F.transform("t", lambda x, i: F.transform(
