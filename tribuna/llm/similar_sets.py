@@ -28,8 +28,10 @@ from tribuna.llm.words import MIX, mixed, shingles_of, small_batches, words_of
 from tribuna.operators.graph import connected_components
 
 SPARE = 0.1
-# Comparing a listed set costs this part of sending one row.
-SCAN_COST = 0.005
+# Meeting a set in a list costs this part of sending one row: two sets meet in many lists but are compared once.
+SCAN_COST = 0.03
+# Light sets send at most so many subsets for each of their shingles.
+MOST_SUBSETS = 8
 SHINGLES_IN_SLICE = 1_000_000
 
 
@@ -65,9 +67,9 @@ def _met(n: Column, share: int) -> Column:
 
 def _light_limit(sizes: DataFrame, share: int) -> int:
     """The set size up to which enumerating pairs of shingles costs less than scanning lists."""
-    rows = sorted((r["class"], r["pairs"], r["singles"] + SCAN_COST * r["scans"]) for r in sizes.collect())
-    limits = [0, *[2 ** (c / 4) for c, _, _ in rows]]
-    cost = [sum(p for c, p, _ in rows if 2 ** (c / 4) <= b) + sum(s for c, _, s in rows if 2 ** (c / 4) > b * share / 100)
+    rows = sorted((r["class"], r["pairs"], r["singles"] + SCAN_COST * r["scans"], r["singles"]) for r in sizes.collect())
+    limits = [0, *[2 ** (c / 4) for c, p, _, n in rows if p <= MOST_SUBSETS * n]]
+    cost = [sum(p for c, p, *_ in rows if 2 ** (c / 4) <= b) + sum(s for c, _, s, _ in rows if 2 ** (c / 4) > b * share / 100)
             for b in limits]
     return int(limits[int(np.argmin(cost))])
 
