@@ -552,6 +552,6 @@ def test_results_do_not_depend_on_session_time_zone(spark, sf0001, job):
 def test_upsert_rerun_publishes_nothing(spark, sf0001):
     wh = Warehouse.fresh(spark, "upsert_test")
     first = storage.upsert_event_snapshots(spark, sf0001, warehouse=wh).count()
-    versions = wh.versions("silver.eventos_atual")
+    versions = wh.current_parts("silver.eventos_atual")
     again = storage.upsert_event_snapshots(spark, sf0001, warehouse=wh).count()
-    assert first == again and wh.versions("silver.eventos_atual") == versions
+    assert first == again and wh.current_parts("silver.eventos_atual") == versions

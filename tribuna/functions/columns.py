@@ -25,15 +25,13 @@ def col(c: str | Column) -> Column:
 def parse_local_minutes(c: str | Column) -> Column:
     """'YYYY-MM-DDTHH:MM' without zone to timestamp_ntz; anything else is null."""
     c = col(c)
-    return F.when(c.rlike(MINUTES_PATTERN), F.try_to_timestamp(c, F.lit("yyyy-MM-dd'T'HH:mm"))
-                  .cast("timestamp_ntz"))
+    return F.when(c.rlike(MINUTES_PATTERN), c.try_cast("timestamp_ntz"))
 
 
 def parse_local_seconds(c: str | Column) -> Column:
     """'YYYY-MM-DDTHH:MM:SS' without zone to timestamp_ntz; anything else is null."""
     c = col(c)
-    return F.when(c.rlike(SECONDS_PATTERN), F.try_to_timestamp(c, F.lit("yyyy-MM-dd'T'HH:mm:ss"))
-                  .cast("timestamp_ntz"))
+    return F.when(c.rlike(SECONDS_PATTERN), c.try_cast("timestamp_ntz"))
 
 
 def date_prefix(c: str | Column) -> Column:

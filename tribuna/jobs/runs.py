@@ -187,7 +187,7 @@ def nightly_refresh(spark: SparkSession, tables_dir: str, warehouse: Warehouse |
             wh.ledger.append(name, marker, SUCCESS, rows, None, t)
             outcome[name] = (SUCCESS, rows, None)
         except Exception as exc:
-            message = f"{type(exc).__name__}: {exc}"[:2000]
+            message = f"{type(exc).__name__}: {exc}"
             wh.ledger.append(name, marker, ERROR, None, message, t)
             outcome[name] = (ERROR, None, message)
     rows = [(i, n, s, c, e) for i, (n, (s, c, e)) in enumerate(outcome.items(), start=1)]

@@ -1,6 +1,6 @@
 """Graph algorithms as iterated DataFrame joins and aggregations.
 
-Both algorithms run a bounded number of Spark jobs from a driver loop that
+Both algorithms run Spark jobs from a driver loop until nothing changes; it
 reads back a single number per round (the amount of change). State is
 checkpointed to the shared folder every few rounds, which cuts the lineage
 and lets a lost executor recompute from the last checkpoint.
@@ -24,25 +24,28 @@ def _linked(edges: DataFrame, a: str, b: str) -> DataFrame:
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Label every vertex with the smallest vertex id of its component.
 
-    Each round joins every vertex to its first neighbour and keeps the links between the merged vertices, until none
-    is left. "First" is by id and by a fresh hash in turn: hashes shorten chains whose ids ascend, ids merge stars at
-    once. The links shrink by a constant factor each round, so rounds grow with the logarithm of the longest chain.
+    Each round moves every vertex to its first neighbour's first neighbour, or to the first of the two if that is the
+    vertex itself, and keeps the links between the places that are left. "First" is by a fresh hash each round, so
+    long chains and large stars alike shrink by a constant factor, and rounds grow with the logarithm of the size.
     Returns ``id, component`` for every vertex that has an edge.
     """
     ensure_checkpoint_dir(edges.sparkSession)
     links = _linked(edges, src, dst).checkpoint()
-    labels = links.select(F.col("a").alias("id")).distinct().withColumn("label", F.col("id")).checkpoint()
+    labels = links.select(F.col("a").alias("id")).distinct().withColumn("label", F.col("id"))
     turn = 0
     while not links.isEmpty():
         def ranked(c: str, turn: int = turn) -> Column:
-            rank = F.xxhash64(c, F.lit(turn)) if turn % 2 else F.lit(0).cast("long")
-            return F.struct(rank.alias("rank"), F.col(c).alias("v"))
-        merged = (links.groupBy("a").agg(F.min(ranked("b")).alias("near"))
-                  .select("a", F.least(ranked("a"), "near")["v"].alias("to")).checkpoint())
-        labels = (labels.join(merged.withColumnRenamed("a", "label"), "label", "left")
+            return F.struct(F.xxhash64(c, F.lit(turn)).alias("rank"), F.col(c).alias("v"))
+
+        first = links.groupBy("a").agg(F.min(ranked("b"))["v"].alias("near"))
+        second = first.select(F.col("a").alias("near"), F.col("near").alias("next"))
+        moved = (first.join(second, "near").select("a", F.when(F.col("next") != F.col("a"), F.col("next"))
+                                                   .otherwise(F.least(ranked("a"), ranked("near"))["v"]).alias("to"))
+                 .checkpoint())
+        labels = (labels.join(moved.withColumnRenamed("a", "label"), "label", "left")
                   .select("id", F.coalesce("to", "label").alias("label")).checkpoint())
-        half = links.where("a < b").join(merged, "a").select(F.col("to").alias("x"), F.col("b").alias("a"))
-        links = _linked(half.join(merged, "a").select("x", F.col("to").alias("y")), "x", "y").checkpoint()
+        half = links.where("a < b").join(moved, "a").select(F.col("to").alias("x"), F.col("b").alias("a"))
+        links = _linked(half.join(moved, "a").select("x", F.col("to").alias("y")), "x", "y").checkpoint()
         turn += 1
     least = labels.groupBy("label").agg(F.min("id").alias("component"))
     return labels.join(least, "label").select("id", "component")
@@ -66,7 +69,7 @@ def _pagerank_step(ranks: DataFrame, edges: DataFrame, node: str, group: str, da
 
 
 def bipartite_pagerank(memberships: DataFrame, node: str, group: str, damping: float = 0.85,
-                       tol: float = 1e-10, max_iter: int = 400, steps_per_job: int = 8,
+                       tol: float = 1e-10, steps_per_job: int = 8,
                        checkpoint_every: int = 2) -> DataFrame:
     """PageRank on the co-membership graph without materialising its edges.
 
@@ -95,13 +98,16 @@ def bipartite_pagerank(memberships: DataFrame, node: str, group: str, damping: f
     # Start from the walk's stationary vector without teleport, W(u) / sum W: close to the
     # fixed point, so fewer rounds are needed than from the uniform vector.
     ranks = weights.select(node, "_w", "_k", (F.col("_w") / F.lit(float(totals["w"]))).alias("rank"))
-    for i in range(0, max_iter, steps_per_job):
+    last, job = float("inf"), 0
+    while True:
         # Several steps are planned into one job; the change is read once per job.
         for _ in range(steps_per_job):
             ranks = _pagerank_step(ranks.select(node, "_w", "_k", "rank"), edges, node, group, damping, n)
-        ranks = ranks.checkpoint() if (i // steps_per_job) % checkpoint_every == 0 else ranks.cache()
+        ranks = ranks.checkpoint() if job % checkpoint_every == 0 else ranks.cache()
         delta = ranks.agg(F.sum(F.abs(F.col("rank") - F.col("_prev")))).first()[0]
-        if delta is None or delta < tol:
+        # Below rounding, the change stops shrinking.
+        if delta is None or delta < tol or (delta >= last and delta < 1e-6):
             break
+        last, job = delta, job + 1
     total = ranks.agg(F.sum("rank")).first()[0]
     return ranks.select(node, (F.col("rank") / F.lit(total)).alias("pagerank"))

@@ -6,10 +6,10 @@ sums (partial aggregation spreads the hot group over all map tasks), and the
 small statistics table is joined back. Spark broadcasts it when its measured
 size allows and otherwise uses a shuffle join whose skewed side AQE splits.
 
-Sums are exact decimals and the deviation is derived from them, so the score
-does not depend on partitioning or summation order:
+The sum is an exact decimal. The sample deviation is merged from centred
+moments, so amounts that are large and close together keep their digits:
 
-    mean = s1 / n,   var = (s2 - s1^2 / n) / (n - 1),   z = (x - mean) / sqrt(var)
+    mean = sum / n,   z = (x - mean) / deviation
 
 A group whose values are all equal (min = max) has deviation 0 and scores 0.
 A null group key gets no statistics and scores 0, as in a left join.
@@ -28,7 +28,7 @@ def group_stats(df: DataFrame, keys: Sequence[str], x: str) -> DataFrame:
     return (df.groupBy(*keys).agg(
         F.count(v).alias("_n"),
         F.sum(v).alias("_s1"),
-        F.sum(v * v).alias("_s2"),
+        F.stddev_samp(v.cast("double")).alias("_sd"),
         F.min(v).alias("_min"),
         F.max(v).alias("_max"),
     ))
@@ -41,19 +41,17 @@ def with_zscores(df: DataFrame, keys: Sequence[str], x: str, threshold: float =
     # Null-safe keys: no null filter is inferred for the statistics side, so both sides share one
     # subtree and Spark reuses its exchange instead of computing the input twice. Null keys still
     # score 0 below.
-    renamed = stats.select(*[F.col(k).alias(f"_s_{k}") for k in keys], "_n", "_s1", "_s2", "_min", "_max")
+    renamed = stats.select(*[F.col(k).alias(f"_s_{k}") for k in keys], "_n", "_s1", "_sd", "_min", "_max")
     joined = df.join(renamed, [df[k].eqNullSafe(renamed[f"_s_{k}"]) for k in keys], "left") \
         .drop(*[f"_s_{k}" for k in keys])
     n = F.col("_n").cast("double")
     s1 = F.col("_s1").cast("double")
-    s2 = F.col("_s2").cast("double")
-    var = (s2 - s1 * s1 / n) / (n - 1)
-    usable = (F.col("_n") >= 2) & (F.col("_min") != F.col("_max")) & (var > 0)
+    usable = (F.col("_n") >= 2) & (F.col("_min") != F.col("_max")) & (F.col("_sd") > 0)
     key_null = F.lit(False)
     for k in keys:
         key_null = key_null | F.col(k).isNull()
     z = (F.when(key_null | ~F.coalesce(usable, F.lit(False)), F.lit(0.0))
-         .otherwise((F.col(x).cast("double") - s1 / n) / F.sqrt(var)))
+         .otherwise((F.col(x).cast("double") - s1 / n) / F.col("_sd")))
     out = joined.withColumn(z_col, z)
     out = out.withColumn(flag_col, F.when(F.abs(F.col(z_col)) >= threshold, 1).otherwise(0))
-    return out.drop("_n", "_s1", "_s2", "_min", "_max")
+    return out.drop("_n", "_s1", "_sd", "_min", "_max")

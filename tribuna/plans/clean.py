@@ -44,9 +44,19 @@ def clean_envelopes(envelopes: DataFrame, processed_at) -> DataFrame:
     return envelopes.dropDuplicates().withColumn("dt_processamento", stamp(processed_at))
 
 
-def parse_json(text: str | Column, schema: T.StructType) -> Column:
-    """Parse a JSON object with a fixed schema; invalid JSON gives a null struct."""
-    return F.from_json(F.col(text) if isinstance(text, str) else text, schema, JSON_OPTIONS)
+def parse_json(text: str | Column, schema: T.DataType) -> Column:
+    """Parse a text that is one JSON object, with white space around it at most; anything else gives null.
+
+    Read as the only element of an array, an object followed by other text is invalid instead of cut short.
+    """
+    column = F.col(text) if isinstance(text, str) else text
+    parsed = F.from_json(F.concat(F.lit("["), column, F.lit("]")), T.ArrayType(schema), JSON_OPTIONS)
+    return F.transform(F.array(parsed), lambda found: F.when(F.size(found) == 1, found[0]))[0]
+
+
+def sent_as_text(text: str, field: str) -> Column:
+    """Whether the JSON object in column ``text`` gives ``field`` as a string."""
+    return F.col(text).rlike(r'[{,]\s*"' + field + r'"\s*:\s*"')
 
 
 def typed_expense_rows(envelopes: DataFrame, extra: list[str] | None = None) -> DataFrame:
@@ -57,12 +67,16 @@ def typed_expense_rows(envelopes: DataFrame, extra: list[str] | None = None) ->
     """
     extra = extra or []
     p = parse_json("payload_json", EXPENSE_PAYLOAD).alias("p")
-    parsed = envelopes.select("id_deputado", "dt_ingestao", *extra, p)
+    amounts = [f.name for f in EXPENSE_PAYLOAD if isinstance(f.dataType, T.DecimalType)]
+    parsed = envelopes.select("id_deputado", "dt_ingestao", *extra, p,
+                              *[sent_as_text("payload_json", f).alias(f"_text_{f}") for f in amounts])
     cols = [F.col("id_deputado").cast("long").alias("id_deputado")]
     for name, field in EXPENSE_FIELDS:
         c = F.col(f"p.{field}")
         if name == "dt_documento":
             c = date_prefix(c)
+        elif field in amounts:
+            c = F.when(~F.col(f"_text_{field}"), c)
         cols.append(c.alias(name))
     return parsed.select(*cols, F.col("dt_ingestao"), *extra)
 
@@ -147,10 +161,8 @@ def malformed_payloads(expense: DataFrame, vote: DataFrame, membership: DataFram
     requires an object at the top.
     """
     def bad(df: DataFrame, source: str, key: str) -> DataFrame:
-        parsed = F.from_json("payload_json", T.MapType(T.StringType(), T.StringType()), JSON_OPTIONS)
-        trimmed = F.trim(F.col("payload_json"))
-        ok = parsed.isNotNull() & trimmed.startswith("{") & trimmed.endswith("}")
-        return (df.where(~F.coalesce(ok, F.lit(False)))
+        parsed = parse_json("payload_json", T.MapType(T.StringType(), T.StringType()))
+        return (df.where(parsed.isNull())
                 .select(F.lit(source).alias("source"), F.col(key).cast("string").alias("envelope_key"),
                         "dt_ingestao", "payload_json"))
     return (bad(expense, "expense", "id_deputado")

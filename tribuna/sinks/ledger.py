@@ -1,8 +1,8 @@
 """The run ledger: one appended row per load or build step.
 
-The ledger is an append-only Parquet table. Each append writes new files and
-never rewrites old ones, so concurrent runs each add their own row. Run ids are
-random UUIDs, unique without coordination.
+The ledger is an append-only Parquet table. Each append writes a folder of its
+own and never touches another, so concurrent runs each add their own row. Run
+ids are random UUIDs, unique without coordination.
 """
 
 from __future__ import annotations
@@ -57,22 +57,26 @@ class Ledger:
         return path_exists(self.spark, self.path)
 
     def create(self, seed: DataFrame | None = None) -> None:
-        """Create the ledger if absent, optionally seeded with earlier rows."""
-        if self.exists():
+        """Create the ledger if absent, optionally seeded with earlier rows.
+
+        Of several creators at once, the one that makes the marker file writes the seed.
+        """
+        from tribuna.sinks.warehouse import create_marker
+        if self.exists() or not create_marker(self.spark, f"{self.path}/_created"):
             return
         rows = conform(seed) if seed is not None else self.spark.createDataFrame([], LEDGER)
-        rows.write.mode("append").parquet(self.path)
+        rows.write.parquet(f"{self.path}/earlier")
 
     def append(self, table_name: str, endpoint: str | None, status: str,
                record_count: int | None = None, error_message: str | None = None,
                when: _dt.datetime | None = None) -> None:
         row = ledger_row(self.spark, table_name, endpoint, status, record_count, error_message, when)
-        row.coalesce(1).write.mode("append").parquet(self.path)
+        row.coalesce(1).write.parquet(f"{self.path}/run-{uuid.uuid4().hex}")
 
     def read(self) -> DataFrame:
         if not self.exists():
             return self.spark.createDataFrame([], LEDGER)
-        return conform(self.spark.read.schema(LEDGER).parquet(self.path))
+        return conform(self.spark.read.schema(LEDGER).option("recursiveFileLookup", "true").parquet(self.path))
 
     def last_success_time(self, table_name: str):
         """Latest SUCCESS time of one table name, or None. Reads one aggregated row."""

@@ -2,9 +2,11 @@
 
 Parquet has no transaction log, so overwriting a table in place can leave
 readers with half a table. Instead every publish writes a fresh version folder
-``<root>/<layer>/<table>/v=<sortable run id>``; Spark marks a finished job with
-``_SUCCESS``, and readers take the newest finished version. Old versions are
-left for the operator's retention policy.
+``<root>/<layer>/<table>/v=<number>-<random id>``; Spark marks a finished job with
+``_SUCCESS``, and readers take the newest finished version. Numbers count the
+writes of a table, whatever run time those stamp. Rows can be added to a
+version as ``a=<number>-<random id>`` folders; they belong to the version with
+the next lower number. Old versions are left for the operator's retention policy.
 """
 
 from __future__ import annotations
@@ -57,6 +59,12 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(jpath) if st.isDirectory())
 
 
+def create_marker(spark: SparkSession, path: str) -> bool:
+    """Create an empty file unless it exists; true for the one caller that made it."""
+    fs, jpath = _fs(spark, path)
+    return bool(fs.createNewFile(jpath))
+
+
 def version_id(when: _dt.datetime | None = None) -> str:
     when = when or _dt.datetime.now(_dt.timezone.utc)
     return when.strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
@@ -85,23 +93,48 @@ class Warehouse:
     def table_path(self, name: str) -> str:
         return f"{self.root}/{name.replace('.', '/')}"
 
-    def versions(self, name: str) -> list[str]:
+    def _next_folder(self, name: str, kind: str) -> str:
+        """A new folder behind all that writers of the table have begun."""
+        numbers = [int(d[2:22]) for d in list_dirs(self.spark, self.table_path(name)) if d[:2] in ("v=", "a=")]
+        return f"{self.table_path(name)}/{kind}={max(numbers, default=0) + 1:020d}-{uuid.uuid4().hex[:8]}"
+
+    def current_parts(self, name: str) -> list[str]:
+        """Folders of the newest version: its own, if there is one, and those added to it."""
         base = self.table_path(name)
-        return [d for d in list_dirs(self.spark, base)
-                if d.startswith("v=") and path_exists(self.spark, f"{base}/{d}/_SUCCESS")]
+        done = sorted((d[2:], d) for d in list_dirs(self.spark, base)
+                      if d[:2] in ("v=", "a=") and path_exists(self.spark, f"{base}/{d}/_SUCCESS"))
+        whole = max((i for i, (_, d) in enumerate(done) if d.startswith("v=")), default=0)
+        return [f"{base}/{d}" for _, d in done[whole:]]
 
     def current_location(self, name: str) -> str | None:
-        versions = self.versions(name)
-        return f"{self.table_path(name)}/{versions[-1]}" if versions else None
+        parts = self.current_parts(name)
+        return parts[0] if parts else None
+
+    def append(self, df: DataFrame, name: str) -> int:
+        """Add rows to the newest version of ``name``; returns their number."""
+        obs = Observation(f"append_{uuid.uuid4().hex[:8]}")
+        (df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").format(self.fmt)
+         .save(self._next_folder(name, "a")))
+        return obs.get.get("rows", 0)
 
     def exists(self, name: str) -> bool:
         return self.current_location(name) is not None
 
     def table(self, name: str) -> DataFrame:
-        loc = self.current_location(name)
-        if loc is None:
+        parts = self.current_parts(name)
+        if not parts:
             raise FileNotFoundError(name)
-        return self.spark.read.format(self.fmt).load(loc)
+        rows = self.spark.read.format(self.fmt).load(parts[0])
+        for part in parts[1:]:
+            rows = rows.unionByName(self.spark.read.format(self.fmt).load(part), allowMissingColumns=True)
+        return rows
+
+    def register(self, name: str) -> None:
+        """Let ``spark.table(name)`` read the newest version, replacing what the name meant before."""
+        layer = name.split(".")[0]
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}` LOCATION '{self.root}/catalog/{layer}'")
+        quoted = ".".join(f"`{p}`" for p in name.split("."))
+        self.spark.sql(f"CREATE OR REPLACE VIEW {quoted} AS SELECT * FROM {self.fmt}.`{self.current_location(name)}`")
 
     def publish(self, df: DataFrame, name: str, *, partition_by: list[str] | None = None,
                 replace_schema: bool = True, empty_policy: str | None = None,
@@ -124,7 +157,7 @@ class Warehouse:
             old = self.spark.read.format(self.fmt).load(current).schema
             if [(f.name, f.dataType) for f in old] != [(f.name, f.dataType) for f in df.schema]:
                 raise SchemaChanged(f"{name}: {old.simpleString()} != {df.schema.simpleString()}")
-        location = f"{self.table_path(name)}/v={version_id(when)}"
+        location = self._next_folder(name, "v")
         obs = Observation(f"publish_{uuid.uuid4().hex[:8]}")
         out = df.observe(obs, F.count(F.lit(1)).alias("rows"))
         if files is not None:
@@ -140,7 +173,7 @@ class Warehouse:
             writer.save(location)
         except Exception as exc:
             if log:
-                self.ledger.append(name, endpoint, ERROR, None, f"{type(exc).__name__}: {exc}"[:2000], when)
+                self.ledger.append(name, endpoint, ERROR, None, f"{type(exc).__name__}: {exc}", when)
             raise
         count = obs.get.get("rows", 0)
         self.last_count = count

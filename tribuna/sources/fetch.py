@@ -45,43 +45,44 @@ def _fetch_partitions(url_template: str, paged: bool, page_size: int, pause: flo
                       fetch: Callable[[str, float], tuple[int, str | None]], detail: bool):
     """The per-partition function, built as a closure so it ships by value."""
 
+    columns = [f.name for f in FETCH_RESULT.fields]
+
+    def one_page(key: str, page: int) -> tuple[list[tuple], bool]:
+        """Rows of one answer, and whether another page may follow."""
+        url = url_template.format(id=key)
+        if paged:
+            url += ("&" if "?" in url else "?") + f"pagina={page}&itens={page_size}"
+        now, status, data = _dt.datetime.now(_dt.timezone.utc), None, None
+        try:
+            status, text = fetch(url, timeout)
+            error = None if status == 200 and text is not None else f"HTTP {status}"
+            if error is None:
+                data = json.loads(text).get("dados")
+                if detail and data is None:
+                    error = "bad body: no dados"
+        except (ValueError, AttributeError) as exc:
+            error = f"bad body: {exc}"
+        except Exception as exc:
+            error = f"{type(exc).__name__}: {exc}"
+        if error is not None:
+            return [(key, page, None, status, None, error, now)], False
+        if detail:
+            out_key = str(data.get("id", key)) if isinstance(data, dict) else key
+            return [(out_key, page, 0, status, json.dumps(data, ensure_ascii=False), None, now)], False
+        items = data or []
+        return [(key, page, i, status, json.dumps(item, ensure_ascii=False), None, now)
+                for i, item in enumerate(items)], paged and bool(items)
+
     def run(batches):
+        # One frame for each page, so memory does not grow with a task's parents.
         for keys in batches:
-            rows = []
             for key in keys["parent_key"].tolist():
-                page = 1
-                while True:
-                    url = url_template.format(id=key)
-                    if paged:
-                        url += ("&" if "?" in url else "?") + f"pagina={page}&itens={page_size}"
-                    now = _dt.datetime.now(_dt.timezone.utc)
-                    try:
-                        status, text = fetch(url, timeout)
-                        error = None if status == 200 and text is not None else f"HTTP {status}"
-                    except Exception as exc:
-                        status, text, error = None, None, f"{type(exc).__name__}: {exc}"[:1000]
-                    if error is None:
-                        try:
-                            data = json.loads(text).get("dados")
-                        except (ValueError, AttributeError) as exc:
-                            data, error = None, f"bad body: {exc}"[:1000]
-                    if error is not None:
-                        rows.append((key, page, None, status, None, error, now))
-                        break
-                    if detail:
-                        out_key = str(data.get("id", key)) if isinstance(data, dict) else key
-                        rows.append((out_key, page, 0, status, json.dumps(data, ensure_ascii=False), None, now))
-                        break
-                    items = data or []
-                    for i, item in enumerate(items):
-                        rows.append((key, page, i, status, json.dumps(item, ensure_ascii=False), None, now))
-                    if not paged or not items:
-                        break
+                page, more = 1, True
+                while more:
+                    rows, more = one_page(key, page)
+                    yield pd.DataFrame(rows, columns=columns)
                     page += 1
                     time.sleep(pause)
-                time.sleep(pause)
-            yield pd.DataFrame(rows, columns=[f.name for f in FETCH_RESULT.fields])
-
     return run
 
 
@@ -137,13 +138,13 @@ LIST_RESULT = T.StructType([
 ])
 
 
-def _follow_links(pause: float, timeout: float, max_pages: int, fetch):
+def _follow_links(pause: float, timeout: float, fetch):
     def run(batches):
+        columns = [f.name for f in LIST_RESULT.fields]
         for requests in batches:
-            rows = []
             for first in requests["request_url"].tolist():
                 url, position, seen = first, 1, set()
-                while url is not None and url not in seen and position <= max_pages:
+                while url is not None and url not in seen:
                     seen.add(url)
                     now = _dt.datetime.now(_dt.timezone.utc)
                     try:
@@ -151,22 +152,21 @@ def _follow_links(pause: float, timeout: float, max_pages: int, fetch):
                         body = json.loads(text) if status == 200 and text is not None else None
                         error = None if body is not None else f"HTTP {status}"
                     except Exception as exc:
-                        status, body, error = None, None, f"{type(exc).__name__}: {exc}"[:1000]
+                        status, body, error = None, None, f"{type(exc).__name__}: {exc}"
                     if error is not None:
-                        rows.append((first, position, url, None, status, None, error, now))
+                        yield pd.DataFrame([(first, position, url, None, status, None, error, now)], columns=columns)
                         break
-                    for i, item in enumerate(body.get("dados") or []):
-                        rows.append((first, position, url, i, status, json.dumps(item, ensure_ascii=False), None, now))
+                    yield pd.DataFrame([(first, position, url, i, status, json.dumps(item, ensure_ascii=False), None, now)
+                                        for i, item in enumerate(body.get("dados") or [])], columns=columns)
                     nexts = [link.get("href") for link in (body.get("links") or []) if link.get("rel") == "next"]
                     url = nexts[-1] if nexts else None
                     position += 1
                     time.sleep(pause)
-            yield pd.DataFrame(rows, columns=[f.name for f in LIST_RESULT.fields])
     return run
 
 
 def fetch_linked_pages(requests: DataFrame, url_col: str = "request_url", *, rate: float = 5.0,
-                       tasks: int | None = None, timeout: float = 60.0, max_pages: int = 100000,
+                       tasks: int | None = None, timeout: float = 60.0,
                        fetch: Callable[[str, float], tuple[int, str | None]] = http_fetch) -> DataFrame:
     """Follow each request's chain of 'next' links on the executors, one row per record.
 
@@ -177,7 +177,7 @@ def fetch_linked_pages(requests: DataFrame, url_col: str = "request_url", *, rat
     spark = requests.sparkSession
     n = tasks or int(spark.conf.get("spark.sql.shuffle.partitions"))
     firsts = requests.select(F.col(url_col).alias("request_url")).distinct().repartition(n, "request_url")
-    return firsts.mapInPandas(_follow_links(n / rate, timeout, max_pages, fetch), LIST_RESULT)
+    return firsts.mapInPandas(_follow_links(n / rate, timeout, fetch), LIST_RESULT)
 
 
 def window_requests(spark, base_url: str, endpoint: str, start: str, end: str, days: int = 7,

@@ -7,6 +7,8 @@ several times and a fetch may fail.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -65,7 +67,7 @@ def hop_paths(links: DataFrame, hops: int = 16) -> DataFrame:
     return paths
 
 
-def walk_chains(pages: DataFrame, start_pattern: str = r"pagina=1$", hops: int = 16, max_rounds: int = 100000,
+def walk_chains(pages: DataFrame, start_pattern: str = r"pagina=1$", hops: int = 16,
                 checkpoint_every: int = 5) -> DataFrame:
     """Follow 'next' links from every first page; returns chain_url, page_position, url.
 
@@ -91,7 +93,7 @@ def walk_chains(pages: DataFrame, start_pattern: str = r"pagina=1$", hops: int =
         return F.struct(F.when(stop, acc["kept"]).otherwise(F.concat(acc["kept"], F.array(u))).alias("kept"),
                         stop.alias("stop"))
     visits = []
-    for i in range(max_rounds):
+    for i in count():
         hit = (frontier.join(paths, "url", "inner")
                .withColumn("_walk", F.aggregate("path", init, step))
                .select("chain_url", "page_position", "visited", F.col("_walk.kept").alias("kept"),
