@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tribuna.llm.shared_keys import sieve, with_shared_keys
 from tribuna.llm.store import free_name, stored
-from tribuna.llm.words import BLOCK_BYTES, EXACT, INVERSE_POWERS, IS_WHITE, MIX, POWERS, mixed, small_batches, span_hashes, text_bytes
+from tribuna.llm.words import BLOCK_BYTES, EXACT, INVERSE_POWERS, MIX, POWERS, lines_of, mixed, small_batches, span_hashes
 
 LINES_IN_TASK = 20_000
 
@@ -68,23 +68,6 @@ def edit_distance_within(a: str, b: str, most: int) -> bool:
     return distance <= most
 
 
-def _lines(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Bytes, and for each line with a word: start, end, row and number in its text."""
-    data, offsets = text_bytes(column)
-    breaks = np.flatnonzero(data == 10)
-    start = np.concatenate([offsets[:-1], breaks + 1])
-    row = np.concatenate([np.arange(len(column)), np.searchsorted(offsets, breaks, "right") - 1])
-    order = np.lexsort((start, row))
-    start, row = start[order], row[order]
-    ends = np.append(start[1:], 0)
-    same = np.append(row[1:] == row[:-1], False)
-    end = np.where(same, ends - 1, offsets[row + 1])
-    number = np.arange(len(row)) - np.searchsorted(row, row)
-    ink = np.concatenate([[0], np.cumsum(~IS_WHITE[data])])
-    kept = ink[end] > ink[start]
-    return data, start[kept], end[kept], row[kept], number[kept]
-
-
 def line_keys(texts: list[str], edits: int) -> tuple[np.ndarray, np.ndarray]:
     """(line, key) of all segments and of all substrings to look up, for lines no longer than a hash block."""
     points = np.frombuffer("".join(texts).encode("utf-32-le"), "<u4")
@@ -131,7 +114,7 @@ def _blocks(lengths: list[int]) -> Iterator[slice]:
 def similar_lines(docs: DataFrame, text: str, edits: int, least_length: int) -> DataFrame:
     """`line` hashes that have an earlier line, by hash, within `edits` edits; equal lines have equal hashes."""
     def long_lines(column: pa.Array) -> tuple[np.ndarray, list[str]]:
-        data, start, end, _, _ = _lines(column)
+        data, start, end, _, _ = lines_of(column)
         fit = (end - start >= least_length) & (end - start <= BLOCK_BYTES // 4)
         start, end = start[fit], end[fit]
         hashes, first = np.unique(span_hashes(data, start, end, EXACT), return_index=True)
@@ -197,7 +180,7 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, text):
-            data, start, end, row, number = _lines(batch.column(text))
+            data, start, end, row, number = lines_of(batch.column(text))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc").take(pa.array(row)), pa.array(number.astype(np.int32)),
                  pa.array(span_hashes(data, start, end, EXACT).astype(np.int64))], ["doc", "number", "line"])

@@ -29,7 +29,7 @@ def word_count(text: Column) -> Column:
 def plain_share(text: Column) -> Column:
     """Quality weight of a text: 1 without markup symbols, falling to 0.05 as they grow to a fifth of it."""
     symbols = F.length(text) - F.length(F.translate(text, SYMBOLS, ""))
-    return F.coalesce(F.greatest(F.lit(0.05), 1 - 5 * symbols / F.length(text)), F.lit(1.0))
+    return F.coalesce(F.greatest(F.lit(0.05), 1 - 5 * symbols / F.greatest(F.length(text), F.lit(1))), F.lit(1.0))
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, most: float) -> DataFrame:

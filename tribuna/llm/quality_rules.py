@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tribuna.llm.store import stored
-from tribuna.llm.words import EXACT, shingles_of, small_batches, span_hashes, text_bytes, words_of
+from tribuna.llm.words import EXACT, lines_of, shingles_of, small_batches, span_hashes, text_bytes, words_of
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 FEATURES = ("word_length", "symbols", "capitals", "digits", "repeats")
@@ -62,14 +62,7 @@ def measure(column: pa.Array) -> dict[str, np.ndarray]:
     capitals = _count_per_row((data >= 65) & (data <= 90), offsets)
     digits = _count_per_row((data >= 48) & (data <= 57), offsets)
 
-    breaks = np.flatnonzero(data == 10)
-    start = np.union1d(offsets[:-1], breaks + 1)
-    start = start[start < len(data)]
-    end = np.searchsorted(np.union1d(breaks, offsets[1:]), start)
-    end = np.union1d(breaks, offsets[1:])[end]
-    worded = np.searchsorted(words.start, start) < np.searchsorted(words.start, end)
-    start, end = start[worded], end[worded]
-    line_row = np.searchsorted(offsets, start, "right") - 1
+    _, start, end, line_row, _ = lines_of(column)
     again, _ = _seen_before(line_row, span_hashes(data, start, end, EXACT))
     dup_lines = np.bincount(line_row[again], minlength=rows)
 

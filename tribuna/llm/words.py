@@ -114,6 +114,23 @@ def words_of(column: pa.Array, values: np.ndarray = FOLDED) -> Words:
     return Words(start, end, row, span_hashes(data, start, end, values))
 
 
+def lines_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Bytes, and for each line with a word: start, end, row and number in its text."""
+    data, offsets = text_bytes(column)
+    breaks = np.flatnonzero(data == 10)
+    start = np.concatenate([offsets[:-1], breaks + 1])
+    row = np.concatenate([np.arange(len(column)), np.searchsorted(offsets, breaks, "right") - 1])
+    order = np.lexsort((start, row))
+    start, row = start[order], row[order]
+    ends = np.append(start[1:], 0)
+    same = np.append(row[1:] == row[:-1], False)
+    end = np.where(same, ends - 1, offsets[row + 1])
+    number = np.arange(len(row)) - np.searchsorted(row, row)
+    ink = np.concatenate([[0], np.cumsum(~IS_WHITE[data])])
+    kept = ink[end] > ink[start]
+    return data, start[kept], end[kept], row[kept], number[kept]
+
+
 def shingles_of(words: Words, rows: int, size: int) -> tuple[np.ndarray, np.ndarray]:
     """(row, key) of every run of `size` words; a row with fewer words gives its whole sequence as one."""
     bounds = words.bounds(rows)
