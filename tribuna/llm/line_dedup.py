@@ -68,6 +68,15 @@ def edit_distance_within(a: str, b: str, most: int) -> bool:
     return distance <= most
 
 
+def odd_characters(text: str) -> np.uint64:
+    """A bit for each of 64 classes of characters: whether the text has an odd number of them.
+
+    An edit changes two bits at most, so lines whose bits differ in more places need no comparison.
+    """
+    points = np.frombuffer(text.encode("utf-32-le", "replace"), "<u4")
+    return np.packbits((np.bincount(points & 63, minlength=64) & 1).astype(np.uint8)).view(np.uint64)[0]
+
+
 def line_keys(texts: list[str], edits: int) -> tuple[np.ndarray, np.ndarray]:
     """(line, key) of all segments and of all substrings to look up, for lines no longer than a hash block."""
     points = np.frombuffer("".join(texts).encode("utf-32-le"), "<u4")
@@ -150,15 +159,21 @@ def similar_lines(docs: DataFrame, text: str, edits: int, least_length: int) ->
             .withColumn("earlier", F.pmod("line", "slices") == F.col("slice")).drop("slices").join(texts, "line"))
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        group, held = None, []
+        group, held, bits = None, [], np.zeros(64, np.uint64)
         for batch in batches:
             found = set()
             for key, part, line, earlier, value in zip(*(batch.column(c).to_pylist() for c in ("key", "slice", "line", "earlier", "text"))):
                 if (key, part) != group:
                     group, held = (key, part), []
-                if line not in found and any(edit_distance_within(value, other, edits) for other in held):
-                    found.add(line)
+                own = odd_characters(value)
+                if line not in found:
+                    close = np.flatnonzero(np.bitwise_count(bits[: len(held)] ^ own) <= 2 * edits)
+                    if any(edit_distance_within(value, held[i], edits) for i in close):
+                        found.add(line)
                 if earlier:
+                    if len(held) == len(bits):
+                        bits = np.concatenate([bits, np.zeros_like(bits)])
+                    bits[len(held)] = own
                     held.append(value)
             yield pa.RecordBatch.from_arrays([pa.array(sorted(found), pa.int64())], ["line"])
 
