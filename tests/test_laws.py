@@ -258,6 +258,31 @@ def test_event_stream_batching_does_not_change_result(spark, sf0001):
     assert results[0] == results[1]
 
 
+def test_streams_ignore_file_times_and_splits(spark, sf0001):
+    # Newest loads land first, every load is split over two files, and all files carry the same time.
+    for table in ("expense_envelopes", "raw_events"):
+        root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+        rows = spark.read.parquet(f"{sf0001}/{table}.parquet")
+        middle = F.lit(rows.select(F.median(F.unix_micros("dt_ingestao"))).first()[0])
+        newer, half = F.unix_micros("dt_ingestao") > middle, F.xxhash64(*rows.columns) % 2 == 0
+        for part in (newer & half, ~newer & half, newer & ~half, ~newer & ~half):
+            rows.where(part).coalesce(1).write.mode("append").parquet(root + "/landing")
+        for name in os.listdir(root + "/landing"):
+            os.utime(f"{root}/landing/{name}", (1_700_000_000, 1_700_000_000))
+        if table == "expense_envelopes":
+            job = ExpenseStream(spark, root + "/sink")
+            job.run(root + "/landing", root + "/chk")
+            found, expected = job.typed().drop("dt_ingestao"), clean.clean_expenses(rows).drop("dt_ingestao")
+        else:
+            job = EventDailyCountStream(spark, root + "/sink")
+            job.run(root + "/landing", root + "/chk", rows.schema)
+            whole = EventDailyCountStream(spark, root + "/whole")
+            whole.handle(rows, 0)
+            found, expected = job.counts(), whole.counts()
+            assert job.late_rows().count() == whole.late_rows().count()
+        assert sorted(map(str, found.collect())) == sorted(map(str, expected.collect()))
+
+
 def test_fetch_pages_until_empty_and_keeps_failures(spark):
     # Made-up API answers: member 1 has two full pages then an empty one, member 2 fails on page 2.
     def fake(url, timeout):

@@ -59,16 +59,15 @@ def sent_as_text(text: str, field: str) -> Column:
     return F.col(text).rlike(r'[{,]\s*"' + field + r'"\s*:\s*"')
 
 
-def typed_expense_rows(envelopes: DataFrame, extra: list[str] | None = None) -> DataFrame:
+def typed_expense_rows(envelopes: DataFrame) -> DataFrame:
     """One typed row per envelope (no de-duplication).
 
     Keys are case-sensitive, a wrong type nulls that field, and text that is
     not a JSON object nulls every field while keeping the row.
     """
-    extra = extra or []
     p = parse_json("payload_json", EXPENSE_PAYLOAD).alias("p")
     amounts = [f.name for f in EXPENSE_PAYLOAD if isinstance(f.dataType, T.DecimalType)]
-    parsed = envelopes.select("id_deputado", "dt_ingestao", *extra, p,
+    parsed = envelopes.select("id_deputado", "dt_ingestao", p,
                               *[sent_as_text("payload_json", f).alias(f"_text_{f}") for f in amounts])
     cols = [F.col("id_deputado").cast("long").alias("id_deputado")]
     for name, field in EXPENSE_FIELDS:
@@ -78,7 +77,7 @@ def typed_expense_rows(envelopes: DataFrame, extra: list[str] | None = None) ->
         elif field in amounts:
             c = F.when(~F.col(f"_text_{field}"), c)
         cols.append(c.alias(name))
-    return parsed.select(*cols, F.col("dt_ingestao"), *extra)
+    return parsed.select(*cols, F.col("dt_ingestao"))
 
 
 def clean_expenses(envelopes: DataFrame) -> DataFrame:

@@ -23,22 +23,20 @@ class ExpenseStream:
     """Typed expenses appended once per identity, plus a running member-month spend.
 
     De-duplication runs in Spark's state store: a streaming aggregation by
-    expense identity keeps its earliest load time and the modification times
-    of the first and last landed files that held it, and emits the identities
-    touched by each micro-batch (update mode). An identity is new when its
-    first file is newer than every file of earlier batches (the file source
-    reads files in modification order), so each batch costs work in
-    proportion to the batch, never to the table. ``root`` holds ``expenses``
-    (append-only parts), ``progress`` (the newest file time per batch) and
-    ``member_month`` (one version per batch, the previous one merged with the
-    batch's new expenses by key).
+    expense identity keeps its earliest load time and the times of the first
+    and latest micro-batches that held it, and emits the identities touched by
+    each micro-batch (update mode). An identity is new when both are the same
+    batch, so files may have any times and land in any order, and each batch
+    costs work in proportion to the batch, never to the table. A batch keeps
+    its time when it is run again. ``root`` holds ``expenses`` (append-only
+    parts) and ``member_month`` (one version per batch, the previous one
+    merged with the batch's new expenses by key).
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         expense_schema = clean.typed_expense_rows(spark.createDataFrame([], EXPENSE_ENVELOPE)).schema
         self.expenses = BatchTable(spark, f"{root}/expenses", expense_schema)
-        self.progress = BatchTable(spark, f"{root}/progress", "newest_file timestamp")
         self.member_month = BatchTable(spark, f"{root}/member_month", T.StructType([
             T.StructField("id_deputado", T.LongType()), T.StructField("ano", T.IntegerType()),
             T.StructField("mes", T.IntegerType()), T.StructField("qtd_despesas", T.LongType()),
@@ -46,23 +44,16 @@ class ExpenseStream:
 
     @staticmethod
     def identities(stream: DataFrame) -> DataFrame:
-        """Streaming aggregation: per identity, earliest load and first and last file times."""
-        with_file = stream.select("*", F.col("_metadata.file_modification_time").alias("_file_time"))
-        typed = clean.typed_expense_rows(with_file, extra=["_file_time"])
+        """Streaming aggregation: per identity, earliest load and first and latest micro-batch."""
+        # The current time is one value for the whole micro-batch.
+        typed = clean.typed_expense_rows(stream).withColumn("_batch", F.current_timestamp())
         return typed.groupBy(*clean.EXPENSE_IDENTITY).agg(
-            F.min("dt_ingestao").alias("dt_ingestao"), F.min("_file_time").alias("_first_file"),
-            F.max("_file_time").alias("_last_file"))
-
-    def _newest_before(self, batch_id: int):
-        earlier = [b for b in self.progress.batch_ids() if b < batch_id]
-        if not earlier:
-            return None
-        return self.progress.part_for(max(earlier)).first()["newest_file"]
+            F.min("dt_ingestao").alias("dt_ingestao"), F.min("_batch").alias("_first_batch"),
+            F.max("_batch").alias("_latest_batch"))
 
     def handle(self, touched: DataFrame, batch_id: int) -> None:
         if not self.expenses.has(batch_id):
-            newest = self._newest_before(batch_id)
-            new = touched if newest is None else touched.where(F.col("_first_file") > F.lit(newest))
+            new = touched.where(F.col("_first_batch") == F.col("_latest_batch"))
             self.expenses.write(new.select(*clean.EXPENSE_COLUMNS), batch_id)
         if not self.member_month.has(batch_id):
             added = self.expenses.part_for(batch_id)
@@ -82,11 +73,6 @@ class ExpenseStream:
                     .otherwise(F.coalesce(old["vl_liquido_total"], F.lit(0)) + F.coalesce(
                         F.when(delta["_c"] > 0, delta["_s"]), F.lit(0))).cast("decimal(28,2)").alias("vl_liquido_total"))
             self.member_month.write(merged, batch_id)
-        if not self.progress.has(batch_id):
-            newest = touched.agg(F.max("_last_file")).first()[0]
-            previous = self._newest_before(batch_id)
-            newest = max([t for t in (newest, previous) if t is not None], default=None)
-            self.progress.write(self.spark.createDataFrame([(newest,)], "newest_file timestamp"), batch_id)
 
     def run(self, source_dir: str, checkpoint: str, files_per_batch: int = 1, available_now: bool = True):
         stream = (self.spark.readStream.schema(EXPENSE_ENVELOPE).option("maxFilesPerTrigger", files_per_batch)
@@ -200,55 +186,46 @@ class VoteTallyStream:
 
 
 class EventDailyCountStream:
-    """Sittings per start day with a 30-day lateness bound, late rows kept in a side table.
+    """Sittings per start day with a 30-day lateness bound; late rows are read apart.
 
     A load is the set of rows sharing one ``dt_ingestao``. Its watermark is
-    the greatest start over all earlier loads minus ``delay``; a row whose
-    start is null or before its load's watermark is late. Within a batch the
-    loads are ordered by time with a range-partitioned running maximum, so
-    batches of any size give the same result and no task holds a whole batch.
+    the greatest start over all earlier loads minus ``delay_days``; a row whose
+    start is null or before its load's watermark is late. Each batch appends
+    its rows and the greatest start of its loads. Lateness follows from those
+    on reading, so a load may be split over files and batches, and an old load
+    may land after newer ones.
     """
 
     def __init__(self, spark: SparkSession, root: str, delay_days: int = 30):
         self.spark = spark
         self.delay_days = delay_days
-        self.state = BatchTable(spark, f"{root}/state", "max_start timestamp_ntz")
-        self.kept = BatchTable(spark, f"{root}/kept", "data_evento date, id bigint, dt_ingestao timestamp")
-        self.late = BatchTable(spark, f"{root}/late", "id bigint, dataHoraInicio string, dt_ingestao timestamp")
+        self.rows = BatchTable(spark, f"{root}/rows",
+                               "id bigint, dataHoraInicio string, inicio timestamp_ntz, dt_ingestao timestamp")
+        self.loads = BatchTable(spark, f"{root}/loads", "dt_ingestao timestamp, ultimo_inicio timestamp_ntz")
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        if self.state.has(batch_id):
-            return
-        prior = self.state.latest()
-        prior_max = prior.first()["max_start"] if prior is not None else None
-        rows = batch.select("id", "dataHoraInicio", "dt_ingestao",
-                            parse_local_minutes("dataHoraInicio").alias("_start")).cache()
-        loads = rows.groupBy("dt_ingestao").agg(F.max("_start").alias("_load_max"))
-        # Loads can be nearly as many as rows, so the running maximum is range-partitioned, not one window.
-        loads = running_max_before(loads, "dt_ingestao", "_load_max", "_seen")
-        if prior_max is not None:
-            loads = loads.withColumn("_seen", F.greatest(F.col("_seen"), F.lit(prior_max).cast("timestamp_ntz")))
-        loads = loads.withColumn("_wm", F.col("_seen") - F.expr(f"INTERVAL {self.delay_days} DAYS"))
-        tagged = rows.join(loads.select("dt_ingestao", "_wm"), "dt_ingestao")
-        ok = F.col("_start").isNotNull() & (F.col("_wm").isNull() | (F.col("_start") >= F.col("_wm")))
-        if not self.kept.has(batch_id):
-            self.kept.write(tagged.where(ok).select(F.to_date("_start").alias("data_evento"), "id", "dt_ingestao"),
-                            batch_id)
-        if not self.late.has(batch_id):
-            self.late.write(tagged.where(~ok).select("id", "dataHoraInicio", "dt_ingestao"), batch_id)
-        batch_max = rows.agg(F.max("_start")).first()[0]
-        new_max = max([m for m in (prior_max, batch_max) if m is not None], default=None)
-        self.state.write(self.spark.createDataFrame([(new_max,)], "max_start timestamp_ntz"), batch_id)
-        rows.unpersist()
+        if not self.rows.has(batch_id):
+            self.rows.write(batch.select("id", "dataHoraInicio", parse_local_minutes("dataHoraInicio").alias("inicio"),
+                                         "dt_ingestao"), batch_id)
+        if not self.loads.has(batch_id):
+            landed = self.rows.part_for(batch_id)
+            self.loads.write(landed.groupBy("dt_ingestao").agg(F.max("inicio").alias("ultimo_inicio")), batch_id)
 
     def run(self, source_dir: str, checkpoint: str, schema, files_per_batch: int = 1, available_now: bool = True):
         return run_stream(self.spark, source_dir, schema, self.handle, checkpoint, files_per_batch, available_now)
 
+    def _marked(self) -> DataFrame:
+        """All landed rows, with ``_late``."""
+        loads = self.loads.read_all().groupBy("dt_ingestao").agg(F.max("ultimo_inicio").alias("ultimo_inicio"))
+        # Loads can be nearly as many as rows, so the running maximum is range-partitioned, not one window.
+        seen = running_max_before(loads, "dt_ingestao", "ultimo_inicio", "_seen").select("dt_ingestao", "_seen")
+        behind = F.col("inicio") < F.col("_seen") - F.expr(f"INTERVAL {self.delay_days} DAYS")
+        return (self.rows.read_all().join(seen, "dt_ingestao")
+                .withColumn("_late", F.col("inicio").isNull() | F.coalesce(behind, F.lit(False))))
+
     def counts(self) -> DataFrame:
-        return self.kept.read_all().groupBy("data_evento").agg(
+        return self._marked().where("not _late").groupBy(F.to_date("inicio").alias("data_evento")).agg(
             F.count_distinct("id").alias("qt_eventos"), F.count(F.lit(1)).alias("qt_linhas"))
 
     def late_rows(self) -> DataFrame:
-        return self.late.read_all()
-
-
+        return self._marked().where("_late").select("id", "dataHoraInicio", "dt_ingestao")
