@@ -14,7 +14,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tribuna.llm.store import stored
@@ -120,6 +120,14 @@ def _shape(cov: np.ndarray) -> list[float]:
     return np.linalg.inv(np.linalg.cholesky(cov + floor)).ravel().tolist()
 
 
+def _model(spark: SparkSession, fits: dict[str, tuple[list[float], list[float]]]) -> DataFrame:
+    """Centre and shape of each group; made from Arrow, so that joins know how small it is and move no rows for it."""
+    numbers = pa.list_(pa.float64())
+    return spark.createDataFrame(pa.table({
+        "group": pa.array(list(fits), pa.string()), "centre": pa.array([c for c, _ in fits.values()], numbers),
+        "shape": pa.array([s for _, s in fits.values()], numbers)}))
+
+
 def fit_groups(statistics: DataFrame, groups: Sequence[str], steps: int = 3, least_rows: int = 200) -> DataFrame:
     """Centre, shape and scale of each group of rows: one row per group, and one with nulls for all rows together.
 
@@ -135,9 +143,9 @@ def fit_groups(statistics: DataFrame, groups: Sequence[str], steps: int = 3, lea
     group = F.when(F.col("own"), F.to_json(F.struct(*keys)))
     rows = stored(rows.select(F.explode(F.array_compact(F.array(F.lit("all"), group))).alias("group"), *FEATURES),
                   "quality-statistics")
-    schema = "group string, centre array<double>, shape array<double>"
 
-    middle = rows.groupBy("group").agg(*[F.percentile_approx(f, 0.5, 1000).alias(f"m_{f}") for f in FEATURES])
+    middle = spark.createDataFrame(
+        rows.groupBy("group").agg(*[F.percentile_approx(f, 0.5, 1000).alias(f"m_{f}") for f in FEATURES]).toArrow())
     spread = (rows.join(middle, "group").groupBy("group", *[f"m_{f}" for f in FEATURES])
               .agg(*[F.percentile_approx(F.abs(F.col(f) - F.col(f"m_{f}")), 0.5, 1000).alias(f"s_{f}") for f in FEATURES]))
     fits = {r["group"]: ([r[f"m_{f}"] for f in FEATURES],
@@ -146,9 +154,9 @@ def fit_groups(statistics: DataFrame, groups: Sequence[str], steps: int = 3, lea
     for _ in range(steps):
         if not fits:
             break
-        model = spark.createDataFrame([(g, c, s) for g, (c, s) in fits.items()], schema)
-        near = rows.join(model, "group").withColumn("d2", _distance("centre", "shape"))
-        limits = near.groupBy("group").agg(F.percentile_approx("d2", KEPT_SHARE, 1000).alias("limit"))
+        near = rows.join(_model(spark, fits), "group").withColumn("d2", _distance("centre", "shape"))
+        limits = spark.createDataFrame(
+            near.groupBy("group").agg(F.percentile_approx("d2", KEPT_SHARE, 1000).alias("limit")).toArrow())
         sums = (near.join(limits, "group").where("d2 <= limit").groupBy("group")
                 .agg(F.count(F.lit(1)).alias("n"), *[F.sum(F.col(f) - F.col("centre")[i]).alias(f"s{i}")
                                                      for i, f in enumerate(FEATURES)],
@@ -160,8 +168,7 @@ def fit_groups(statistics: DataFrame, groups: Sequence[str], steps: int = 3, lea
             for i, j in products:
                 cov[i, j] = cov[j, i] = r[f"s{i}_{j}"] / r["n"] - shift[i] * shift[j]
             fits[r["group"]] = ((np.array(fits[r["group"]][0]) + shift).tolist(), _shape(cov))
-    model = spark.createDataFrame([(g, c, s) for g, (c, s) in fits.items()], schema)
-    scales = (rows.join(model, "group").groupBy("group", "centre", "shape")
+    scales = (rows.join(_model(spark, fits), "group").groupBy("group", "centre", "shape")
               .agg(F.greatest(F.lit(1.0), F.percentile_approx(_distance("centre", "shape"), 0.5, 1000) / CHI2_MEDIAN_5)
                    .alias("scale")))
     return stored(scales, "quality-fits")
