@@ -172,7 +172,7 @@ def test_language_model_beats_word_counts(spark):
     rng = random.Random(1)
     texts = [" ".join(rng.choice(("a b", "c d", "e f")) for _ in range(80)) for _ in range(60)] + ["new words", None]
     docs = frame(spark, texts).select("doc_id", "text")
-    rows = {r["doc_id"]: r["lm"] for r in pitman_yor.score_texts(docs, F.col("doc_id") % 5 == 2, contexts=16, sent_words=4).collect()}
+    rows = {r["doc_id"]: r["lm"] for r in pitman_yor.score_texts(docs, F.col("doc_id") % 5 == 2, sent_words=4).collect()}
     train = [w for i, t in enumerate(texts) if i % 5 != 2 for w in [*(t or "").split(), None]]
     for i, text in enumerate(texts):
         tokens = [*(text or "").split(), None]
@@ -181,6 +181,29 @@ def test_language_model_beats_word_counts(spark):
     assert sum(rows[i]["score"] for i in range(2, 60, 5)) > 0.8 * sum(rows[i]["base_score"] for i in range(2, 60, 5))
 
 
+def test_language_model_learns_what_follows_rare_words(spark):
+    rng, pairs = random.Random(2), [(f"left{i}", f"right{i}") for i in range(1500)]
+    texts = [" ".join(w for p in rng.sample(pairs, 100) for w in p) for _ in range(100)]
+    docs = frame(spark, texts).select("doc_id", "text")
+    rows = [r["lm"] for r in pitman_yor.score_texts(docs, F.col("doc_id") % 5 == 2).where("doc_id % 5 = 2").collect()]
+    # Half of the words follow from the one before.
+    assert sum(r["score"] for r in rows) > 0.65 * sum(r["base_score"] for r in rows)
+
+
+@pytest.mark.parametrize("customers, rate", [(2, 0.7), (9, 3.0), (250, 40.0), (300, 40.0)])
+def test_seatings_follow_their_distribution(customers, rate):
+    ways = {1: 1.0}
+    for n in range(1, customers):
+        ways = {t: ways.get(t - 1, 0) + (n - 0.6 * t) * ways.get(t, 0) for t in range(1, n + 2)}
+        most = max(ways.values())
+        ways = {t: w / most for t, w in ways.items()}
+    logs = {t: math.log(w) + t * math.log(0.6 * rate) for t, w in ways.items() if w > 0}
+    weight = {t: math.exp(x - max(logs.values())) for t, x in logs.items()}
+    mean = sum(t * w for t, w in weight.items()) / sum(weight.values())
+    drawn = pitman_yor.seat(np.full(20_000, customers), np.full(20_000, rate), np.arange(20_000, dtype=np.uint64))
+    assert abs(drawn.mean() - mean) < 0.02 * mean
+
+
 def test_statistics_match_their_definitions():
     texts = [*ODD, "x y\nx y\n\nX y", "p q r s t u p q r s t v", "a#b $ c"]
     found = quality_rules.measure(pa.array(texts))

@@ -1,14 +1,16 @@
 """Scoring texts with a hierarchical Pitman-Yor language model.
 
-The next word depends on the nearest common word before it. Every such context is a restaurant, and all of them share
-one parent: a word's customers sit at tables, and each table is a customer of the parent. Seatings are sampled by
-Gibbs: the customers of a word leave, are seated again one after the other, and the new seating is accepted by its
-weight. Contexts need only the parent's probabilities, so they are sampled in parallel; the parent gets their tables
-back after each sweep. Text is scored with predictive probabilities averaged over the samples after the burn-in.
-
-Contexts tell common words from each other and from the rest. Rare words follow the Pitman-Yor process of all rare
-words, with one table each; a new table there is a word never seen, and all such words are one outcome. Counts of every
-word of the corpus are kept: common ones are sent to the tasks, whose number has a fixed bound, the others are joined.
+The next word depends on the word before it. Every word is a context, every context is a restaurant, and all of them
+share one parent: a word's customers sit at tables, and each table is a customer of the parent. What was never seen
+after a word is thus as likely as the parent makes it. A new table of the parent is a word never seen in training; all
+such words are one outcome.
+
+Seatings are sampled by Gibbs. Given a gamma variable for each restaurant, the numbers of tables of its words do not
+depend on each other, so every pair of words is sampled for itself, wherever it lies, and no task has to hold a
+restaurant. Pairs seen once have one table and need no sampling. Text is scored with the seatings averaged over the
+samples after the burn-in.
+
+Counts of all words and pairs are kept in tables. Values of the commonest are sent to the tasks, the others are joined.
 """
 
 from __future__ import annotations
@@ -23,12 +25,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tribuna.llm.store import stored
-from tribuna.llm.words import small_batches, words_of
+from tribuna.llm.words import MIX, mixed, small_batches, words_of
 
-CONTEXTS = 1024
 SENT_WORDS = 1 << 18
 DISCOUNT, STRENGTH = 0.6, 2.0
-END = np.uint64(0x5EED0F7EC7)  # key of the end of a text, which counts as a word
+END = np.uint64(0x5EED0F7EC7)  # key of the end of a text, which counts as a word and comes before the first one
+WIDTHS = (4, 16, 64, 256)  # up to the last number of customers, tables are drawn from their exact distribution
 
 
 @dataclass
@@ -56,169 +58,222 @@ def find(keys: np.ndarray, among: np.ndarray) -> np.ndarray:
     return np.where(among[at] == keys, at, len(among))
 
 
-def contexts_of(tokens: Tokens, symbol: np.ndarray, rare: int) -> np.ndarray:
-    """The nearest common word before each token, or `rare` at the start of a text."""
-    last = np.maximum.accumulate(np.where(symbol < rare, np.arange(len(symbol)), -1)) if len(symbol) else symbol
-    before = np.concatenate([[-1], last[:-1]]).astype(np.int64)
-    inside = (before >= 0) & (tokens.row[before] == tokens.row)
-    return np.where(inside, symbol[before], rare)
+def contexts_of(tokens: Tokens) -> np.ndarray:
+    """The word before each token; every text follows an end."""
+    return np.concatenate([[END], tokens.key[:-1]]).astype(np.uint64)[: len(tokens.key)]
+
+
+def pair_keys(context: np.ndarray, word: np.ndarray) -> np.ndarray:
+    return (context << np.uint64(1) | context >> np.uint64(63)) ^ word
+
+
+PAIR = "(shiftleft(context, 1) | shiftrightunsigned(context, 63)) ^ word"  # the same in SQL
+
+
+def uniform(key: np.ndarray, step: int) -> np.ndarray:
+    """Random numbers between 0 and 1 that depend on key and step only, so a repeated task draws the same."""
+    return ((mixed(mixed(key + np.uint64(step)) + MIX) >> np.uint64(11)) + 0.5) / (1 << 53)
+
 
+def normal(key: np.ndarray, step: int) -> np.ndarray:
+    return np.sqrt(-2 * np.log(uniform(key, step))) * np.cos(2 * np.pi * uniform(key, step + 1))
 
-def seat(customers: np.ndarray, parent: np.ndarray, random: np.random.Generator, sweeps: int = 2,
-         discount: float = DISCOUNT, strength: float = STRENGTH) -> np.ndarray:
-    """Tables of each word (columns) in each restaurant (rows), sampled from their posterior.
 
-    The first customers of a word are seated one by one, later ones in growing parties for which the chance of a new
-    table stays nearly the same.
+def gamma(shape: np.ndarray, key: np.ndarray) -> np.ndarray:
+    """Gamma variables for shapes above 1, by Marsaglia and Tsang."""
+    out, open_, step = np.zeros(len(shape)), np.arange(len(shape)), 100
+    while len(open_):
+        d = shape[open_] - 1 / 3
+        z = normal(key[open_], step)
+        v = np.maximum(1 + z / np.sqrt(9 * d), 1e-9) ** 3
+        taken = (v > 1e-20) & (np.log(uniform(key[open_], step + 2)) < z * z / 2 + d - d * v + d * np.log(v))
+        out[open_[taken]] = (d * v)[taken]
+        open_, step = open_[~taken], step + 3
+    return out
+
+
+def _log_ways(most: int) -> np.ndarray:
+    """log of the weight of all ways to seat n customers (rows) at t tables (columns, from 1)."""
+    ways = np.full((most + 1, most), -np.inf)
+    ways[1, 0] = 0
+    tables = np.arange(1, most + 1)
+    for n in range(1, most):
+        with np.errstate(divide="ignore"):
+            joined = ways[n] + np.log(np.maximum(n - DISCOUNT * tables, 0))
+        ways[n + 1] = np.logaddexp(joined, np.append(-np.inf, ways[n, :-1]))
+    return ways
+
+
+LOG_WAYS = _log_ways(WIDTHS[-1])
+
+
+def seat(customers: np.ndarray, rate: np.ndarray, key: np.ndarray) -> np.ndarray:
+    """Tables of each group of customers of one word: t of them have the weight of all ways to seat the group at t
+    tables, times (DISCOUNT * rate) ** t.
+
+    Very large groups take the normal approximation around the saddle point.
     """
-    there = customers > 0
-    tables, weight = there.astype(np.int64), np.full(customers.shape, -np.inf)
-    for _ in range(sweeps):
-        others = tables.sum(1, keepdims=True) - tables
-        new, path, seated = there.astype(np.int64), np.zeros(customers.shape), 1
-        while (waiting := customers > seated).any():
-            at = np.nonzero(waiting)
-            party = np.minimum(max(1, seated // 4), customers[at] - seated)
-            opens = (strength + discount * (others[at] + new[at])) * parent[at[1]]
-            joins = seated - discount * new[at]
-            born = random.binomial(party, opens / (opens + joins))
-            path[at] += party * np.log(opens + joins)
-            new[at] += born
-            seated += max(1, seated // 4)
-        accepted = np.log(random.random(customers.shape)) < path - weight
-        tables, weight = np.where(accepted, new, tables), np.where(accepted, path, weight)
+    tables, least = np.ones(len(customers), np.int64), 1
+    for width in WIDTHS:
+        at = np.flatnonzero((customers > least) & (customers <= width))
+        least = width
+        for some in np.array_split(at, len(at) * width // (1 << 20) + 1):
+            if len(some):
+                weight = LOG_WAYS[customers[some], :width] + np.log(DISCOUNT * rate[some])[:, None] * np.arange(1, width + 1)
+                sums = np.cumsum(np.exp(weight - weight.max(1, keepdims=True)), 1)
+                tables[some] = 1 + (sums < (uniform(key[some], 0) * sums[:, -1])[:, None]).sum(1)
+    at = np.flatnonzero(customers > least)
+    if len(at):
+        # The number of tables is a Poisson variable, their sizes are alike; both are tilted to give n customers.
+        n, b = customers[at].astype(float), rate[at]
+        low, high = np.full(len(at), -300.0), np.zeros(len(at))
+        for _ in range(60):
+            y = (low + high) / 2
+            more = np.log(b * DISCOUNT) + np.log(-np.expm1(y)) + (DISCOUNT - 1) * y > np.log(n)
+            low, high = np.where(more, y, low), np.where(more, high, y)
+        y, z = np.exp(low), -np.expm1(low)
+        first = b * -np.expm1(DISCOUNT * low)
+        spread = first - n * y / (y + (1 - DISCOUNT) * z)
+        mean = first + (1 - DISCOUNT) * z / 2 / (y + (1 - DISCOUNT) * z) ** 2
+        drawn = mean + np.sqrt(np.maximum(spread, 0)) * normal(key[at], 0)
+        tables[at] = np.clip(np.rint(drawn), 1, customers[at]).astype(np.int64)
     return tables
 
 
-def predict(customers: np.ndarray, tables: np.ndarray, parent: np.ndarray, discount: float = DISCOUNT,
-            strength: float = STRENGTH) -> np.ndarray:
-    """Probability of each word in each restaurant."""
-    back = strength + discount * tables.sum(1, keepdims=True)
-    return (customers - discount * tables + back * parent) / (strength + customers.sum(1, keepdims=True))
+def least_count(counts: DataFrame, most: int) -> int:
+    """The smallest count that at most `most` rows reach; `counts` has a column `n`."""
+    rows, least = 0, None
+    for r in counts.groupBy("n").agg(F.count(F.lit(1)).alias("rows")).orderBy(F.desc("n")).toLocalIterator():
+        rows += r["rows"]
+        if rows > most:
+            return r["n"] + 1
+        least = r["n"]
+    return max(1, least or 1)
 
 
-def _with_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    for batch in batches:
-        for at in range(0, batch.num_rows, 64):
-            part = batch.slice(at, 64)
-            yield part.column("context").to_numpy(), np.stack([np.frombuffer(v.as_buffer(), np.int64) for v in part.column("counts")])
+def look_up(rows: DataFrame, values: DataFrame, key: str) -> DataFrame:
+    """Left join by `key`; the values that are marked as `common` are sent to the tasks."""
+    common, others = F.broadcast(values.where("common").drop("common")), values.where("not common").drop("common")
+    found = rows.join(common, key)
+    return found.unionByName(rows.join(common.select(key), key, "left_anti").join(others, key, "left"))
 
 
-def sample_contexts(restaurants: DataFrame, words: int, burn_in: int = 3, samples: int = 4, seed: int = 5) -> np.ndarray:
-    """log10 P(word | context) as a (words, words) matrix, averaged over the samples; without rows it is uniform.
+def sample_seatings(pairs: DataFrame, words: DataFrame, burn_in: int = 3, samples: int = 4, seed: int = 5) -> tuple[DataFrame, DataFrame, float]:
+    """Repeated pairs with `tables`, words with `tables` and `chance`, and the chance of a word never seen.
 
-    `restaurants` has `context` (0 to words - 1) and `counts`, the `words` numbers of customers as 64-bit integers.
+    `pairs` has context, word and n (2 or more); `words` has word, n, common, and the numbers of pairs seen once that
+    begin (`begun`) and end (`ended`) with it. Tables are those of a pair or restaurant, `chance` is the parent's
+    probability; all are means over the samples.
     """
-    parent, kept = np.full(words, 1 / words), []
-    for sweep in range(burn_in + samples):
-        def tables_of(batches: Iterator[pa.RecordBatch], parent: np.ndarray = parent, sweep: int = sweep) -> Iterator[pa.RecordBatch]:
-            total = np.zeros(words, np.int64)
-            for context, counts in _with_vectors(batches):
-                total += seat(counts, parent, np.random.default_rng([seed, sweep, int(context[0])])).sum(0)
-            yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()])], ["tables"])
-
-        tables = sum((np.frombuffer(r[0], np.int64) for r in restaurants.mapInArrow(tables_of, "tables binary").collect()),
-                     np.zeros(words, np.int64))
-        own = seat(tables[None], np.full(words, 1 / words), np.random.default_rng([seed, sweep]))
-        parent = predict(tables[None], own, np.full(words, 1 / words))[0]
-        if sweep >= burn_in:
-            kept.append(parent)
-
-    def averaged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for context, counts in _with_vectors(batches):
-            total = np.zeros(counts.shape)
-            for i, parent in enumerate(kept):
-                random = np.random.default_rng([seed, 1000 + i, int(context[0])])
-                total += predict(counts, seat(counts, parent, random), parent)
-            found = np.log10(total / len(kept)).astype(np.float32)
-            yield pa.RecordBatch.from_arrays([pa.array(context), pa.array([v.tobytes() for v in found])], ["context", "logs"])
-
-    logs = np.tile(np.log10(np.mean(kept, 0)).astype(np.float32), (words, 1))
-    for r in restaurants.mapInArrow(averaged, "context int, logs binary").collect():
-        logs[r["context"]] = np.frombuffer(r["logs"], np.float32)
-    return logs
-
-
-def score_texts(docs: DataFrame, held_out: Column, text: str = "text", contexts: int = CONTEXTS,
-                sent_words: int = SENT_WORDS) -> DataFrame:
+    kinds = words.count()
+    fixed = ["n", "common", "begun", "ended", "kept_tables", "kept_chance"]
+    pairs = pairs.select("context", "word", "n", F.lit(1).cast("long").alias("tables"), F.lit(0).cast("long").alias("kept"))
+    words = words.withColumns({"kept_tables": F.lit(0).cast("long"), "kept_chance": F.lit(0.0)})
+    unseen = 0.0
+
+    for sweep in range(burn_in + samples + 1):
+        keeps = sweep > burn_in
+        salt = mixed(np.array([seed * 1000 + sweep], np.uint64))[0]
+        ends = F.explode(F.array(F.struct(F.col("context").alias("word"), "tables", F.lit(0).cast("long").alias("customers")),
+                                 F.struct("word", F.lit(0).cast("long").alias("tables"), F.col("tables").alias("customers"))))
+        seats = (words.select("word", *fixed, F.col("begun").alias("tables"), F.col("ended").alias("customers"))
+                 .unionByName(pairs.select(ends.alias("end")).select("end.*"), allowMissingColumns=True)
+                 .groupBy("word").agg(*[F.max(c).alias(c) for c in fixed], F.sum("tables").alias("tables"), F.sum("customers").alias("customers")))
+        words = stored(seats, "restaurants")
+        customers, once, twice = words.agg(F.coalesce(F.sum("customers"), F.lit(0)), F.count_if(F.col("customers") == 1),
+                                           F.count_if(F.col("customers") == 2)).first()
+        # The parent's words have one table each; a new table there is a word never seen.
+        discount = min(0.95, max(0.05, once / max(1, once + 2 * twice)))
+        new = (STRENGTH + discount * kinds) / (STRENGTH + customers)
+        words = words.withColumn("chance", (F.col("customers") - discount) / (STRENGTH + customers))
+        if keeps:
+            unseen += new / samples
+            words = words.withColumns({"kept_tables": F.col("kept_tables") + F.col("tables"), "kept_chance": F.col("kept_chance") + F.col("chance")})
+        if sweep == burn_in + samples:
+            break
+
+        def seated(batches: Iterator[pa.RecordBatch], salt: np.uint64 = salt, keeps: bool = sweep >= burn_in) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                context, word, n, kept, size, chance = (batch.column(c).to_numpy() for c in ("context", "word", "n", "kept", "size", "chance"))
+                context, word = context.astype(np.uint64), word.astype(np.uint64)
+                rates = gamma(STRENGTH / DISCOUNT + size, context ^ salt) * chance
+                tables = seat(n, rates, mixed(pair_keys(context, word)) ^ salt)
+                yield pa.RecordBatch.from_arrays([*batch.select(["context", "word", "n"]).columns, pa.array(tables), pa.array(kept + tables * keeps)],
+                                                 ["context", "word", "n", "tables", "kept"])
+
+        known = look_up(pairs.drop("tables"), words.select(F.col("word").alias("context"), "common", F.col("tables").alias("size")), "context")
+        known = look_up(known, words.select("word", "common", "chance"), "word")
+        pairs = stored(known.mapInArrow(seated, "context long, word long, n long, tables long, kept long"), "seatings")
+
+    return (pairs.select("context", "word", "n", (F.col("kept") / samples).alias("tables")),
+            words.select("word", "n", "common", (F.col("kept_tables") / samples).alias("tables"), (F.col("kept_chance") / samples).alias("chance")),
+            unseen)
+
+
+def score_texts(docs: DataFrame, held_out: Column, text: str = "text", sent_words: int = SENT_WORDS) -> DataFrame:
     """Replace `text` by a struct `lm`: n_tokens, n_known, train_tokens, base_score and score (log10 probabilities).
 
     The model learns from the rows that `held_out` leaves, and scores all. `base_score` is that of single words with
     one added to every count. A null or empty text is its end alone. Repeated rows count, and are scored, each for
     itself; `docs` needs at least one other column. If nothing is left to learn from, every word is unknown. An empty table
-    gives an empty result.
+    gives an empty result. `sent_words` bounds how many words, and how many pairs, are sent to the tasks.
     """
     spark, rest = docs.sparkSession, [c for c in docs.columns if c != text]
-    learned = docs.where(~held_out).select(text)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, text, 32 << 20):
-            key, n = np.unique(tokens_of(batch.column(text)).key, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(key.astype(np.int64)), pa.array(n)], ["word", "n"])
-
-    vocabulary = stored(learned.mapInArrow(counted, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "vocabulary")
-    sums = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1)), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
-    total, kinds, once, twice = sums
-    end = np.int64(END)
-    most = vocabulary.orderBy(F.col("word") != int(end), F.desc("n"), "word").limit(sent_words).toArrow()
-    word, count = most["word"].to_numpy().astype(np.uint64), most["n"].to_numpy()
-    common = np.sort(word[:contexts])
-    order = np.argsort(word)
-    word, count = word[order], count[order]
-    rare = len(common)
-    rare_total = max(1, total - int(count[find(common, word)].sum() if rare else 0))
-    rare_discount = min(0.95, max(0.05, once / max(1, once + 2 * twice)))
-    unseen = np.log10((STRENGTH + rare_discount * max(1, kinds - rare)) / (STRENGTH + rare_total))
-    sent = spark.sparkContext.broadcast((common, word, count))
-
-    def following(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common, counts = sent.value[0], np.zeros((rare + 1) ** 2, np.int64)
-        for batch in small_batches(batches, text):
-            tokens = tokens_of(batch.column(text))
-            symbol = find(tokens.key, common)
-            counts += np.bincount(contexts_of(tokens, symbol, rare) * (rare + 1) + symbol, minlength=len(counts))
-        rows = counts.reshape(rare + 1, rare + 1)
-        used = np.flatnonzero(rows.any(1))
-        for part in np.array_split(used, len(used) // 256 + 1):
-            yield pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), pa.array([rows[i].tobytes() for i in part], pa.binary())],
-                                             ["context", "counts"])
-
-    def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        context, total = None, None
-        for batch in batches:
-            for now, vector in zip(batch.column("context").to_pylist(), batch.column("counts")):
-                if now != context:
-                    if context is not None:
-                        yield pa.RecordBatch.from_arrays([pa.array([context], pa.int32()), pa.array([total.tobytes()])], ["context", "counts"])
-                    context, total = now, np.zeros(rare + 1, np.int64)
-                total += np.frombuffer(vector.as_buffer(), np.int64)
-        if context is not None:
-            yield pa.RecordBatch.from_arrays([pa.array([context], pa.int32()), pa.array([total.tobytes()])], ["context", "counts"])
-
-    vectors = "context int, counts binary"
-    restaurants = stored(learned.mapInArrow(following, vectors).repartition("context").sortWithinPartitions("context")
-                         .mapInArrow(added, vectors), "restaurants")
-    logs = spark.sparkContext.broadcast(sample_contexts(restaurants.repartition("context"), rare + 1))
+        for batch in small_batches(batches, "text", 32 << 20):
+            tokens = tokens_of(batch.column("text"))
+            context, learned = contexts_of(tokens), batch.column("learned").to_numpy(zero_copy_only=False)
+            _, first, at = np.unique(pair_keys(context, tokens.key), return_index=True, return_inverse=True)
+            n = np.bincount(at, learned[tokens.row], len(first)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(context[first].astype(np.int64)), pa.array(tokens.key[first].astype(np.int64)), pa.array(n)],
+                                             ["context", "word", "n"])
+
+    # Pairs that only texts held out have are listed too, with a count of 0, because they are scored.
+    learned = F.coalesce(~held_out, F.lit(False)).alias("learned")
+    pairs = stored(docs.select(F.col(text).alias("text"), learned).mapInArrow(counted, "context long, word long, n long")
+                   .groupBy("context", "word").agg(F.sum("n").alias("n")), "word-pairs")
+    once = (F.col("n") == 1).cast("long")
+    ends = F.explode(F.array(F.struct("word", "n", F.lit(0).cast("long").alias("begun"), once.alias("ended")),
+                             F.struct(F.col("context").alias("word"), F.lit(0).cast("long").alias("n"), once.alias("begun"), F.lit(0).cast("long").alias("ended"))))
+    words = stored(pairs.where("n > 0").select(ends.alias("end")).select("end.*").groupBy("word")
+                   .agg(*[F.sum(c).alias(c) for c in ("n", "begun", "ended")]), "vocabulary")
+    total, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
+    words = words.withColumn("common", F.col("n") >= least_count(words, sent_words))
+    repeated, words, unseen = sample_seatings(pairs.where("n > 1"), words)
+
+    # A word is a context as often as it occurs, so its restaurant has that many customers.
+    back = (STRENGTH + DISCOUNT * F.col("tables")) / (STRENGTH + F.col("n"))
+    every = repeated.unionByName(pairs.where("n < 2").withColumn("tables", F.col("n").cast("double")))
+    every = every.select("context", "word", "n", (F.col("n") - DISCOUNT * F.col("tables")).cast("float").alias("own"))
+    every = look_up(every, words.select(F.col("word").alias("context"), "common", F.col("n").alias("size"), back.alias("back")), "context")
+    every = look_up(every, words.select("word", "common", F.col("n").alias("seen"), "chance"), "word")
+    chance = (F.col("own") / (STRENGTH + F.coalesce("size", F.lit(0)))
+              + F.coalesce("back", F.lit(1.0)) * F.coalesce("chance", F.lit(float(unseen))))
+    scores = stored(every.select(F.expr(PAIR).alias("pair"), "n", F.coalesce("seen", F.lit(0)).alias("seen"),
+                                 F.log10(chance).cast("float").alias("log")), "pair-scores")
+    most = scores.where(F.col("n") >= least_count(scores, sent_words)).toArrow()
+    pair = most["pair"].to_numpy().astype(np.uint64)
+    order = np.argsort(pair)
+    sent = spark.sparkContext.broadcast((pair[order], most["seen"].to_numpy()[order], most["log"].to_numpy()[order]))
     base_of_none = -np.log10(total + kinds + 1)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (common, word, count), log_of = sent.value, logs.value
+        pair, seen, log = sent.value
         number = TaskContext.get().partitionId() << 40
         for batch in small_batches(batches, text):
             rows = batch.num_rows
             tokens = tokens_of(batch.column(text))
-            symbol = find(tokens.key, common)
-            score = log_of[contexts_of(tokens, symbol, rare), symbol].astype(np.float64)
-            at = find(tokens.key, word)
-            sure = at < len(word)
-            n = count[at[sure]]
-            base = np.zeros(len(score))
-            base[sure] = np.log10(n + 1) + base_of_none
-            score[sure] += np.where(symbol[sure] < rare, 0, np.log10(np.maximum(n - rare_discount, 1e-9) / (STRENGTH + rare_total)))
-            sums = [np.bincount(tokens.row, w, rows) for w in (np.ones(len(score)), sure, base, score)]
-            # Words that were not sent are looked up in the vocabulary; each row of `docs` adds one row with its sums.
+            key = pair_keys(contexts_of(tokens), tokens.key)
+            at = find(key, pair)
+            sure = at < len(pair)
+            base, score = np.zeros(len(key)), np.zeros(len(key))
+            base[sure] = np.log10(seen[at[sure]] + 1) + base_of_none
+            score[sure] = log[at[sure]]
+            sums = [np.bincount(tokens.row, w, rows) for w in (np.ones(len(key)), sure, base, score)]
+            # Pairs that were not sent are looked up in their table; each row of `docs` adds one row with its sums.
             left = np.flatnonzero(~sure)
-            pairs = np.stack([tokens.row[left].astype(np.uint64), tokens.key[left]], 1)
+            pairs = np.stack([tokens.row[left].astype(np.uint64), key[left]], 1)
             order = np.lexsort((pairs[:, 1], pairs[:, 0]))
             pairs = pairs[order]
             new = np.ones(len(pairs), bool)
@@ -233,17 +288,16 @@ def score_texts(docs: DataFrame, held_out: Column, text: str = "text", contexts:
             yield pa.RecordBatch.from_arrays(
                 [struct, pa.array(number + owner), pa.array(keys), pa.array(np.concatenate([np.zeros(rows, np.int64), times])),
                  *[pa.array(np.concatenate([s, zeros])) for s in sums]],
-                ["row", "number", "word", "times", "tokens", "known", "base", "score"])
+                ["row", "number", "pair", "times", "tokens", "known", "base", "score"])
             number += rows
 
     fields = ",".join(f"`{f.name}`:{f.dataType.simpleString()}" for f in docs.schema if f.name != text)
-    parts = docs.mapInArrow(scored, f"row struct<{fields}>, number long, word long, times long, tokens double, known double, "
+    parts = docs.mapInArrow(scored, f"row struct<{fields}>, number long, pair long, times long, tokens double, known double, "
                             "base double, score double")
-    n = F.col("n")
-    rare_log = F.when(n.isNull(), F.lit(float(unseen))).otherwise(F.log10((n - rare_discount) / (STRENGTH + rare_total)))
-    return (parts.join(vocabulary, "word", "left").groupBy("number").agg(
+    seen, times = F.coalesce("seen", F.lit(0)), F.col("times")
+    return (parts.join(scores.select("pair", "seen", "log"), "pair", "left").groupBy("number").agg(
         F.max_by("row", F.col("row").isNotNull()).alias("row"), F.sum("tokens").cast("long").alias("n_tokens"),
-        F.sum(F.col("known") + F.when(n.isNotNull(), F.col("times")).otherwise(0)).cast("long").alias("n_known"),
-        F.sum(F.col("base") + F.col("times") * (F.log10(F.coalesce(n, F.lit(0)) + 1) + float(base_of_none))).alias("base_score"),
-        F.sum(F.col("score") + F.col("times") * rare_log).alias("score"))
+        F.sum(F.col("known") + F.when(seen > 0, times).otherwise(0)).cast("long").alias("n_known"),
+        F.sum(F.col("base") + times * (F.log10(seen + 1) + float(base_of_none))).alias("base_score"),
+        F.sum(F.col("score") + times * F.coalesce("log", F.lit(0.0))).alias("score"))
         .select("row.*", F.struct("n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score").alias("lm")))
