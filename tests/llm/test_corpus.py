@@ -81,6 +81,13 @@ def test_lines_repeated_or_nearly_so_go(spark):
     assert rows[3]["text"] is None and rows[4]["text"] == "" and "\n\nend" in rows[0]["text"]
 
 
+def test_first_of_nearly_equal_lines_stays(spark):
+    lines = [prose(500 + i, 12) for i in range(12)]
+    texts = ["\n".join(lines), "\n".join(f"{x}!" for x in lines)]
+    rows = {r["doc_id"]: r for r in line_dedup.drop_repeated_lines(frame(spark, texts)).collect()}
+    assert rows[0]["text"] == texts[0] and rows[1]["text"] == ""
+
+
 def test_mix_meets_its_targets(spark):
     texts = [prose(i, 5 + i % 40) for i in range(900)] + ["", None]
     sources = [("a", "b", "c", None)[min(3, i % 5)] for i in range(902)]

@@ -120,8 +120,11 @@ def _blocks(lengths: list[int]) -> Iterator[slice]:
     yield slice(at, len(lengths))
 
 
-def similar_lines(docs: DataFrame, text: str, edits: int, least_length: int) -> DataFrame:
-    """`line` hashes that have an earlier line, by hash, within `edits` edits; equal lines have equal hashes."""
+def similar_lines(docs: DataFrame, text: str, edits: int, least_length: int, firsts: DataFrame) -> DataFrame:
+    """`line` hashes that have an earlier line within `edits` edits; equal lines have equal hashes.
+
+    `firsts` has the `first` place of every `line`, which tells what is earlier.
+    """
     def long_lines(column: pa.Array) -> tuple[np.ndarray, list[str]]:
         data, start, end, _, _ = lines_of(column)
         fit = (end - start >= least_length) & (end - start <= BLOCK_BYTES // 4)
@@ -150,7 +153,7 @@ def similar_lines(docs: DataFrame, text: str, edits: int, least_length: int) ->
             yield pa.RecordBatch.from_arrays([pa.array(hashes[kept]), pa.array([texts[i] for i in kept], pa.string())], ["line", "text"])
 
     texts = stored(docs.select(text).mapInArrow(spelled, "line long, text string").join(wanted, "line", "left_semi")
-                   .groupBy("line").agg(F.first("text").alias("text")), "line-texts")
+                   .groupBy("line").agg(F.first("text").alias("text")).join(firsts.select("line", "first"), "line"), "line-texts")
     # Large groups are cut: each earlier line lies in one slice, each later one visits all slices.
     slices = (met.groupBy("key").count().where(F.col("count") > LINES_IN_TASK)
               .select("key", F.ceil(F.col("count") / LINES_IN_TASK).alias("slices")))
@@ -177,8 +180,8 @@ def similar_lines(docs: DataFrame, text: str, edits: int, least_length: int) ->
                     held.append(value)
             yield pa.RecordBatch.from_arrays([pa.array(sorted(found), pa.int64())], ["line"])
 
-    return (rows.select("key", "slice", "line", "earlier", "text").repartition("key", "slice")
-            .sortWithinPartitions("key", "slice", "line").mapInArrow(compared, "line long").distinct())
+    return (rows.select("key", "slice", "first", "line", "earlier", "text").repartition("key", "slice")
+            .sortWithinPartitions("key", "slice", "first", "line").drop("first").mapInArrow(compared, "line long").distinct())
 
 
 def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", edits: int = 2,
@@ -186,7 +189,7 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
     """Take out every line that repeats another one; adds a struct `lines` with the numbers `all` and `dropped`.
 
     Of equal lines the first stays, by key (null last) and place; a line of `least_length` bytes or more also goes if
-    it is within `edits` edits of a line with a smaller hash. Lines of more than 256 KiB are compared for equality
+    it is within `edits` edits of a line whose first place is earlier. Lines of more than 256 KiB are compared for equality
     only. Blank lines stay. A null text stays null. Rows with equal key and text are one document and stay alike. An
     empty table gives an empty result.
     """
@@ -202,7 +205,7 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
 
     places = stored(docs.select(doc.alias("doc"), text).mapInArrow(listed, f"doc {kind}, number int, line long"), "lines")
     firsts = places.groupBy("line").agg(F.min(F.struct("doc", "number")).alias("first"), F.count(F.lit(1)).alias("n"))
-    near = similar_lines(docs, text, edits, least_length).withColumn("near", F.lit(True))
+    near = similar_lines(docs, text, edits, least_length, firsts).withColumn("near", F.lit(True))
     repeated = stored(firsts.join(near, "line", "left").where("near or n > 1")
                       .select("line", F.when(F.col("near").isNull(), F.col("first")).alias("first")), "repeated-lines")
     gone = (places.join(repeated, "line").where(F.col("first").isNull() | (F.struct("doc", "number") != F.col("first")))
