@@ -88,6 +88,21 @@ def test_first_of_nearly_equal_lines_stays(spark):
     assert rows[0]["text"] == texts[0] and rows[1]["text"] == ""
 
 
+@pytest.mark.parametrize("words", [60_000, 250_000])
+def test_very_long_lines_are_compared_too(spark, words):
+    line = prose(7, words)
+    texts = [line, line[: len(line) // 2] + "#" + line[len(line) // 2 :]]
+    rows = {r["doc_id"]: r for r in line_dedup.drop_repeated_lines(frame(spark, texts)).collect()}
+    assert rows[0]["text"] == line and rows[1]["text"] == ""
+
+
+def test_hashes_of_long_lines_equal_those_of_blocks(monkeypatch):
+    texts = [prose(8, 100)]
+    whole = line_dedup.line_keys(texts, 2)
+    monkeypatch.setattr(line_dedup, "BLOCK_BYTES", 50)
+    assert all((a == b).all() for a, b in zip(whole, line_dedup.line_keys(texts, 2)))
+
+
 def test_mix_meets_its_targets(spark):
     texts = [prose(i, 5 + i % 40) for i in range(900)] + ["", None]
     sources = [("a", "b", "c", None)[min(3, i % 5)] for i in range(902)]

@@ -3,7 +3,7 @@
 Two lines within `edits` edits of each other share at least one of `edits + 1` equal segments, at nearly the same
 place. So every line is indexed by the hashes of its segments, together with its length, and looks up those of its own
 substrings that could be a segment of a line as long as it or a little shorter. Lines that meet under a key are
-compared by a banded bit-parallel edit distance. The first line of a kind stays where it is.
+compared by their edit distance. The first line of a kind stays where it is.
 """
 
 from __future__ import annotations
@@ -22,50 +22,43 @@ from tribuna.llm.words import BLOCK_BYTES, EXACT, INVERSE_POWERS, MIX, POWERS, l
 LINES_IN_TASK = 20_000
 
 
+def _shared_start(a: str, b: str, i: int, j: int) -> int:
+    """How many characters are the same in `a` from `i` on and in `b` from `j` on."""
+    most, done, step = min(len(a) - i, len(b) - j), 0, 16
+    while done < most and a[i + done : i + done + step] == b[j + done : j + done + step]:
+        done, step = done + step, 2 * step
+    if done >= most:
+        return most
+    while step > 1:  # they differ within the next `step` characters
+        step = (step + 1) // 2
+        if a[i + done : i + done + step] == b[j + done : j + done + step]:
+            done += step
+    return min(done, most)
+
+
 def edit_distance_within(a: str, b: str, most: int) -> bool:
     """Whether at most `most` insertions, deletions and replacements turn one text into the other.
 
-    Only a band of the table of distances is computed, one column in a few bit operations.
+    For each number of edits and each shift between the texts, only the furthest place reached is kept, so the work
+    hardly grows with the length of the texts.
     """
-    if len(a) < len(b):
-        a, b = b, a
-    if len(a) - len(b) > most:
+    end = len(a) - len(b)
+    if abs(end) > most:
         return False
-    start, shared = 0, len(b)
-    while start < shared:  # the common start, by halving
-        middle = (start + shared + 1) // 2
-        start, shared = (middle, shared) if a[start:middle] == b[start:middle] else (start, middle - 1)
-    a, b = a[start:], b[start:]
-    end, shared = 0, len(b)
-    while end < shared:
-        middle = (end + shared + 1) // 2
-        end, shared = (middle, shared) if a[len(a) - middle : len(a) - end] == b[len(b) - middle : len(b) - end] else (end, middle - 1)
-    a, b = a[: len(a) - end], b[: len(b) - end]
-    if len(a) <= most:
-        return True
-    top = 2 * most + 1
-    whole = (1 << (top + 1)) - 1
-    at: dict[str, int] = {}
-    for i, c in enumerate(a):
-        at[c] = at.get(c, 0) | 1 << i
-    up, down, distance = (whole << (top - most)) & whole, 0, most
-    for column, c in enumerate(b):
-        lowest = column + most - top  # the row of the band's lowest bit
-        rows = at.get(c, 0)
-        match = (rows >> lowest if lowest >= 0 else rows << -lowest) & whole
-        diagonal = (((match & up) + up) ^ up | match | down) & whole
-        right_up, right_down = down | (~(diagonal | up) & whole), diagonal & up
-        last = len(a) - 1 - column - most
-        if last >= 0:
-            distance += not diagonal >> top & 1
-        else:
-            bit = 1 << (top + last)
-            distance += bool(right_up & bit) - bool(right_down & bit)
-        diagonal >>= 1
-        up, down = right_down | (~(diagonal | right_up) & whole), diagonal & right_up
-        if distance > 2 * most + 1 and last < 0:
+    reached = {0: _shared_start(a, b, 0, 0)}
+    for edits in range(most + 1):
+        if reached.get(end, -1) >= len(a):
+            return True
+        if edits == most:
             return False
-    return distance <= most
+        further = {}
+        for shift in range(-edits - 1, edits + 2):
+            i = max(reached.get(shift, -2) + 1, reached.get(shift - 1, -2) + 1, reached.get(shift + 1, -2))
+            i = min(i, len(a), len(b) + shift)
+            if i >= max(0, shift):
+                further[shift] = i + _shared_start(a, b, i, i - shift)
+        reached = further
+    return False
 
 
 def odd_characters(text: str) -> np.uint64:
@@ -77,18 +70,33 @@ def odd_characters(text: str) -> np.uint64:
     return np.packbits((np.bincount(points & 63, minlength=64) & 1).astype(np.uint8)).view(np.uint64)[0]
 
 
+def _long_hash(points: np.ndarray) -> int:
+    """The hash that a substring has within a block, summed piece by piece."""
+    total = 0
+    for at in range(0, len(points), BLOCK_BYTES):
+        piece = points[at : at + BLOCK_BYTES].astype(np.uint64)
+        total += int((mixed(piece + MIX) * POWERS[: len(piece)]).sum()) * pow(int(POWERS[1]), at, 1 << 64)
+    return total % (1 << 64)
+
+
 def line_keys(texts: list[str], edits: int) -> tuple[np.ndarray, np.ndarray]:
-    """(line, key) of all segments and of all substrings to look up, for lines no longer than a hash block."""
+    """(line, key) of all segments and of all substrings to look up, for a hash block of lines or one longer line."""
     points = np.frombuffer("".join(texts).encode("utf-32-le"), "<u4")
     lengths = np.array([len(t) for t in texts], np.int64)
     line_start = np.cumsum(lengths) - lengths
-    sums = np.zeros(len(points) + 1, np.uint64)
-    np.cumsum(mixed(points.astype(np.uint64) + MIX) * POWERS[: len(points)], out=sums[1:])
     parts, out = edits + 1, []
+    if len(points) <= BLOCK_BYTES:
+        sums = np.zeros(len(points) + 1, np.uint64)
+        np.cumsum(mixed(points.astype(np.uint64) + MIX) * POWERS[: len(points)], out=sums[1:])
+
+    def hashed(begin: np.ndarray, size: np.ndarray) -> np.ndarray:
+        if len(points) <= BLOCK_BYTES:
+            return (sums[begin + size] - sums[begin]) * INVERSE_POWERS[begin]
+        return np.array([_long_hash(points[b : b + n]) for b, n in zip(begin, size)], np.uint64)
 
     def add(lines: np.ndarray, start: np.ndarray, size: np.ndarray, length: np.ndarray, part: int) -> None:
         begin = line_start[lines] + start
-        key = mixed((sums[begin + size] - sums[begin]) * INVERSE_POWERS[begin])
+        key = mixed(hashed(begin, size))
         out.append((lines, mixed(key * MIX + (length * parts + part).astype(np.uint64))))
 
     every = np.arange(len(texts))
@@ -127,7 +135,7 @@ def similar_lines(docs: DataFrame, text: str, edits: int, least_length: int, fir
     """
     def long_lines(column: pa.Array) -> tuple[np.ndarray, list[str]]:
         data, start, end, _, _ = lines_of(column)
-        fit = (end - start >= least_length) & (end - start <= BLOCK_BYTES // 4)
+        fit = end - start >= least_length
         start, end = start[fit], end[fit]
         hashes, first = np.unique(span_hashes(data, start, end, EXACT), return_index=True)
         raw = data.tobytes()
@@ -189,8 +197,7 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
     """Take out every line that repeats another one; adds a struct `lines` with the numbers `all` and `dropped`.
 
     Of equal lines the first stays, by key (null last) and place; a line of `least_length` bytes or more also goes if
-    it is within `edits` edits of a line whose first place is earlier. Lines of more than 256 KiB are compared for equality
-    only. Blank lines stay. A null text stays null. Rows with equal key and text are one document and stay alike. An
+    it is within `edits` edits of a line whose first place is earlier. Blank lines stay. A null text stays null. Rows with equal key and text are one document and stay alike. An
     empty table gives an empty result.
     """
     doc = F.struct(F.col(key).isNull().alias("none"), F.col(key).alias("key"), F.xxhash64(text).alias("digest"))
