@@ -160,6 +160,27 @@ def test_nearest_vectors_by_brute_force(spark):
     assert [found[0][i] for i in range(1, 6)] == [100, 101, 102, 103, 104]
 
 
+def test_large_buckets_are_cut(spark, monkeypatch):
+    vectors = 1 + 0.001 * np.random.default_rng(4).standard_normal((400, 8))
+    meet = neighbours._meet
+
+    def checked(batches, dimensions, most):
+        def counted():
+            held = {}
+            for batch in batches:
+                for bucket, visit in zip(batch.column("bucket").to_pylist(), batch.column("visit").to_pylist()):
+                    held[bucket] = held.get(bucket, 0) + (not visit)
+                assert max(held.values(), default=0) <= 60
+                yield batch
+        return meet(counted(), dimensions, most)
+
+    monkeypatch.setattr(neighbours, "_meet", checked)
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    rows = neighbours.nearest(df, F.col("vec_id") == 7, rows_in_slice=20).orderBy("rank").collect()
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    assert [r["vec_id"] for r in rows] == [i for i in np.argsort(-(unit @ unit[7])) if i != 7][:5]
+
+
 def test_main_text_leaves_out_what_surrounds_it():
     page = """<html><head><title>T</title><script>var a = "<p>no</p>";</script></head><body><nav><a href=/x>menu</a></nav>
         <div class="cookie-notice">We use cookies, many, many, of them.</div><div id=main><h1>Head &amp; line</h1>

@@ -6,7 +6,7 @@ the ones reached by moving single cells up or down, the most promising first: th
 cell's edge, the likelier a neighbour fell just beyond it. Everything found in any table is ranked by exact cosine.
 
 Rows and visits of a bucket meet in one task, which multiplies them as matrices and passes on each query's best only.
-Large tables cut every bucket into slices, so that no task holds more than a bounded part of one.
+Large buckets are cut into slices that a query visits all, so a task never holds more than a bounded part of one.
 
 Copies of a vector tie, so beyond the smallest ids that any result can need they take no part in the search, and
 queries with equal vectors are answered once. That keeps large groups of copies out of the join.
@@ -15,7 +15,6 @@ queries with equal vectors are answered once. That keeps large groups of copies
 from __future__ import annotations
 
 import heapq
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -138,8 +137,9 @@ def _meet(batches: Iterator[pa.RecordBatch], dimensions: int, most: int) -> Iter
                 continue
             if len(ids) > 1:
                 ids, rows = [np.concatenate(ids)], [np.concatenate(rows)]
-            for at in range(0, len(part), 256):
-                asking = part[at : at + 256]
+            step = max(1, min(256, (1 << 22) // len(ids[0])))
+            for at in range(0, len(part), step):
+                asking = part[at : at + step]
                 score = values[asking] @ rows[0].T
                 # One more than needed: products of matrices round differently from row to row.
                 few = min(2 * most, len(ids[0]))
@@ -157,11 +157,11 @@ def _meet(batches: Iterator[pa.RecordBatch], dimensions: int, most: int) -> Iter
 
 def nearest(vectors: DataFrame, queries: Column, k: int = 5, key: str = "vec_id", vector: str = "embedding",
             tables: int = 2, cells: int = 6, probes: int = 240, width: float = 2.0,
-            rows_in_task: int = 50_000_000) -> DataFrame:
+            rows_in_slice: int = 100_000) -> DataFrame:
     """The `k` nearest rows found for each row that `queries` marks, by cosine in double precision.
 
     Returns query_id, rank (from 1), key and score, nearest first, ties to the smaller key. More `probes` find more of
-    the true neighbours and read more rows. Keys must be whole numbers; rows without one take no part, nor do vectors
+    the true neighbours and read more rows. Buckets of more than `rows_in_slice` rows are cut. Keys must be whole numbers; rows without one take no part, nor do vectors
     that are null, zero, of another length than most, or hold nulls or values that are not finite. Rows repeated with
     their key count once. An empty table gives an empty result.
     """
@@ -169,7 +169,7 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 5, key: str = "vec_id"
     sizes = vectors.where(F.size(vector) > 0).groupBy(F.size(vector).alias("n")).count().orderBy(F.desc("count"), "n").first()
     if sizes is None:
         return vectors.sparkSession.createDataFrame([], schema)
-    dimensions, slices = sizes["n"], math.ceil(sizes["count"] / rows_in_task)
+    dimensions = sizes["n"]
     functions, order = Tables(dimensions, tables, cells, width), probe_order(cells, probes)
 
     whole = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -197,13 +197,15 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 5, key: str = "vec_id"
         return added
 
     with_buckets = f"id long, v {kind}, buckets array<long>"
-    index = (needed.mapInArrow(hashed(functions.buckets), with_buckets)
-             .select("id", "v", F.explode("buckets").alias("bucket"), F.pmod("id", F.lit(slices)).alias("slice"),
-                     F.lit(False).alias("visit")))
+    index = needed.mapInArrow(hashed(functions.buckets), with_buckets).select("id", "v", F.explode("buckets").alias("bucket"))
     visits = (asked.select(F.col("q").alias("id"), "v").mapInArrow(hashed(lambda u: functions.probes(u, order)), with_buckets)
-              .select("id", "v", F.explode(F.array_distinct("buckets")).alias("bucket"))
-              .select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(slices - 1).cast("long"))).alias("slice"),
-                      F.lit(True).alias("visit")))
+              .select("id", "v", F.explode(F.array_distinct("buckets")).alias("bucket")))
+    large = F.broadcast(index.groupBy("bucket").agg(F.ceil(F.count(F.lit(1)) / rows_in_slice).alias("slices")).where("slices > 1"))
+    slices = F.coalesce("slices", F.lit(1).cast("long"))
+    index = (index.join(large, "bucket", "left")
+             .select("id", "v", "bucket", F.pmod(F.xxhash64("id"), slices).alias("slice"), F.lit(False).alias("visit")))
+    visits = (visits.join(large, "bucket", "left")
+              .select("id", "v", "bucket", F.explode(F.sequence(F.lit(0).cast("long"), slices - 1)).alias("slice"), F.lit(True).alias("visit")))
     best = (index.unionByName(visits).withColumn("bucket", F.xxhash64("bucket", "slice")).drop("slice")
             .repartition("bucket").sortWithinPartitions("bucket", "visit")
             .mapInArrow(lambda batches: _meet(batches, dimensions, k + 1), "q long, id long, score double")
