@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tribuna.llm import html_text, line_dedup, mixing, neighbours, packing, pitman_yor, quality_model, quality_rules, similar_sets, url_filter
+from tribuna.llm import (fill_middle, html_text, line_dedup, mixing, neighbours, packing, piece_spans, pitman_yor,
+                         quality_model, quality_rules, similar_sets, url_filter)
 from tribuna.llm.store import stored
 
 URL_RULES = (("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"),
@@ -90,3 +91,19 @@ def text_probabilities(spark: SparkSession, sf_dir: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
     docs = documents(spark, sf_dir).select("doc_id", held_out.alias("held_out"), "text")
     return pitman_yor.score_texts(docs, F.col("held_out")).select("doc_id", "held_out", "lm.*")
+
+
+def piece_encodings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Digests of every document's SentencePiece ids and of the text that they decode to."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    docs = piece_spans.encode_spans(documents(spark, sf_dir).select("doc_id", "text"), model).select("doc_id", "pieces.*")
+    ids = docs.select("doc_id", F.col("n_ids").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), "ids")
+    return piece_spans.decode_ids(ids, model).withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
+
+
+def middle_examples(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Digests of every document's fill-in-the-middle example and of the text restored from it."""
+    docs = fill_middle.move_middle(documents(spark, sf_dir).select("doc_id", "text")).select("doc_id", "example.*")
+    restored = fill_middle.restored(F.col("output"), F.col("form"))
+    return docs.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(restored, 256).alias("restored_sha256"))
