@@ -145,8 +145,8 @@ def test_publish_refuses_changed_schema(spark, sf001):
     storage.publish_table(spark, sf001, warehouse=wh)
     changed = spark.createDataFrame([(1,)], "id_orgao int")
     with pytest.raises(SchemaChanged):
-        wh.publish(changed, "silver.orgaos", replace_schema=False)
-    assert wh.table("silver.orgaos").count() == spark.read.parquet(f"{sf001}/raw_bodies.parquet").distinct().count()
+        wh.publish(changed, "silver.lista_orgaos", replace_schema=False)
+    assert wh.table("silver.lista_orgaos").count() == spark.read.parquet(f"{sf001}/raw_bodies.parquet").distinct().count()
 
 
 def test_empty_policies_leave_old_table(spark):
@@ -164,7 +164,7 @@ def test_empty_policies_leave_old_table(spark):
 def test_compaction_file_sizes(spark, sf001):
     wh = Warehouse.fresh(spark, "compact_test")
     storage.compact_table(spark, sf001, warehouse=wh, target_file_bytes=64 << 10)
-    loc = wh.current_location("bronze.deputados_despesas").replace("file:", "")
+    loc = wh.location("bronze.deputados_despesas").replace("file:", "")
     sizes = [os.path.getsize(os.path.join(loc, f)) for f in os.listdir(loc) if f.endswith(".parquet")]
     assert len(sizes) > 1 and min(sizes) >= (64 << 10) / 10
 
@@ -577,6 +577,6 @@ def test_results_do_not_depend_on_session_time_zone(spark, sf0001, job):
 def test_upsert_rerun_publishes_nothing(spark, sf0001):
     wh = Warehouse.fresh(spark, "upsert_test")
     first = storage.upsert_event_snapshots(spark, sf0001, warehouse=wh).count()
-    versions = wh.current_parts("silver.eventos_atual")
+    files = wh.location("silver.eventos_atual")
     again = storage.upsert_event_snapshots(spark, sf0001, warehouse=wh).count()
-    assert first == again and wh.current_parts("silver.eventos_atual") == versions
+    assert first == again and wh.location("silver.eventos_atual") == files

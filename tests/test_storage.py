@@ -57,12 +57,40 @@ def test_window_reload_keeps_other_days_in_a_plain_session(spark, sf0001):
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", before)
 
 
-def test_published_table_is_in_the_catalog(spark, sf0001, warehouse):
-    published = storage.publish_table(spark, sf0001, warehouse=warehouse)
-    assert spark.catalog.tableExists("silver.lista_orgaos")
+def test_published_table_is_in_the_catalog(spark, sf0001):
+    published = storage.publish_table(spark, sf0001)
+    assert not any(t.tableType == "VIEW" for t in spark.catalog.listTables("silver") if t.name == "lista_orgaos")
     assert spark.table("silver.lista_orgaos").count() == published.count() > 0
 
 
+def test_a_failed_write_keeps_the_old_rows(spark, warehouse):
+    warehouse.publish(spark.range(3), "gold.t")
+    with pytest.raises(Exception, match="boom"):
+        warehouse.publish(spark.range(9).withColumn("id", F.raise_error(F.lit("boom")).cast("long")), "gold.t")
+    assert warehouse.table("gold.t").count() == 3
+    last = warehouse.ledger.read().where("status = 'ERROR'").collect()
+    assert len(last) == 1 and "boom" in last[0]["error_message"]
+
+
+def test_tables_change_shape_and_partitions(spark, warehouse):
+    days = spark.range(6).select("id", (F.col("id") % 3).cast("int").alias("day"))
+    before = warehouse.publish(days, "gold.t", partition_by=["day"])
+    assert warehouse.table("gold.t").where("day = 1").count() == 2
+    warehouse.publish(days.where("day != 1"), "gold.t", partition_by=["day"])
+    assert warehouse.table("gold.t").where("day = 1").count() == 0 and warehouse.table("gold.t").count() == 4
+    warehouse.publish(days.select(F.col("id").cast("string").alias("name")), "gold.t")
+    assert warehouse.table("gold.t").columns == ["name"] and before.count() == 6
+
+
+def test_a_stopped_start_does_not_lose_the_ledgers_first_rows(spark, sf0001, warehouse):
+    seed = spark.read.parquet(f"{sf0001}/run_ledger.parquet")
+    warehouse.ledger.append("t", None, SUCCESS, 1)
+    seed.limit(3).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{warehouse.ledger.path}/earlier")
+    warehouse.ledger.create(seed)
+    warehouse.ledger.create(seed)
+    assert warehouse.ledger.read().count() == seed.count() + 1
+
+
 def test_payloads_are_one_object_and_amounts_are_numbers(spark):
     texts = ['{"ano":2024,"valorLiquido":1.5}', '{"ano":2024}\n', '{"ano":2024} xyz', '{"ano":2024}}', '{"ano":1}{"ano":2}',
              '{"ano":1},{"ano":2}', "[]", '{"ano":2024,"valorLiquido":"1.5"}', None]

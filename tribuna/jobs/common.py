@@ -17,10 +17,11 @@ from tribuna.sources.tables import Landing
 class Context:
     """One run over the landed tables in ``tables_dir``.
 
-    ``warehouse`` defaults to one warehouse per landing folder,
-    ``<spark.checkpoint.dir>/warehouse/<folder digest>``, so stored state
-    (merged tables, the ledger) never mixes two landings. The run time stamps
-    every written row and ``as_of`` (a date) defaults to its day.
+    ``warehouse`` defaults to one per landing folder, with files in
+    ``<spark.checkpoint.dir>/warehouse/<folder digest>`` and databases that end
+    in the digest, so stored state (merged tables, the ledger) never mixes two
+    landings. The run time stamps every written row and ``as_of`` (a date)
+    defaults to its day.
     """
 
     def __init__(self, spark: SparkSession, tables_dir: str, warehouse: Warehouse | None = None,
@@ -28,7 +29,7 @@ class Context:
         self.spark = spark
         self.tables_dir = tables_dir
         self.landing = Landing(spark, tables_dir)
-        self._warehouse = warehouse
+        self._warehouse = self._named = warehouse
         self.when = run_time(when)
         self.as_of = as_of or self.when.date()
 
@@ -37,9 +38,14 @@ class Context:
         if self._warehouse is None:
             ensure_checkpoint_dir(self.spark)
             digest = hashlib.sha1(self.landing.folder.encode()).hexdigest()[:16]
-            self._warehouse = Warehouse.for_session(self.spark, f"warehouse/{digest}")
+            self._warehouse = Warehouse.for_session(self.spark, f"warehouse/{digest}", label=digest)
         return self._warehouse
 
+    @property
+    def public(self) -> Warehouse:
+        """Where tables are published that others read by their plain catalog names."""
+        return self._named or Warehouse.for_session(self.spark, "warehouse/public", ledger=self.warehouse.ledger)
+
     def table(self, name: str) -> DataFrame:
         return self.landing.table(name)
 

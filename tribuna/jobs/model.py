@@ -100,7 +100,7 @@ def fact_events(spark: SparkSession, tables_dir: str, as_of=None, target_file_by
 def compact_published(ctx: Context, name: str, target_file_bytes: int) -> DataFrame:
     """Rewrite the current version of a published table into files near the target size."""
     from tribuna.sinks.warehouse import path_bytes
-    size = path_bytes(ctx.spark, ctx.warehouse.current_location(name))
+    size = path_bytes(ctx.spark, ctx.warehouse.location(name))
     current = ctx.warehouse.table(name)
     return ctx.warehouse.publish(current, name, files=files_for_size(size, target_file_bytes), log=False,
                                  when=ctx.when)

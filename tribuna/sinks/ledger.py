@@ -57,15 +57,16 @@ class Ledger:
         return path_exists(self.spark, self.path)
 
     def create(self, seed: DataFrame | None = None) -> None:
-        """Create the ledger if absent, optionally seeded with earlier rows.
+        """Create the ledger if absent, optionally with earlier rows.
 
-        Of several creators at once, the one that makes the marker file writes the seed.
+        They are there once their write has finished; one that was stopped half-way is done again, so no stop loses them.
         """
-        from tribuna.sinks.warehouse import create_marker
-        if self.exists() or not create_marker(self.spark, f"{self.path}/_created"):
+        from tribuna.sinks.warehouse import path_exists
+        earlier = f"{self.path}/earlier"
+        if path_exists(self.spark, f"{earlier}/_SUCCESS"):
             return
         rows = conform(seed) if seed is not None else self.spark.createDataFrame([], LEDGER)
-        rows.write.parquet(f"{self.path}/earlier")
+        rows.write.mode("overwrite").parquet(earlier)
 
     def append(self, table_name: str, endpoint: str | None, status: str,
                record_count: int | None = None, error_message: str | None = None,

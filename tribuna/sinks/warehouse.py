@@ -1,12 +1,8 @@
-"""A folder of published tables, each write going to a new location.
-
-Parquet has no transaction log, so overwriting a table in place can leave
-readers with half a table. Instead every publish writes a fresh version folder
-``<root>/<layer>/<table>/v=<number>-<random id>``; Spark marks a finished job with
-``_SUCCESS``, and readers take the newest finished version. Numbers count the
-writes of a table, whatever run time those stamp. Rows can be added to a
-version as ``a=<number>-<random id>`` folders; they belong to the version with
-the next lower number. Old versions are left for the operator's retention policy.
+"""Published tables in Spark's catalog.
+
+Every write of a table goes to a folder of its own. Once it is complete, the catalog entry is pointed at it, in one step
+where columns and types stay, so readers find all old rows or all new ones, and a failed write changes nothing. Data
+frames read before go on reading the old files, which are left for the operator's retention policy.
 """
 
 from __future__ import annotations
@@ -16,6 +12,7 @@ import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tribuna.sinks.ledger import ERROR, SUCCESS, Ledger
 from tribuna.session import shared_dir
@@ -59,105 +56,101 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(jpath) if st.isDirectory())
 
 
-def create_marker(spark: SparkSession, path: str) -> bool:
-    """Create an empty file unless it exists; true for the one caller that made it."""
-    fs, jpath = _fs(spark, path)
-    return bool(fs.createNewFile(jpath))
-
-
 def version_id(when: _dt.datetime | None = None) -> str:
     when = when or _dt.datetime.now(_dt.timezone.utc)
     return when.strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
 
 
 class Warehouse:
-    """Published tables under ``root``, addressed as ``layer.table``."""
+    """Catalog tables addressed as ``layer.table``, with their files under ``root``.
+
+    A layer is a database of that name. With a ``label`` its name ends in it, so that warehouses can share a catalog.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, ledger: Ledger | None = None, fmt: str = "parquet"):
+    def __init__(self, spark: SparkSession, root: str, ledger: Ledger | None = None, fmt: str = "parquet",
+                 label: str = ""):
         self.spark = spark
         self.root = root.rstrip("/")
         self.fmt = fmt
+        self.label = label
         self.ledger = ledger or Ledger(spark, self.root + "/metadata/run_ledger")
         self.last_count: int | None = None
 
     @classmethod
-    def for_session(cls, spark: SparkSession, name: str = "warehouse") -> "Warehouse":
+    def for_session(cls, spark: SparkSession, name: str = "warehouse", **kw) -> "Warehouse":
         """A warehouse below the session's shared folder."""
-        return cls(spark, f"{shared_dir(spark)}/{name}")
+        return cls(spark, f"{shared_dir(spark)}/{name}", **kw)
 
     @classmethod
     def fresh(cls, spark: SparkSession, name: str) -> "Warehouse":
-        """A warehouse in a new folder of its own below the shared folder."""
-        return cls(spark, f"{shared_dir(spark)}/{name}/{version_id()}")
+        """An empty warehouse with a new folder and databases of its own."""
+        new = version_id()
+        return cls(spark, f"{shared_dir(spark)}/{name}/{new}", label=new.split("-")[1])
 
-    def table_path(self, name: str) -> str:
-        return f"{self.root}/{name.replace('.', '/')}"
+    def catalog_name(self, name: str) -> str:
+        """What ``spark.table`` knows ``layer.table`` by."""
+        layer, table = name.split(".")
+        return f"{layer}_{self.label}.{table}" if self.label else name
 
-    def _next_folder(self, name: str, kind: str) -> str:
-        """A new folder behind all that writers of the table have begun."""
-        numbers = [int(d[2:22]) for d in list_dirs(self.spark, self.table_path(name)) if d[:2] in ("v=", "a=")]
-        return f"{self.table_path(name)}/{kind}={max(numbers, default=0) + 1:020d}-{uuid.uuid4().hex[:8]}"
+    def exists(self, name: str) -> bool:
+        return self.spark.catalog.tableExists(self.catalog_name(name))
 
-    def current_parts(self, name: str) -> list[str]:
-        """Folders of the newest version: its own, if there is one, and those added to it."""
-        base = self.table_path(name)
-        done = sorted((d[2:], d) for d in list_dirs(self.spark, base)
-                      if d[:2] in ("v=", "a=") and path_exists(self.spark, f"{base}/{d}/_SUCCESS"))
-        whole = max((i for i, (_, d) in enumerate(done) if d.startswith("v=")), default=0)
-        return [f"{base}/{d}" for _, d in done[whole:]]
+    def table(self, name: str) -> DataFrame:
+        return self.spark.table(self.catalog_name(name))
 
-    def current_location(self, name: str) -> str | None:
-        parts = self.current_parts(name)
-        return parts[0] if parts else None
+    def location(self, name: str) -> str:
+        """Folder that holds the table's current files."""
+        described = self.spark.sql(f"DESCRIBE FORMATTED {self.catalog_name(name)}")
+        return described.where("col_name = 'Location'").first()["data_type"]
 
     def append(self, df: DataFrame, name: str) -> int:
-        """Add rows to the newest version of ``name``; returns their number."""
+        """Add rows to ``name``, which is created if absent; returns their number."""
+        if not self.exists(name):
+            self.publish(df, name, log=False)
+            return self.last_count
         obs = Observation(f"append_{uuid.uuid4().hex[:8]}")
-        (df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").format(self.fmt)
-         .save(self._next_folder(name, "a")))
+        rows = df.select(*self.table(name).columns).observe(obs, F.count(F.lit(1)).alias("rows"))
+        rows.write.insertInto(self.catalog_name(name))
         return obs.get.get("rows", 0)
 
-    def exists(self, name: str) -> bool:
-        return self.current_location(name) is not None
+    def _enter(self, name: str, location: str, schema: StructType, partition_by: list[str]) -> None:
+        """Make the catalog entry of ``name`` stand for the rows in ``location``."""
+        table, layer = self.catalog_name(name), name.split(".")[0]
+        database = table.split(".")[0]
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{self.root}/catalog/{layer}'")
+        if self.exists(name) and not partition_by and self._columns(self.table(name).schema) == self._columns(schema):
+            self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
+            self.spark.catalog.refreshTable(table)
+            return
+        # Another shape needs a new entry. It is complete before the old one goes; files stay, as the entries don't own them.
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+        parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+        new = f"{table}_{uuid.uuid4().hex[:8]}"
+        self.spark.sql(f"CREATE TABLE {new} ({columns}) USING {self.fmt}{parts} LOCATION '{location}'")
+        if partition_by:
+            self.spark.catalog.recoverPartitions(new)
+        self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+        self.spark.sql(f"ALTER TABLE {new} RENAME TO {table}")
 
-    def table(self, name: str) -> DataFrame:
-        parts = self.current_parts(name)
-        if not parts:
-            raise FileNotFoundError(name)
-        rows = self.spark.read.format(self.fmt).load(parts[0])
-        for part in parts[1:]:
-            rows = rows.unionByName(self.spark.read.format(self.fmt).load(part), allowMissingColumns=True)
-        return rows
-
-    def register(self, name: str) -> None:
-        """Let ``spark.table(name)`` read the newest version, replacing what the name meant before."""
-        layer = name.split(".")[0]
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}` LOCATION '{self.root}/catalog/{layer}'")
-        quoted = ".".join(f"`{p}`" for p in name.split("."))
-        self.spark.sql(f"CREATE OR REPLACE VIEW {quoted} AS SELECT * FROM {self.fmt}.`{self.current_location(name)}`")
+    @staticmethod
+    def _columns(schema: StructType) -> list[tuple[str, str]]:
+        return [(f.name, f.dataType.simpleString()) for f in schema]
 
     def publish(self, df: DataFrame, name: str, *, partition_by: list[str] | None = None,
                 replace_schema: bool = True, empty_policy: str | None = None,
                 endpoint: str | None = None, log: bool = True, files: int | None = None,
                 when: _dt.datetime | None = None) -> DataFrame:
-        """Write ``df`` as the new version of ``name`` and return it read back.
+        """Replace the rows of ``name`` by ``df`` and return them read back.
 
         The row count comes from an observation made during the write, so the
-        data is computed once. With an ``empty_policy`` the input is checked
-        first and an empty input leaves the old version in place.
+        data is computed once. With an ``empty_policy`` a write without rows
+        leaves the old table in place.
         """
-        if empty_policy is not None and df.isEmpty():
-            if empty_policy == EMPTY_RAISE:
-                raise EmptyInput(name)
-            if empty_policy == EMPTY_LOG and log:
-                self.ledger.append(name, endpoint, SUCCESS, 0, None, when)
-            return self.table(name) if self.exists(name) else df
-        current = self.current_location(name)
-        if current is not None and not replace_schema:
-            old = self.spark.read.format(self.fmt).load(current).schema
-            if [(f.name, f.dataType) for f in old] != [(f.name, f.dataType) for f in df.schema]:
+        if not replace_schema and self.exists(name):
+            old = self.table(name).schema
+            if self._columns(old) != self._columns(df.schema):
                 raise SchemaChanged(f"{name}: {old.simpleString()} != {df.schema.simpleString()}")
-        location = self._next_folder(name, "v")
+        location = f"{self.root}/{name.replace('.', '/')}/{version_id()}"
         obs = Observation(f"publish_{uuid.uuid4().hex[:8]}")
         out = df.observe(obs, F.count(F.lit(1)).alias("rows"))
         if files is not None:
@@ -171,13 +164,17 @@ class Warehouse:
             writer = writer.partitionBy(*partition_by)
         try:
             writer.save(location)
+            count = self.last_count = obs.get.get("rows", 0)
+            if count or empty_policy is None:
+                self._enter(name, location, df.schema, partition_by or [])
         except Exception as exc:
             if log:
                 self.ledger.append(name, endpoint, ERROR, None, f"{type(exc).__name__}: {exc}", when)
             raise
-        count = obs.get.get("rows", 0)
-        self.last_count = count
-        if log:
+        if not count and empty_policy == EMPTY_RAISE:
+            raise EmptyInput(name)
+        if log and (count or empty_policy != EMPTY_SKIP):
             self.ledger.append(name, endpoint, SUCCESS, count, None, when)
-        back = self.spark.read.format(self.fmt).load(location)
-        return back.select(*df.columns)
+        if not count and empty_policy is not None and self.exists(name):
+            return self.table(name)
+        return self.spark.read.schema(df.schema).format(self.fmt).load(location).select(*df.columns)
