@@ -57,6 +57,8 @@ CASES = {
     "expense_anomaly_report": (runs.expense_anomaly_report, expenses.MEMBER_ANOMALIES_SQL),
     "caucus_report_run": (runs.caucus_report_run, caucuses.CAUCUS_CONCENTRATION_SQL),
     "vote_alignment_run": (runs.vote_alignment_run, votes.VOTE_ALIGNMENT_SQL),
+    "attendance_report_run": (runs.attendance_report_run, runs.ATTENDANCE_REPORT_RUN_SQL),
+    "bill_report_run": (runs.bill_report_run, runs.BILL_REPORT_RUN_SQL),
     "inquiry_audit_run": (runs.inquiry_audit_run, sittings.INQUIRY_AUDIT_SQL),
 }
 

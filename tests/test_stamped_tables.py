@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from tests.compare import duck_over, rows_of_duck, rows_of_spark
-from tribuna.jobs import expenses, model, votes
+from tribuna.jobs import expenses, model, runs, votes
 
 STAMPS = {"dt_processamento", "dt_criacao_gold", "dt_inicio_vigencia"}
 AS_OF = dt.date(2026, 6, 30)
@@ -26,6 +26,7 @@ CASES = {
     "clean_entity_events": (model.clean_entity_events, model.CLEAN_ENTITY_EVENTS_SQL),
     "clean_membership_envelopes": (model.clean_membership_envelopes, model.CLEAN_MEMBERSHIP_ENVELOPES_SQL),
     "clean_vote_envelopes": (model.clean_vote_envelopes, model.CLEAN_VOTE_ENVELOPES_SQL),
+    "clean_bills": (runs.clean_bills, runs.CLEAN_BILLS_SQL),
     "member_participation_score": (votes.member_participation_score, votes.MEMBER_PARTICIPATION_SCORE_SQL),
 }
 

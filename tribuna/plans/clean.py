@@ -47,16 +47,16 @@ def clean_envelopes(envelopes: DataFrame, processed_at) -> DataFrame:
 def parse_json(text: str | Column, schema: T.DataType) -> Column:
     """Parse a text that is one JSON object, with white space around it at most; anything else gives null.
 
-    Read as the only element of an array, an object followed by other text is invalid instead of cut short.
+    Read as the first of two elements of an array, an object followed by other text is invalid instead of cut short.
     """
     column = F.col(text) if isinstance(text, str) else text
-    parsed = F.from_json(F.concat(F.lit("["), column, F.lit("]")), T.ArrayType(schema), JSON_OPTIONS)
-    return F.transform(F.array(parsed), lambda found: F.when(F.size(found) == 1, found[0]))[0]
+    parsed = F.from_json(F.concat(F.lit("["), column, F.lit(",null]")), T.ArrayType(schema), JSON_OPTIONS)
+    return F.transform(F.array(parsed), lambda found: F.when((F.size(found) == 2) & found[1].isNull(), found[0]))[0]
 
 
-def sent_as_text(text: str, field: str) -> Column:
-    """Whether the JSON object in column ``text`` gives ``field`` as a string."""
-    return F.col(text).rlike(r'[{,]\s*"' + field + r'"\s*:\s*"')
+def sent_as_text(text: str, *fields: str) -> Column:
+    """Whether the JSON object in column ``text`` gives any of ``fields`` as a string."""
+    return F.col(text).rlike(f'"(?:{"|".join(fields)})"\\s*:\\s*"')
 
 
 def typed_expense_rows(envelopes: DataFrame) -> DataFrame:
@@ -67,15 +67,16 @@ def typed_expense_rows(envelopes: DataFrame) -> DataFrame:
     """
     p = parse_json("payload_json", EXPENSE_PAYLOAD).alias("p")
     amounts = [f.name for f in EXPENSE_PAYLOAD if isinstance(f.dataType, T.DecimalType)]
-    parsed = envelopes.select("id_deputado", "dt_ingestao", p,
-                              *[sent_as_text("payload_json", f).alias(f"_text_{f}") for f in amounts])
+    # Amounts are rarely sent as text: one search clears most payloads, and only the others are looked at by field.
+    any_text = sent_as_text("payload_json", *amounts)
+    parsed = envelopes.select("id_deputado", "dt_ingestao", p, F.when(any_text, F.col("payload_json")).alias("_suspect"))
     cols = [F.col("id_deputado").cast("long").alias("id_deputado")]
     for name, field in EXPENSE_FIELDS:
         c = F.col(f"p.{field}")
         if name == "dt_documento":
             c = date_prefix(c)
         elif field in amounts:
-            c = F.when(~F.col(f"_text_{field}"), c)
+            c = F.when(F.col("_suspect").isNull() | ~sent_as_text("_suspect", field), c)
         cols.append(c.alias(name))
     return parsed.select(*cols, F.col("dt_ingestao"))
 
