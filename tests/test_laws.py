@@ -517,8 +517,7 @@ def test_vote_tally_stream_restart_gives_batch_tally(spark, sf0001):
         sorted(str(tuple(r)) for r in expected.select(*job.tallies().columns).collect())
 
 
-@pytest.mark.parametrize("hops", [1, 2, 4, 16])
-def test_chain_walk_stops_at_cycles_and_gaps(spark, hops):
+def test_chain_walk_stops_at_cycles_and_gaps(spark):
     import json
     from tribuna.sources.pages import walk_chains
     # Made-up landed pages: chain A has 5 pages then links back to its page 3; chain B's page 2 failed;
@@ -533,7 +532,7 @@ def test_chain_walk_stops_at_cycles_and_gaps(spark, hops):
     rows += [("d?pagina=1", "x", 1, 200, dt.datetime(2024, 1, 1), json.dumps({"links": []}))]
     pages = spark.createDataFrame(rows, "url string, endpoint string, page_number int, http_status int, "
                                         "fetched_at timestamp, body string")
-    got = sorted((r["chain_url"], r["page_position"], r["url"]) for r in walk_chains(pages, hops=hops).collect())
+    got = sorted((r["chain_url"], r["page_position"], r["url"]) for r in walk_chains(pages).collect())
     expected = sorted([("a?pagina=1", i + 1, a[i]) for i in range(5)] + [("b?pagina=1", 1, "b?pagina=1")] +
                       [("c?pagina=1", 1, "c?pagina=1"), ("c?pagina=1", 2, "c?pagina=2"), ("d?pagina=1", 1, "d?pagina=1")])
     assert got == expected

@@ -11,8 +11,10 @@ from tribuna.jobs import storage
 from tribuna.operators.graph import connected_components
 from tribuna.operators.zscore import with_zscores
 from tribuna.plans import clean
+from tribuna.plans.sittings import date_window
 from tribuna.sinks.ledger import SUCCESS, Ledger
 from tribuna.sinks.warehouse import Warehouse
+from tribuna.sources.pages import walk_chains
 
 
 @pytest.fixture
@@ -93,11 +95,12 @@ def test_a_stopped_start_does_not_lose_the_ledgers_first_rows(spark, sf0001, war
 
 def test_payloads_are_one_object_and_amounts_are_numbers(spark):
     texts = ['{"ano":2024,"valorLiquido":1.5}', '{"ano":2024}\n', '{"ano":2024} xyz', '{"ano":2024}}', '{"ano":1}{"ano":2}',
-             '{"ano":1},{"ano":2}', "[]", '{"ano":2024,"valorLiquido":"1.5"}', None]
+             '{"ano":1},{"ano":2}', "[]", '{"ano":2024,"valorLiquido":"1.5"}', None,
+             '{"ano":2024}] xyz', '{"ano":2024}] {}']
     rows = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)],
                                  "id_deputado long, payload_json string, dt_ingestao timestamp")
     typed = {r["id_deputado"]: (r["ano"], r["vl_liquido"]) for r in clean.typed_expense_rows(rows).collect()}
-    assert [typed[i][0] for i in range(9)] == [2024, 2024, None, None, None, None, None, 2024, None]
+    assert [typed[i][0] for i in range(11)] == [2024, 2024, None, None, None, None, None, 2024, None, None, None]
     assert float(typed[0][1]) == 1.5 and typed[7][1] is None
 
 
@@ -110,3 +113,30 @@ def test_scores_keep_the_digits_of_large_close_amounts(spark):
 def test_a_long_chain_is_one_component(spark):
     edges = spark.range(300).select(F.col("id").alias("src"), (F.col("id") + 1).alias("dst"))
     assert {r["component"] for r in connected_components(edges).collect()} == {0}
+
+
+def test_days_that_a_reload_removed_stay_gone(spark, sf0001):
+    table = "reloaded_days"
+    once = storage.replace_window_partitions(spark, sf0001, table=table).count()
+    storage.replace_window_partitions(spark, sf0001, lo="2031-01-01", hi="2031-12-31", table=table)
+    assert spark.table(table).count() == once
+    assert storage.replace_window_partitions(spark, sf0001, table=table).count() == once
+
+
+def test_long_and_looping_page_chains(spark):
+    def page(list_name, number, following):
+        links = f'[{{"rel":"next","href":"{list_name}?pagina={following}"}}]' if following else "[]"
+        return (f"{list_name}?pagina={number}", 200, dt.datetime(2026, 1, 1), f'{{"dados":[],"links":{links}}}')
+    rows = [page("long", i, i + 1) for i in range(1, 1000)] + [page("loop", i, i % 6 + 1 if i < 6 else 3) for i in range(1, 7)]
+    rows += [page("short", 1, None), page("broken", 1, 2), ("broken?pagina=2", 500, dt.datetime(2026, 1, 1), None)]
+    pages = spark.createDataFrame(rows, "url string, http_status int, fetched_at timestamp, body string")
+    found = {(r["chain_url"].split("?")[0], r["url"].split("=")[1]): r["page_position"] for r in walk_chains(pages).collect()}
+    wanted = {("long", i) for i in range(1, 1000)} | {("loop", i) for i in range(1, 7)} | {("short", 1), ("broken", 1)}
+    assert found == {(name, str(i)): i for name, i in wanted}
+
+
+def test_load_window_reaches_the_scan(spark, sf0001):
+    rows = date_window(spark.read.parquet(f"{sf0001}/raw_events.parquet"), "2025-03-01", "2025-03-31")
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    pushed = plan[plan.index("PushedFilters"):]
+    assert "GreaterThanOrEqual(dataHoraInicio,2025-03-01)" in pushed and "LessThan(dataHoraInici" in pushed

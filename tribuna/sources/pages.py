@@ -7,8 +7,6 @@ several times and a fetch may fail.
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -45,73 +43,30 @@ def record_rows(pages: DataFrame) -> DataFrame:
         .withColumn("bill_id", F.get_json_object("record_json", "$.id").try_cast("long"))
 
 
-def hop_paths(links: DataFrame, hops: int = 16) -> DataFrame:
-    """For every usable page, the next ``hops`` pages of its chain (fewer where the chain ends).
-
-    Built by doubling: a path of 2k pages is a path of k pages followed by
-    the k-page path of the page after its last one, so ``log2(hops)`` joins
-    over the page table suffice. ``after`` is the page following the path.
-    A path may repeat a url when a 'next' link loops; walkers cut it there.
-    """
-    paths = links.select("url", F.array("url").alias("path"), F.col("next").alias("after"))
-    length = 1
-    while length < hops:
-        tail = paths.select(F.col("url").alias("_t_url"), F.col("path").alias("_t_path"),
-                            F.col("after").alias("_t_after"))
-        paths = (paths.join(tail, F.col("after") == F.col("_t_url"), "left")
-                 .select("url", F.when(F.col("_t_path").isNull(), F.col("path"))
-                         .otherwise(F.concat("path", "_t_path")).alias("path"),
-                         F.when(F.col("_t_path").isNull(), F.lit(None).cast("string"))
-                         .otherwise(F.col("_t_after")).alias("after")))
-        length *= 2
-    return paths
-
-
-def walk_chains(pages: DataFrame, start_pattern: str = r"pagina=1$", hops: int = 16,
-                checkpoint_every: int = 5) -> DataFrame:
-    """Follow 'next' links from every first page; returns chain_url, page_position, url.
+def walk_chains(pages: DataFrame, start_pattern: str = r"pagina=1$") -> DataFrame:
+    """Follow 'next' links from every first page; returns chain_url, url, page_position.
 
     A chain stops at a url without a usable fetch, without a 'next' link, or
-    at a url it already visited. Each round extends every open chain by up
-    to ``hops`` pages at once with one join against precomputed hop paths, so
-    a chain of L pages takes about L / hops rounds. The driver reads one count
-    per round.
+    at a url it already visited. Links are doubled: after k rounds they lead
+    2^k pages on, and every page found so far finds the one that far behind it,
+    so a chain of L pages takes about log2(L) rounds and rows never grow. The
+    driver reads one count per round.
     """
-    spark = pages.sparkSession
-    ensure_checkpoint_dir(spark)
-    usable = usable_pages(pages).select("url", "next")
-    paths = hop_paths(usable, hops).checkpoint()
-    starts = pages.select("url").distinct().where(F.col("url").rlike(start_pattern))
-    frontier = starts.select(F.col("url").alias("chain_url"), "url", F.lit(1).alias("page_position"),
-                             F.array().cast("array<string>").alias("visited"))
-    # Keep the prefix of the path before its first url already seen (in the chain or earlier in the path).
-    init = F.struct(F.array().cast("array<string>").alias("kept"), F.lit(False).alias("stop"))
-
-    def step(acc, u):
-        seen = F.array_contains(F.concat(F.col("visited"), acc["kept"]), u)
-        stop = acc["stop"] | seen
-        return F.struct(F.when(stop, acc["kept"]).otherwise(F.concat(acc["kept"], F.array(u))).alias("kept"),
-                        stop.alias("stop"))
-    visits = []
-    for i in count():
-        hit = (frontier.join(paths, "url", "inner")
-               .withColumn("_walk", F.aggregate("path", init, step))
-               .select("chain_url", "page_position", "visited", F.col("_walk.kept").alias("kept"),
-                       F.col("_walk.stop").alias("stopped"), "after"))
-        hit = hit.checkpoint() if i % checkpoint_every == 0 else hit.cache()
-        visits.append(hit.select("chain_url", F.posexplode("kept").alias("_j", "url"), "page_position")
-                      .select("chain_url", (F.col("page_position") + F.col("_j")).alias("page_position"), "url"))
-        frontier = (hit.where(~F.col("stopped") & F.col("after").isNotNull() &
-                              ~F.array_contains(F.concat("visited", "kept"), F.col("after")))
-                    .select("chain_url", F.col("after").alias("url"),
-                            (F.col("page_position") + F.size("kept")).alias("page_position"),
-                            F.concat("visited", "kept").alias("visited")))
-        if frontier.limit(1).count() == 0:
-            break
-    out = visits[0]
-    for v in visits[1:]:
-        out = out.unionByName(v)
-    return out
+    ensure_checkpoint_dir(pages.sparkSession)
+    usable = usable_pages(pages).select("url", "next").checkpoint()
+    links = usable.join(usable.select(F.col("url").alias("next")), "next").select("url", "next")
+    visits = usable.where(F.col("url").rlike(start_pattern)).select(
+        F.col("url").alias("chain_url"), "url", F.lit(1).alias("page_position"))
+    known, distance = 0, 1
+    while (found := (visits := visits.checkpoint()).count()) > known:
+        links = links.checkpoint()
+        further = visits.join(links, "url").select("chain_url", F.col("next").alias("url"), F.col("page_position") + distance)
+        # A link back to an earlier page finds pages again, always at a later position.
+        visits = visits.union(further).groupBy("chain_url", "url").agg(F.min("page_position").alias("page_position"))
+        links = links.join(links.select(F.col("url").alias("next"), F.col("next").alias("beyond")), "next").select(
+            "url", F.col("beyond").alias("next"))
+        known, distance = found, 2 * distance
+    return visits
 
 
 def chain_records(pages: DataFrame) -> DataFrame:
