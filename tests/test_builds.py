@@ -5,7 +5,8 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from tribuna.jobs import runs
+from tribuna.jobs import alerts, expenses, runs
+from tribuna.operators.moments import deviation, mean, merge_moments, moments
 from tribuna.plans import attendance, bills
 from tribuna.plans.freshness import freshness
 from tribuna.sinks.ledger import ERROR, SUCCESS
@@ -69,3 +70,24 @@ def test_bills_keep_types_as_sent(spark, body, found):
     pages = spark.createDataFrame([("p", 200, DAY[0], '{"dados":[{"id":9}]}'), ("p", 200, DAY[1], body), ("p", 500, DAY[2], None)],
                                   "url string, http_status int, fetched_at timestamp, body string")
     assert [(r["id"], r["uri"], r["ano"]) for r in bills.clean_bills(pages).collect()] == found
+
+
+def test_moments_of_parts_merge_into_those_of_all_rows(spark):
+    amounts = [("a", i % 4, None if i % 7 == 0 else f"{1000000 + i * i % 13}.{i % 90 + 10}") for i in range(80)] + [("b", 0, "1"), ("c", 0, None)]
+    rows = spark.createDataFrame(amounts, "k string, month int, t string").withColumn("x", F.col("t").cast("decimal(18,2)"))
+    merged = merge_moments(moments(rows, ["k", "month"], "x"), ["k"]).select("k", "n_rows", mean().alias("m"), deviation().alias("d"))
+    whole = rows.groupBy("k").agg(F.count("*").alias("n"), F.avg(F.col("x").cast("double")).alias("m"), F.stddev_samp(F.col("x").cast("double")).alias("d"))
+    wanted = {r["k"]: r for r in whole.collect()}
+    for r in merged.collect():
+        assert r["n_rows"] == wanted[r["k"]]["n"]
+        for name in "md":
+            expected = wanted[r["k"]][name]
+            assert r[name] is None if expected is None else r[name] == pytest.approx(expected, rel=1e-9)
+
+
+def test_monthly_spend_is_whole_after_late_expenses(spark, sf0001):
+    wh = Warehouse.fresh(spark, "restated")
+    wanted = sorted(map(str, expenses.member_monthly_spend(spark, sf0001).collect()))
+    for since in (alerts.SINCE, alerts.SINCE, dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)):
+        alerts.expense_restatement_run(spark, sf0001, since=since, warehouse=wh)
+        assert sorted(map(str, wh.table(alerts.MONTHLY_SPEND).drop("competencia").collect())) == wanted

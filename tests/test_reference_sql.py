@@ -3,7 +3,7 @@
 import pytest
 
 from tests.compare import duck_over, rows_of_duck, rows_of_spark
-from tribuna.jobs import caucuses, expenses, ledger, model, pages, quality, runs, sittings, storage, votes
+from tribuna.jobs import alerts, caucuses, expenses, ledger, model, pages, quality, runs, sittings, storage, votes
 
 CASES = {
     "expense_zscores": (expenses.expense_zscores, expenses.EXPENSE_ZSCORES_SQL),
@@ -58,6 +58,8 @@ CASES = {
     "caucus_report_run": (runs.caucus_report_run, caucuses.CAUCUS_CONCENTRATION_SQL),
     "vote_alignment_run": (runs.vote_alignment_run, votes.VOTE_ALIGNMENT_SQL),
     "attendance_report_run": (runs.attendance_report_run, runs.ATTENDANCE_REPORT_RUN_SQL),
+    "expense_alert_run": (alerts.expense_alert_run, alerts.EXPENSE_ALERT_RUN_SQL),
+    "expense_restatement_run": (alerts.expense_restatement_run, alerts.EXPENSE_RESTATEMENT_RUN_SQL),
     "bill_report_run": (runs.bill_report_run, runs.BILL_REPORT_RUN_SQL),
     "inquiry_audit_run": (runs.inquiry_audit_run, sittings.INQUIRY_AUDIT_SQL),
 }

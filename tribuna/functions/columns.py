@@ -85,12 +85,12 @@ def ratio_half_up(numerator: str | Column, denominator: str | Column, places: in
     values such as 0.29745 round the same way on every engine. Null when the
     denominator is null or 0.
     """
-    n = col(numerator).cast("long")
-    d = col(denominator).cast("long")
+    n = col(numerator).cast("decimal(30,0)")
+    d = col(denominator).cast("decimal(30,0)")
     scale = 10 ** places
     x = n * (2 * scale) + d
     y = d * 2
-    q = ((x - F.pmod(x, y)).cast("decimal(38,0)") / y.cast("decimal(38,0)")).cast("long")
+    q = ((x - F.pmod(x, y)).cast("decimal(38,0)") / y.cast("decimal(38,0)")).cast("decimal(30,0)")
     return F.when(d > 0, q.cast("double") / F.lit(float(scale)))
 
 

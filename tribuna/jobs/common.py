@@ -8,9 +8,10 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tribuna.operators.layout import files_for_size
 from tribuna.plans import clean, dimensions, facts
 from tribuna.session import ensure_checkpoint_dir, run_time
-from tribuna.sinks.warehouse import Warehouse
+from tribuna.sinks.warehouse import Warehouse, path_bytes
 from tribuna.sources.tables import Landing
 
 
@@ -49,6 +50,10 @@ class Context:
     def table(self, name: str) -> DataFrame:
         return self.landing.table(name)
 
+    def files_for(self, name: str, target_bytes: int = 128 << 20, least: int = 4) -> int:
+        """Files that a rewrite of a landed table should have: near ``target_bytes`` each, and a few for ranges to narrow."""
+        return max(least, files_for_size(path_bytes(self.spark, self.landing.path(name)), target_bytes))
+
     # Model builders shared by several jobs.
     def expenses(self) -> DataFrame:
         return clean.clean_expenses(self.table("expense_envelopes"))

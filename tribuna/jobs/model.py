@@ -106,17 +106,19 @@ def compact_published(ctx: Context, name: str, target_file_bytes: int) -> DataFr
                                  when=ctx.when)
 
 
-def fact_ballots(spark: SparkSession, tables_dir: str, files: int = 4, **kw) -> DataFrame:
-    """The ballot fact, published clustered by (ballot date, body)."""
+def fact_ballots(spark: SparkSession, tables_dir: str, files: int | None = None, **kw) -> DataFrame:
+    """The ballot fact, published clustered by (ballot date, body), in files sized by the input unless told otherwise."""
     ctx = Context(spark, tables_dir, **kw)
+    files = files or ctx.files_for("raw_ballots")
     fact = facts.fact_ballots(ctx.table("raw_ballots"), ctx.when)
     return ctx.warehouse.publish(zordered(fact, ["dt_votacao", "id_orgao"], files), "gold.fato_votacoes",
                                  when=ctx.when)
 
 
-def bridge_event_ballot(spark: SparkSession, tables_dir: str, files: int = 4, **kw) -> DataFrame:
+def bridge_event_ballot(spark: SparkSession, tables_dir: str, files: int | None = None, **kw) -> DataFrame:
     """Sitting-ballot links, published clustered by (event, ballot)."""
     ctx = Context(spark, tables_dir, **kw)
+    files = files or ctx.files_for("raw_ballots")
     bridge = facts.bridge_event_ballot(ctx.fact_ballots(), ctx.when)
     return ctx.warehouse.publish(
         bridge.repartitionByRange(files, "id_evento", "sk_votacao").sortWithinPartitions("id_evento", "sk_votacao"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tribuna.jobs import sql_common as _q
 from tribuna.jobs.common import Context
-from tribuna.plans import dimensions, sittings as plans
+from tribuna.plans import dimensions, facts, sittings as plans
 
 
 def inquiry_audit(spark: SparkSession, tables_dir: str, publish: bool = True, **kw) -> DataFrame:
@@ -17,7 +17,7 @@ def inquiry_audit(spark: SparkSession, tables_dir: str, publish: bool = True, **
 
 def engagement_score(spark: SparkSession, tables_dir: str, as_of=None, publish: bool = True, **kw) -> DataFrame:
     ctx = Context(spark, tables_dir, as_of=as_of, **kw)
-    mart = plans.engagement_score(ctx.fact_events(), ctx.fact_ballots())
+    mart = plans.engagement_score(facts.event_days(ctx.table("raw_events")), facts.ballot_days(ctx.table("raw_ballots")))
     return ctx.warehouse.publish(mart, "gold.analytics_engajamento", when=ctx.when) if publish else mart
 
 
@@ -26,14 +26,15 @@ def body_event_activity(spark: SparkSession, tables_dir: str, **kw) -> DataFrame
 
 
 def body_ballot_activity(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
-    return plans.body_ballot_activity(Context(spark, tables_dir, **kw).fact_ballots())
+    return plans.body_ballot_activity(facts.ballot_days(Context(spark, tables_dir, **kw).table("raw_ballots")))
 
 
 def activity_calendar(spark: SparkSession, tables_dir: str, start: str = "2019-01-01", end: str = "2026-12-31",
                       **kw) -> DataFrame:
     ctx = Context(spark, tables_dir, **kw)
     calendar = dimensions.dim_calendar(spark, start, end)
-    return plans.activity_calendar(calendar, ctx.fact_events(), ctx.fact_ballots(), ctx.expenses())
+    return plans.activity_calendar(calendar, facts.event_days(ctx.table("raw_events")),
+                                   facts.ballot_days(ctx.table("raw_ballots")), ctx.expenses())
 
 
 def activity_monthly(spark: SparkSession, tables_dir: str, start: str = "2019-01-01", end: str = "2026-12-31",

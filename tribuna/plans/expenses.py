@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tribuna.functions.columns import normalize_name, supplier_key
+from tribuna.operators.moments import deviation, mean
 from tribuna.operators.zscore import with_zscores
 
 
@@ -127,3 +128,26 @@ def supplier_member_concentration(expenses: DataFrame) -> DataFrame:
         F.col("_top.id_deputado").alias("id_deputado_top"),
         F.when(F.col("total") > 0, F.col("_top._sum").cast("double") / F.col("total").cast("double"))
         .alias("share_top"))
+
+
+def unusual_new_expenses(new: DataFrame, baseline: DataFrame, threshold: float = 3.0) -> DataFrame:
+    """New expenses at least ``threshold`` deviations from what their member spent before.
+
+    ``baseline`` holds one part of moments per member, made from earlier expenses alone.
+    """
+    before = baseline.select("id_deputado", F.col("n_rows").alias("qtd_anterior"), mean().alias("media_anterior"),
+                             deviation().alias("desvio_anterior")).where("desvio_anterior > 0")
+    z = (F.col("vl_liquido").cast("double") - F.col("media_anterior")) / F.col("desvio_anterior")
+    return new.join(before, "id_deputado").withColumn("zscore", z).where(F.abs("zscore") >= threshold).select(
+        "id_deputado", "cod_documento", "num_documento", "dt_documento", "tipo_despesa", "nm_fornecedor", "vl_liquido",
+        "dt_ingestao", "qtd_anterior", "media_anterior", "desvio_anterior", "zscore")
+
+
+def restated_months(expenses: DataFrame, is_new: Column) -> DataFrame:
+    """Per accounting month with new expenses: count and sum before and of the new ones, and the members concerned."""
+    def total(kind: Column) -> Column:
+        return F.coalesce(F.sum(F.when(kind, F.col("vl_liquido"))), F.lit(0)).cast("decimal(28,2)")
+    return expenses.groupBy("ano", "mes").agg(
+        F.count_if(~is_new).alias("qtd_antes"), total(~is_new).alias("vl_antes"), F.count_if(is_new).alias("qtd_novas"),
+        total(is_new).alias("vl_novas"), F.count_distinct(F.when(is_new, F.col("id_deputado"))).alias("qtd_deputados")
+    ).where("qtd_novas > 0")

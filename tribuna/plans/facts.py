@@ -16,12 +16,11 @@ def fact_expenses(expenses: DataFrame, members: DataFrame, parties: DataFrame, b
     """Each cleaned expense once, with member, party, state and accounting-month keys.
 
     ``members`` is the member dimension (one row per id) and ``parties`` the
-    party dimension; orphans keep null attributes. The party list is a fixed,
-    small table and is broadcast; the member dimension is left to the planner,
-    which broadcasts it only when its measured size allows.
+    party dimension; orphans keep null attributes. The planner broadcasts
+    either side only when its measured size allows.
     """
     member_cols = members.select("id_deputado", "sk_deputado", F.col("sigla_partido").alias("sg_partido"), "sigla_uf")
-    ids = F.broadcast(party_ids(parties).withColumnRenamed("sigla", "sg_partido"))
+    ids = party_ids(parties).withColumnRenamed("sigla", "sg_partido")
     ref = first_day_of_month("ano", "mes")
     out = (expenses.select(*EXPENSE_COLUMNS)
            .join(member_cols, "id_deputado", "left")
@@ -53,6 +52,17 @@ def fact_events(raw_events: DataFrame, as_of, built_at=None) -> DataFrame:
     return out
 
 
+def event_days(raw_events: DataFrame) -> DataFrame:
+    """Sitting ids and start days only, for counting; repeated loads stay."""
+    return raw_events.select(F.col("id").alias("id_evento"), F.to_date(parse_local_minutes("dataHoraInicio")).alias("data_evento"))
+
+
+def ballot_days(raw_ballots: DataFrame) -> DataFrame:
+    """Ballot ids, days and bodies only, for counting; repeated loads stay."""
+    return raw_ballots.select(F.col("id").cast("string").alias("sk_votacao"), date_prefix("data").alias("dt_votacao"),
+                              uri_tail_id("uriOrgao").alias("id_orgao"))
+
+
 def fact_ballots(raw_ballots: DataFrame, built_at=None) -> DataFrame:
     """Ballots with parsed dates and event and body ids from URI tails; plain reloads collapse."""
     out = raw_ballots.select(
@@ -97,7 +107,7 @@ def bridge_caucus_member(memberships: DataFrame, titles: DataFrame, members: Dat
         "id_frente", F.col("p.id").alias("id_deputado"), F.col("p.nome").alias("nm_deputado"),
         F.col("p.siglaPartido").alias("sg_partido"), F.col("p.siglaUf").alias("sg_uf"),
         F.col("p.idLegislatura").alias("id_legislatura"), F.col("p.email").alias("email")).distinct()
-    ids = F.broadcast(party_ids(parties).withColumnRenamed("sigla", "sg_partido"))
+    ids = party_ids(parties).withColumnRenamed("sigla", "sg_partido")
     out = (roster.join(titles, "id_frente", "left")
            .join(members.select("id_deputado", "sk_deputado"), "id_deputado", "left")
            .join(ids, "sg_partido", "left")

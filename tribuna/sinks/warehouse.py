@@ -113,6 +113,20 @@ class Warehouse:
         rows.write.insertInto(self.catalog_name(name))
         return obs.get.get("rows", 0)
 
+    def replace_partitions(self, df: DataFrame, name: str, column: str, when: _dt.datetime | None = None) -> int:
+        """Replace the partitions of ``name`` that ``df`` has rows for; returns their number. Others stay untouched."""
+        table, location = self.catalog_name(name), f"{self.root}/{name.replace('.', '/')}/{version_id()}"
+        obs = Observation(f"replace_{uuid.uuid4().hex[:8]}")
+        rows = df.observe(obs, F.count(F.lit(1)).alias("rows")).hint("rebalance", column)
+        rows.write.partitionBy(column).format(self.fmt).save(location)
+        values = [v for v, in self.spark.read.schema(df.schema).format(self.fmt).load(location).select(column).distinct().collect()]
+        if values:
+            parts = {v: f"PARTITION ({column} = '{v}')" for v in values}
+            self.spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {', '.join(parts.values())}")
+            self.spark.sql(f"ALTER TABLE {table} ADD " + " ".join(f"{p} LOCATION '{location}/{column}={v}'" for v, p in parts.items()))
+        self.ledger.append(name, None, SUCCESS, obs.get.get("rows", 0), None, when)
+        return len(values)
+
     def _enter(self, name: str, location: str, schema: StructType, partition_by: list[str]) -> None:
         """Make the catalog entry of ``name`` stand for the rows in ``location``."""
         table, layer = self.catalog_name(name), name.split(".")[0]

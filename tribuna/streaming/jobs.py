@@ -28,9 +28,9 @@ class ExpenseStream:
     each micro-batch (update mode). An identity is new when both are the same
     batch, so files may have any times and land in any order, and each batch
     costs work in proportion to the batch, never to the table. A batch keeps
-    its time when it is run again. ``root`` holds ``expenses`` (append-only
-    parts) and ``member_month`` (one version per batch, the previous one
-    merged with the batch's new expenses by key).
+    its time when it is run again. ``root`` holds ``expenses`` (append-only)
+    and ``member_month`` (written anew by each batch, the previous one merged
+    with the batch's new expenses by key).
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -52,27 +52,14 @@ class ExpenseStream:
             F.max("_batch").alias("_latest_batch"))
 
     def handle(self, touched: DataFrame, batch_id: int) -> None:
-        if not self.expenses.has(batch_id):
-            new = touched.where(F.col("_first_batch") == F.col("_latest_batch"))
-            self.expenses.write(new.select(*clean.EXPENSE_COLUMNS), batch_id)
-        if not self.member_month.has(batch_id):
-            added = self.expenses.part_for(batch_id)
-            delta = added.groupBy("id_deputado", "ano", "mes").agg(
-                F.count(F.lit(1)).alias("_n"), F.sum("vl_liquido").alias("_s"), F.count("vl_liquido").alias("_c"))
-            keys = ["id_deputado", "ano", "mes"]
-            old = self.member_month.latest()
-            if old is None:
-                merged = delta.select(*keys, F.col("_n").alias("qtd_despesas"),
-                                      F.when(F.col("_c") > 0, F.col("_s")).cast("decimal(28,2)").alias("vl_liquido_total"))
-            else:
-                j = old.join(delta, [old[k].eqNullSafe(delta[k]) for k in keys], "full")
-                merged = j.select(
-                    *[F.coalesce(old[k], delta[k]).alias(k) for k in keys],
-                    (F.coalesce(old["qtd_despesas"], F.lit(0)) + F.coalesce(delta["_n"], F.lit(0))).alias("qtd_despesas"),
-                    F.when(old["vl_liquido_total"].isNull() & (F.coalesce(delta["_c"], F.lit(0)) == 0), F.lit(None))
-                    .otherwise(F.coalesce(old["vl_liquido_total"], F.lit(0)) + F.coalesce(
-                        F.when(delta["_c"] > 0, delta["_s"]), F.lit(0))).cast("decimal(28,2)").alias("vl_liquido_total"))
-            self.member_month.write(merged, batch_id)
+        new = touched.where(F.col("_first_batch") == F.col("_latest_batch"))
+        self.expenses.write(new.select(*clean.EXPENSE_COLUMNS), batch_id)
+        keys = ["id_deputado", "ano", "mes"]
+        added = self.expenses.part_for(batch_id).groupBy(*keys).agg(
+            F.count(F.lit(1)).alias("qtd_despesas"), F.sum("vl_liquido").alias("vl_liquido_total"))
+        merged = self.member_month.latest(before=batch_id).unionByName(added).groupBy(*keys).agg(
+            F.sum("qtd_despesas").alias("qtd_despesas"), F.sum("vl_liquido_total").cast("decimal(28,2)").alias("vl_liquido_total"))
+        self.member_month.write(merged, batch_id)
 
     def run(self, source_dir: str, checkpoint: str, files_per_batch: int = 1, available_now: bool = True):
         stream = (self.spark.readStream.schema(EXPENSE_ENVELOPE).option("maxFilesPerTrigger", files_per_batch)
@@ -89,8 +76,7 @@ class ExpenseStream:
         return self.expenses.read_all().select(*clean.EXPENSE_COLUMNS)
 
     def spend(self) -> DataFrame:
-        latest = self.member_month.latest()
-        return latest if latest is not None else self.spark.createDataFrame([], self.member_month.schema)
+        return self.member_month.latest()
 
 
 TALLY_SCHEMA = T.StructType([T.StructField(c, T.StringType() if c == "id_votacao" else T.LongType()) for c in [
@@ -163,11 +149,11 @@ class VoteTallyStream:
             _tally_ballot(), TALLY_SCHEMA, BALLOT_STATE, "update", GroupStateTimeout.NoTimeout)
 
     def handle(self, touched: DataFrame, batch_id: int) -> None:
-        if self.tally.has(batch_id):
-            return
-        old = self.tally.latest()
-        kept = old.join(touched.select("id_votacao"), "id_votacao", "left_anti") if old is not None else None
-        self.tally.write(touched if kept is None else kept.unionByName(touched), batch_id)
+        # The state store has already counted the batch, so its tallies are read once and kept.
+        touched = touched.persist()
+        kept = self.tally.latest(before=batch_id).join(touched.select("id_votacao"), "id_votacao", "left_anti")
+        self.tally.write(kept.unionByName(touched), batch_id)
+        touched.unpersist()
 
     def run(self, source_dir: str, checkpoint: str, files_per_batch: int = 1, available_now: bool = True):
         stream = (self.spark.readStream.schema(VOTE_ENVELOPE).option("maxFilesPerTrigger", files_per_batch)
@@ -181,8 +167,7 @@ class VoteTallyStream:
         return query
 
     def tallies(self) -> DataFrame:
-        latest = self.tally.latest()
-        return latest if latest is not None else self.spark.createDataFrame([], TALLY_SCHEMA)
+        return self.tally.latest()
 
 
 class EventDailyCountStream:
@@ -204,12 +189,10 @@ class EventDailyCountStream:
         self.loads = BatchTable(spark, f"{root}/loads", "dt_ingestao timestamp, ultimo_inicio timestamp_ntz")
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        if not self.rows.has(batch_id):
-            self.rows.write(batch.select("id", "dataHoraInicio", parse_local_minutes("dataHoraInicio").alias("inicio"),
-                                         "dt_ingestao"), batch_id)
-        if not self.loads.has(batch_id):
-            landed = self.rows.part_for(batch_id)
-            self.loads.write(landed.groupBy("dt_ingestao").agg(F.max("inicio").alias("ultimo_inicio")), batch_id)
+        self.rows.write(batch.select("id", "dataHoraInicio", parse_local_minutes("dataHoraInicio").alias("inicio"),
+                                     "dt_ingestao"), batch_id)
+        landed = self.rows.part_for(batch_id)
+        self.loads.write(landed.groupBy("dt_ingestao").agg(F.max("inicio").alias("ultimo_inicio")), batch_id)
 
     def run(self, source_dir: str, checkpoint: str, schema, files_per_batch: int = 1, available_now: bool = True):
         return run_stream(self.spark, source_dir, schema, self.handle, checkpoint, files_per_batch, available_now)

@@ -1,53 +1,47 @@
-"""Batch-tagged, append-only parts and versioned tables for stream sinks."""
+"""Where streams write: Parquet tables partitioned by micro-batch."""
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tribuna.sinks.warehouse import list_dirs, path_exists
+from tribuna.sinks.warehouse import path_exists
 
 
 class BatchTable:
-    """A table stored as committed parts ``b=<batch id>-<attempt>`` under ``path``.
+    """A table under ``path`` with a partition for every micro-batch that had rows.
 
-    ``append`` writes a part for a batch once; ``latest`` returns the newest
-    committed part (for tables rewritten whole each batch); ``read_all``
-    returns every committed part (for append-only tables).
+    Writing a batch replaces its partition alone, so a batch that is run again leaves one copy. An append-only table is
+    all batches together (``read_all``); one that each batch writes anew is its ``latest`` batch.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.schema = schema
-
-    def parts(self) -> list[str]:
-        return [d for d in list_dirs(self.spark, self.path)
-                if d.startswith("b=") and path_exists(self.spark, f"{self.path}/{d}/_SUCCESS")]
-
-    def batch_ids(self) -> set[int]:
-        return {int(d[2:].split("-")[0]) for d in self.parts()}
+        self.schema = schema if isinstance(schema, StructType) else spark.createDataFrame([], schema).schema
 
-    def has(self, batch_id: int) -> bool:
-        return batch_id in self.batch_ids()
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        (df.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(self.path))
 
-    def part_for(self, batch_id: int) -> DataFrame | None:
-        names = [d for d in self.parts() if int(d[2:].split("-")[0]) == batch_id]
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/{names[0]}") if names else None
+    def _batches(self) -> DataFrame:
+        schema = StructType([*self.schema.fields]).add("batch", "long")
+        if not path_exists(self.spark, self.path):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self.path)
 
-    def write(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("errorifexists").parquet(f"{self.path}/b={batch_id:012d}-{uuid.uuid4().hex[:8]}")
+    def part_for(self, batch_id: int) -> DataFrame:
+        return self._batches().where(F.col("batch") == batch_id).drop("batch")
 
     def read_all(self) -> DataFrame:
-        parts = self.parts()
-        if not parts:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*[f"{self.path}/{p}" for p in parts])
+        return self._batches().drop("batch")
 
-    def latest(self) -> DataFrame | None:
-        parts = self.parts()
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/{parts[-1]}") if parts else None
+    def latest(self, before: int | None = None) -> DataFrame:
+        """Rows of the last batch, or of the last one before the given one; empty if there is none."""
+        batches = self._batches() if before is None else self._batches().where(F.col("batch") < before)
+        last = batches.agg(F.max("batch")).first()[0]
+        return batches.where(F.col("batch") == F.lit(last)).drop("batch")
 
 
 def run_stream(spark: SparkSession, source_dir: str, schema, handle, checkpoint: str,
