@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tribuna.jobs import storage
 from tribuna.operators.graph import connected_components
+from tribuna.operators.layout import compacted, files_of, packed_reads, zordered
 from tribuna.operators.zscore import with_zscores
 from tribuna.plans import clean
 from tribuna.plans.sittings import date_window
@@ -140,3 +141,31 @@ def test_load_window_reaches_the_scan(spark, sf0001):
     plan = rows._jdf.queryExecution().executedPlan().toString()
     pushed = plan[plan.index("PushedFilters"):]
     assert "GreaterThanOrEqual(dataHoraInicio,2025-03-01)" in pushed and "LessThan(dataHoraInici" in pushed
+
+
+def test_small_files_are_packed_without_a_shuffle(spark, warehouse):
+    folder = warehouse.root + "/many"
+    spark.range(20_000, numPartitions=40).select("id", F.sha2(F.col("id").cast("string"), 256).alias("text")).write.parquet(folder)
+    rows = spark.read.parquet(folder)
+    count, total = files_of(rows).agg(F.count("*"), F.sum("file_size")).first()
+    with packed_reads(spark, total // 4):
+        packed = compacted(rows, total, total // 4)
+        assert "Exchange" not in packed._jdf.queryExecution().executedPlan().toString()
+        written = warehouse.publish(packed, "bronze.packed")
+    assert count == 40 and 4 <= files_of(written).count() <= 6 and written.exceptAll(rows).isEmpty() and written.count() == 20_000
+
+
+def test_compacting_again_rewrites_nothing(spark, sf0001, warehouse):
+    storage.compact_table(spark, sf0001, warehouse=warehouse)
+    first = warehouse.location("bronze.deputados_despesas")
+    storage.compact_table(spark, sf0001, warehouse=warehouse)
+    assert warehouse.location("bronze.deputados_despesas") == first
+    storage.compact_table(spark, sf0001, target_file_bytes=1 << 20, warehouse=warehouse)
+    assert warehouse.location("bronze.deputados_despesas") != first
+
+
+def test_clustered_files_are_few_for_a_day_and_a_body(spark, warehouse):
+    rows = spark.range(40_000).select(F.pmod(F.xxhash64("id"), F.lit(1000)).alias("day"), F.pmod(F.xxhash64(-F.col("id")), F.lit(500)).alias("body"))
+    written = warehouse.publish(zordered(rows, ["day", "body"], 32), "gold.clustered")
+    ranges = written.groupBy("_metadata.file_path").agg(*[f(c).alias(f"{c}_{f.__name__}") for c in ("day", "body") for f in (F.min, F.max)])
+    assert ranges.count() == 32 and ranges.where("400 between day_min and day_max and 100 between body_min and body_max").count() <= 4

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tribuna.jobs import sql_common as _q
 from tribuna.jobs.common import Context
-from tribuna.operators.layout import files_for_size, zordered
+from tribuna.operators.layout import compacted, files_of, packed_reads, zordered
 from tribuna.plans import clean, dimensions, facts
 from tribuna.sinks.warehouse import EMPTY_LOG, EMPTY_SKIP
 
@@ -98,12 +99,13 @@ def fact_events(spark: SparkSession, tables_dir: str, as_of=None, target_file_by
 
 
 def compact_published(ctx: Context, name: str, target_file_bytes: int) -> DataFrame:
-    """Rewrite the current version of a published table into files near the target size."""
-    from tribuna.sinks.warehouse import path_bytes
-    size = path_bytes(ctx.spark, ctx.warehouse.location(name))
+    """Pack a published table's small files into files near the target size; with one small file at most, nothing is written."""
     current = ctx.warehouse.table(name)
-    return ctx.warehouse.publish(current, name, files=files_for_size(size, target_file_bytes), log=False,
-                                 when=ctx.when)
+    small, total = files_of(current).agg(F.count_if(F.col("file_size") < target_file_bytes // 2), F.sum("file_size")).first()
+    if small < 2:
+        return current
+    with packed_reads(ctx.spark, target_file_bytes):
+        return ctx.warehouse.publish(compacted(current, total, target_file_bytes), name, log=False, when=ctx.when)
 
 
 def fact_ballots(spark: SparkSession, tables_dir: str, files: int | None = None, **kw) -> DataFrame:

@@ -6,9 +6,10 @@ Both are rewrites into a new location; rows never change.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -17,9 +18,36 @@ def files_for_size(input_bytes: int, target_bytes: int) -> int:
     return max(1, math.ceil(input_bytes / max(1, target_bytes)))
 
 
-def compacted(df: DataFrame, files: int) -> DataFrame:
-    """Rows spread evenly over ``files`` partitions (one file each when written)."""
-    return df.repartition(files)
+@contextmanager
+def packed_reads(spark: SparkSession, target_bytes: int) -> Iterator[None]:
+    """While this lasts, Spark packs small files into read tasks of up to ``target_bytes``, so what it reads and writes
+    without a shuffle in between ends up in files of about that size."""
+    wanted = {"spark.sql.files.maxPartitionBytes": str(target_bytes), "spark.sql.files.openCostInBytes": "0",
+              "spark.sql.files.minPartitionNum": "1"}
+    before = {key: spark.conf.get(key, None) for key in wanted}
+    for key, value in wanted.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+def files_of(df: DataFrame) -> DataFrame:
+    """Path, size and time of every file that a scan reads; no column is read for it."""
+    return df.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+
+
+def compacted(df: DataFrame, total_bytes: int, target_bytes: int) -> DataFrame:
+    """The rows of a scan, dealt so that a write makes files near ``target_bytes``; use it within ``packed_reads``.
+
+    Small files are packed as they are read. Only where files hold blocks so large that this leaves far fewer tasks than
+    files wanted are rows shuffled.
+    """
+    tasks = df.select(F.spark_partition_id()).distinct().count()
+    files = files_for_size(total_bytes, target_bytes)
+    return df.repartition(files) if 2 * tasks < files else df
 
 
 def zorder_key(df: DataFrame, columns: Sequence[str], bits: int = 16, accuracy: int = 10000) -> Column:

@@ -103,6 +103,14 @@ class Warehouse:
         described = self.spark.sql(f"DESCRIBE FORMATTED {self.catalog_name(name)}")
         return described.where("col_name = 'Location'").first()["data_type"]
 
+    def property(self, name: str, key: str) -> str | None:
+        """A note kept with the table in the catalog, or None."""
+        rows = self.spark.sql(f"SHOW TBLPROPERTIES {self.catalog_name(name)}").where(F.col("key") == key).collect()
+        return rows[0]["value"] if rows else None
+
+    def set_property(self, name: str, key: str, value: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.catalog_name(name)} SET TBLPROPERTIES ('{key}' = '{value}')")
+
     def append(self, df: DataFrame, name: str) -> int:
         """Add rows to ``name``, which is created if absent; returns their number."""
         if not self.exists(name):
