@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from tribuna.jobs import alerts, expenses, runs
+from tribuna.jobs import alerts, expenses, fetch, runs
 from tribuna.operators.moments import deviation, mean, merge_moments, moments
 from tribuna.plans import attendance, bills
 from tribuna.plans.freshness import freshness
@@ -91,3 +91,23 @@ def test_monthly_spend_is_whole_after_late_expenses(spark, sf0001):
     for since in (alerts.SINCE, alerts.SINCE, dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)):
         alerts.expense_restatement_run(spark, sf0001, since=since, warehouse=wh)
         assert sorted(map(str, wh.table(alerts.MONTHLY_SPEND).drop("competencia").collect())) == wanted
+
+
+def test_fetched_collections_land_with_their_failures(spark, sf0001):
+    def answer(url, timeout):
+        """Made-up answers: one page of two expenses per member, one member per caucus, no votes for any ballot."""
+        if "/votacoes/" in url:
+            return 404, None
+        if "/despesas" in url:
+            return 200, '{"dados":[{"ano":2026},{"ano":2025}]}' if "pagina=1&" in url else '{"dados":[]}'
+        return 200, '{"dados":[{"id":7}]}' if url.endswith("/membros") else f'{{"dados":{{"id":{url.rsplit("/", 1)[1]}}}}}'
+
+    wh = Warehouse.fresh(spark, "fetched")
+    options = dict(base_url="http://api.test", fetch=answer, rate=1e6, warehouse=wh)
+    ids = {t: spark.read.parquet(f"{sf0001}/{t}.parquet").select("id").distinct().count() for t in ("raw_members", "raw_caucuses", "raw_ballots")}
+    rosters = fetch.fetch_child_collections(spark, sf0001, **options)
+    assert {tuple(r) for r in rosters.groupBy("collection", "payload_json").count().collect()} == {("membership", '{"id": 7}', ids["raw_caucuses"])}
+    assert wh.table("bronze.votacoes_votos_fetch").where("http_status = 404").count() == ids["raw_ballots"]
+    assert fetch.fetch_paged_expenses(spark, sf0001, **options).count() == 2 * ids["raw_members"]
+    details = fetch.fetch_caucus_details(spark, sf0001, **options)
+    assert details.count() == ids["raw_caucuses"] and details.where("get_json_object(payload_json, '$.id') != parent_key").isEmpty()

@@ -60,6 +60,7 @@ CASES = {
     "attendance_report_run": (runs.attendance_report_run, runs.ATTENDANCE_REPORT_RUN_SQL),
     "expense_alert_run": (alerts.expense_alert_run, alerts.EXPENSE_ALERT_RUN_SQL),
     "expense_restatement_run": (alerts.expense_restatement_run, alerts.EXPENSE_RESTATEMENT_RUN_SQL),
+    "supplier_report_run": (runs.supplier_report_run, runs.SUPPLIER_REPORT_RUN_SQL),
     "bill_report_run": (runs.bill_report_run, runs.BILL_REPORT_RUN_SQL),
     "inquiry_audit_run": (runs.inquiry_audit_run, sittings.INQUIRY_AUDIT_SQL),
 }

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tribuna.functions.columns import stamp
 from tribuna.jobs import sql_common as _q
 from tribuna.jobs.common import Context
+from tribuna.jobs.expenses import DUPLICATE_EXPENSE_CLAIMS_SQL, SUPPLIER_MEMBER_CONCENTRATION_SQL, SUPPLIER_NAME_RESOLUTION_SQL
 from tribuna.jobs.votes import BALLOT_VOTE_TALLY_SQL, member_participation_score
 from tribuna.plans import attendance, bills, caucuses, clean, dimensions, expenses, facts, sittings, votes
 from tribuna.plans.freshness import freshness
@@ -289,7 +290,31 @@ def bill_report_run(spark: SparkSession, tables_dir: str, warehouse: Warehouse |
     return ctx.warehouse.publish(mart, "gold.analytics_proposicoes", when=ctx.when)
 
 
+def supplier_report_run(spark: SparkSession, tables_dir: str, warehouse: Warehouse | None = None, **kw) -> DataFrame:
+    """Expense envelopes -> typed expenses -> supplier names and repeated claims -> one dossier per supplier."""
+    ctx = _context(spark, tables_dir, warehouse, **kw)
+    wh, t = ctx.warehouse, ctx.when
+    typed = wh.publish(ctx.expenses().withColumn("dt_processamento", stamp(t)), "silver.deputados_despesas", when=t)
+    names = wh.publish(expenses.supplier_name_resolution(typed), "gold.dim_fornecedor", when=t)
+    repeats = wh.publish(expenses.duplicate_expense_claims(typed), "gold.recibos_repetidos", when=t)
+    mart = expenses.supplier_dossiers(typed, names, expenses.supplier_member_concentration(typed), repeats)
+    return wh.publish(mart, "gold.analytics_fornecedores", when=t)
+
+
 # Reference SQL (DuckDB, landed tables as views) stating each result independently of the Spark plan.
+SUPPLIER_REPORT_RUN_SQL = f"""WITH {_q.clean_expenses()},
+keyed AS (SELECT *, regexp_replace(nr_cnpj_cpf, '[^0-9]', '', 'g') AS k FROM clean),
+twice AS (SELECT nr_documento_fornecedor, count(*) AS n, sum(vl_liquido * (qtd_codigos - 1)) AS v
+          FROM ({DUPLICATE_EXPENSE_CLAIMS_SQL}) GROUP BY ALL)
+SELECT k AS nr_documento_fornecedor, any_value(nome_canonico) AS nome_canonico, count(*) AS qtd_despesas,
+       count(DISTINCT id_deputado) AS qtd_deputados, CAST(coalesce(sum(vl_liquido), 0) AS DECIMAL(28,2)) AS total_liquido,
+       CAST(coalesce(sum(vl_glosa), 0) AS DECIMAL(28,2)) AS total_glosa, any_value(share_top) AS share_top,
+       coalesce(any_value(n), 0) AS qtd_recibos_repetidos, CAST(coalesce(any_value(v), 0) AS DECIMAL(28,2)) AS vl_repetido
+FROM keyed LEFT JOIN ({SUPPLIER_NAME_RESOLUTION_SQL}) names ON names.nr_documento_fornecedor = k
+LEFT JOIN ({SUPPLIER_MEMBER_CONCENTRATION_SQL}) shares ON shares.nr_documento_fornecedor = k
+LEFT JOIN twice ON twice.nr_documento_fornecedor = k
+WHERE length(k) IN (11, 14) GROUP BY k"""
+
 _BALLOT_EVENTS = f"""links AS (SELECT DISTINCT {_q.uri_id('uriEvento')} AS id_evento, id AS id_votacao FROM raw_ballots
           WHERE {_q.uri_id('uriEvento')} IS NOT NULL)"""
 

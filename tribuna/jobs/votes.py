@@ -47,8 +47,8 @@ def member_participation_score(spark: SparkSession, tables_dir: str, sitting_wei
                                ballot_weight: float = 2.0, day_weight: float = 0.5, **kw) -> DataFrame:
     """Per member: sittings attended, ballots voted and active days, with a weighted score.
 
-    No attendance list is landed, so a member counts as present at a sitting
-    when they voted in a ballot held in it (the ballot's event URI). Active
+    A member takes part in a sitting by voting in a ballot held in it (the
+    ballot's event URI); being on its attendance list isn't enough. Active
     days are the distinct days of those sittings and of the member's votes.
     Weights follow the house engagement score.
     """

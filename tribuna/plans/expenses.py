@@ -151,3 +151,22 @@ def restated_months(expenses: DataFrame, is_new: Column) -> DataFrame:
         F.count_if(~is_new).alias("qtd_antes"), total(~is_new).alias("vl_antes"), F.count_if(is_new).alias("qtd_novas"),
         total(is_new).alias("vl_novas"), F.count_distinct(F.when(is_new, F.col("id_deputado"))).alias("qtd_deputados")
     ).where("qtd_novas > 0")
+
+
+def supplier_dossiers(expenses: DataFrame, names: DataFrame, shares: DataFrame, repeats: DataFrame) -> DataFrame:
+    """One row per supplier tax id: name, income, disallowed amounts, dependence on one member, receipts claimed twice.
+
+    ``names``, ``shares`` and ``repeats`` are the results of ``supplier_name_resolution``,
+    ``supplier_member_concentration`` and ``duplicate_expense_claims`` over the same expenses.
+    """
+    key, money = "nr_documento_fornecedor", "decimal(28,2)"
+    income = with_supplier_key(expenses).where(F.col(key).isNotNull()).groupBy(key).agg(
+        F.count("*").alias("qtd_despesas"), F.count_distinct("id_deputado").alias("qtd_deputados"),
+        F.sum("vl_liquido").alias("total_liquido"), F.sum("vl_glosa").alias("total_glosa"))
+    twice = repeats.groupBy(key).agg(F.count("*").alias("qtd_recibos_repetidos"),
+                                     F.sum(F.col("vl_liquido") * (F.col("qtd_codigos") - 1)).alias("vl_repetido"))
+    found = (income.join(names.select(key, "nome_canonico"), key, "left").join(shares.select(key, "share_top"), key, "left")
+             .join(twice, key, "left"))
+    total = {c: F.coalesce(c, F.lit(0)).cast(money).alias(c) for c in ("total_liquido", "total_glosa", "vl_repetido")}
+    return found.select(key, "nome_canonico", "qtd_despesas", "qtd_deputados", total["total_liquido"], total["total_glosa"],
+                        "share_top", F.coalesce("qtd_recibos_repetidos", F.lit(0)).alias("qtd_recibos_repetidos"), total["vl_repetido"])

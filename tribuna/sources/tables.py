@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 RAW_TABLES = (
     "raw_members", "raw_parties", "raw_bodies", "raw_caucuses", "raw_events",
     "raw_ballots", "vote_envelopes", "membership_envelopes", "expense_envelopes",
-    "bill_pages", "run_ledger",
+    "raw_attendance", "bill_pages", "run_ledger",
 )
 
 
