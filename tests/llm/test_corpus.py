@@ -215,7 +215,7 @@ def test_language_model_beats_word_counts(spark):
     rng = random.Random(1)
     texts = [" ".join(rng.choice(("a b", "c d", "e f")) for _ in range(80)) for _ in range(60)] + ["new words", None]
     docs = frame(spark, texts).select("doc_id", "text")
-    rows = {r["doc_id"]: r["lm"] for r in pitman_yor.score_texts(docs, F.col("doc_id") % 5 == 2, sent_words=4).collect()}
+    rows = {r["doc_id"]: r["lm"] for r in pitman_yor.score_texts(docs, F.col("doc_id") % 5 == 2, sent_values=4).collect()}
     train = [w for i, t in enumerate(texts) if i % 5 != 2 for w in [*(t or "").split(), None]]
     for i, text in enumerate(texts):
         tokens = [*(text or "").split(), None]

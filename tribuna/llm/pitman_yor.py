@@ -10,7 +10,10 @@ depend on each other, so every pair of words is sampled for itself, wherever it
 restaurant. Pairs seen once have one table and need no sampling. Text is scored with the seatings averaged over the
 samples after the burn-in.
 
-Counts of all words and pairs are kept in tables. Values of the commonest are sent to the tasks, the others are joined.
+Only pairs seen twice or more are kept, and those seen once that a text held out asks for. A text that was learned holds
+its own pairs, so one of them that is not kept was seen exactly once; in a text held out it was never seen. How many
+pairs seen once begin or end with a word follows from the word's count. Values of the commonest words and pairs are sent
+to the tasks, the others are joined.
 """
 
 from __future__ import annotations
@@ -20,14 +23,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tribuna.llm.store import stored
+from tribuna.llm.shared_keys import sieve
+from tribuna.llm.store import Scratch, free_name
 from tribuna.llm.words import MIX, mixed, small_batches, words_of
 
-SENT_WORDS = 1 << 18
+SENT = 1 << 20  # words, and pairs, whose values are sent to the tasks: 36 MB at most
 DISCOUNT, STRENGTH = 0.6, 2.0
 END = np.uint64(0x5EED0F7EC7)  # key of the end of a text, which counts as a word and comes before the first one
 WIDTHS = (4, 16, 64, 256)  # up to the last number of customers, tables are drawn from their exact distribution
@@ -50,12 +54,24 @@ def tokens_of(column: pa.Array) -> Tokens:
     return Tokens(key, row)
 
 
-def find(keys: np.ndarray, among: np.ndarray) -> np.ndarray:
-    """Position of each key in the sorted array `among`, or its length where it is absent."""
-    if not len(among):
-        return np.zeros(len(keys), np.int64)
-    at = np.minimum(np.searchsorted(among, keys), len(among) - 1)
-    return np.where(among[at] == keys, at, len(among))
+class Places:
+    """Finds hashes in a sorted array, starting from where their leading bits first occur."""
+
+    def __init__(self, among: np.ndarray):
+        bits = max(1, len(among).bit_length())
+        self.among, self.shift = np.append(among, ~np.uint64(0)), np.uint64(64 - bits)
+        self.first = np.searchsorted(among, np.arange(1 << bits, dtype=np.uint64) << self.shift)
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """Position of each key, or the length of the array where it is absent."""
+        at = self.first[keys >> self.shift]
+        found = self.among[at]
+        behind = np.flatnonzero(found < keys)
+        while len(behind):
+            at[behind] += 1
+            found[behind] = self.among[at[behind]]
+            behind = behind[found[behind] < keys[behind]]
+        return np.where(found == keys, at, len(self.among) - 1)
 
 
 def contexts_of(tokens: Tokens) -> np.ndarray:
@@ -151,153 +167,228 @@ def least_count(counts: DataFrame, most: int) -> int:
     return max(1, least or 1)
 
 
-def look_up(rows: DataFrame, values: DataFrame, key: str) -> DataFrame:
-    """Left join by `key`; the values that are marked as `common` are sent to the tasks."""
-    common, others = F.broadcast(values.where("common").drop("common")), values.where("not common").drop("common")
-    found = rows.join(common, key)
-    return found.unionByName(rows.join(common.select(key), key, "left_anti").join(others, key, "left"))
-
+def sample_seatings(pairs: DataFrame, words: DataFrame, least: int, scratch: Scratch, burn_in: int = 3, samples: int = 4,
+                    seed: int = 5) -> tuple[DataFrame, DataFrame, float, float, float]:
+    """Seatings of the repeated pairs, averaged over the samples.
 
-def sample_seatings(pairs: DataFrame, words: DataFrame, burn_in: int = 3, samples: int = 4, seed: int = 5) -> tuple[DataFrame, DataFrame, float]:
-    """Repeated pairs with `tables`, words with `tables` and `chance`, and the chance of a word never seen.
-
-    `pairs` has context, word and n (2 or more); `words` has word, n, common, and the numbers of pairs seen once that
-    begin (`begun`) and end (`ended`) with it. Tables are those of a pair or restaurant, `chance` is the parent's
-    probability; all are means over the samples.
+    `pairs` has context, word and n (2 or more); `words` has every word and its n. Values of words seen `least` times or
+    more are sent to the tasks. Returns the pairs with `tables`; the words that they are made of, with the `tables` of
+    their restaurant and their `chance` in the parent; and three numbers: the chance of a word never seen, and a and b,
+    where a * n - b is the chance of any other word.
     """
-    kinds = words.count()
-    fixed = ["n", "common", "begun", "ended", "kept_tables", "kept_chance"]
-    pairs = pairs.select("context", "word", "n", F.lit(1).cast("long").alias("tables"), F.lit(0).cast("long").alias("kept"))
-    words = words.withColumns({"kept_tables": F.lit(0).cast("long"), "kept_chance": F.lit(0.0)})
-    unseen = 0.0
-
+    long = F.lit(0).cast("long")
+    ends = F.explode(F.array(F.struct(F.col("context").alias("word"), F.col("n").alias("begun"), long.alias("ended")),
+                             F.struct("word", long.alias("begun"), F.col("n").alias("ended"))))
+    # Of a word's n customers, and of its n places in the parent's rooms, those in repeated pairs are sampled.
+    fixed = scratch.stored(
+        pairs.select(ends.alias("end")).select("end.*").groupBy("word").agg(F.sum("begun").alias("begun"), F.sum("ended").alias("ended"))
+        .join(words.select("word", "n"), "word").select("word", "n", (F.col("n") - F.col("begun")).alias("begun"),
+                                                        (F.col("n") - F.col("ended")).alias("ended")), "sampled-words")
+    counts = (F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1)), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2))
+    total, kinds, *few = words.agg(*counts).first()
+    sampled, _, *few_sampled = fixed.agg(*counts).first()
+    others, once_other, twice_other = total - sampled, few[0] - few_sampled[0], few[1] - few_sampled[1]
+
+    # At first every customer has a table of its own.
+    sums = fixed.select("word", (F.col("n") - F.col("begun")).alias("tables"), (F.col("n") - F.col("ended")).alias("customers"))
+    seated = pairs.select("context", "word", "n", F.lit(0).cast("long").alias("kept"), F.lit(None).cast("boolean").alias("rare"))
+    means = fixed.select("word", F.lit(0.0).alias("kept_tables"), F.lit(0.0).alias("kept_chance"))
+    unseen = slope = offset = 0.0
+    kind = "context long, word long, n long, tables long, kept long, rare boolean"
     for sweep in range(burn_in + samples + 1):
         keeps = sweep > burn_in
         salt = mixed(np.array([seed * 1000 + sweep], np.uint64))[0]
-        ends = F.explode(F.array(F.struct(F.col("context").alias("word"), "tables", F.lit(0).cast("long").alias("customers")),
-                                 F.struct("word", F.lit(0).cast("long").alias("tables"), F.col("tables").alias("customers"))))
-        seats = (words.select("word", *fixed, F.col("begun").alias("tables"), F.col("ended").alias("customers"))
-                 .unionByName(pairs.select(ends.alias("end")).select("end.*"), allowMissingColumns=True)
-                 .groupBy("word").agg(*[F.max(c).alias(c) for c in fixed], F.sum("tables").alias("tables"), F.sum("customers").alias("customers")))
-        words = stored(seats, "restaurants")
-        customers, once, twice = words.agg(F.coalesce(F.sum("customers"), F.lit(0)), F.count_if(F.col("customers") == 1),
+        parts = (fixed.select("word", "n", F.col("begun").alias("tables"), F.col("ended").alias("customers"), F.lit(0.0).alias("kept_tables"), F.lit(0.0).alias("kept_chance"))
+                 .unionByName(sums, allowMissingColumns=True).unionByName(means, allowMissingColumns=True))
+        rooms = scratch.stored(parts.groupBy("word").agg(*[F.sum(c).alias(c) for c in ("n", "tables", "customers", "kept_tables", "kept_chance")]), "restaurants")
+        customers, once, twice = rooms.agg(F.coalesce(F.sum("customers"), F.lit(0)), F.count_if(F.col("customers") == 1),
                                            F.count_if(F.col("customers") == 2)).first()
+        customers, once, twice = customers + others, once + once_other, twice + twice_other
         # The parent's words have one table each; a new table there is a word never seen.
         discount = min(0.95, max(0.05, once / max(1, once + 2 * twice)))
-        new = (STRENGTH + discount * kinds) / (STRENGTH + customers)
-        words = words.withColumn("chance", (F.col("customers") - discount) / (STRENGTH + customers))
+        rooms = rooms.withColumn("chance", (F.col("customers") - discount) / (STRENGTH + customers))
         if keeps:
-            unseen += new / samples
-            words = words.withColumns({"kept_tables": F.col("kept_tables") + F.col("tables"), "kept_chance": F.col("kept_chance") + F.col("chance")})
+            unseen += (STRENGTH + discount * kinds) / (STRENGTH + customers) / samples
+            slope, offset = slope + 1 / (STRENGTH + customers) / samples, offset + discount / (STRENGTH + customers) / samples
+            rooms = rooms.withColumns({"kept_tables": F.col("kept_tables") + F.col("tables") / samples,
+                                       "kept_chance": F.col("kept_chance") + F.col("chance") / samples})
+        means = rooms.select("word", "kept_tables", "kept_chance")
         if sweep == burn_in + samples:
             break
 
-        def seated(batches: Iterator[pa.RecordBatch], salt: np.uint64 = salt, keeps: bool = sweep >= burn_in) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                context, word, n, kept, size, chance = (batch.column(c).to_numpy() for c in ("context", "word", "n", "kept", "size", "chance"))
-                context, word = context.astype(np.uint64), word.astype(np.uint64)
-                rates = gamma(STRENGTH / DISCOUNT + size, context ^ salt) * chance
-                tables = seat(n, rates, mixed(pair_keys(context, word)) ^ salt)
-                yield pa.RecordBatch.from_arrays([*batch.select(["context", "word", "n"]).columns, pa.array(tables), pa.array(kept + tables * keeps)],
-                                                 ["context", "word", "n", "tables", "kept"])
-
-        known = look_up(pairs.drop("tables"), words.select(F.col("word").alias("context"), "common", F.col("tables").alias("size")), "context")
-        known = look_up(known, words.select("word", "common", "chance"), "word")
-        pairs = stored(known.mapInArrow(seated, "context long, word long, n long, tables long, kept long"), "seatings")
+        common = rooms.where(F.col("n") >= least).select("word", "tables", "chance").toArrow()
+        keys = common["word"].to_numpy().astype(np.uint64)
+        order = np.argsort(keys)
+        sent = pairs.sparkSession.sparkContext.broadcast((keys[order], common["tables"].to_numpy()[order], common["chance"].to_numpy()[order]))
 
-    return (pairs.select("context", "word", "n", (F.col("kept") / samples).alias("tables")),
-            words.select("word", "n", "common", (F.col("kept_tables") / samples).alias("tables"), (F.col("kept_chance") / samples).alias("chance")),
-            unseen)
+        def seat_all(batches: Iterator[pa.RecordBatch], sent=sent, salt: np.uint64 = salt, keeps: bool = sweep >= burn_in) -> Iterator[pa.RecordBatch]:
+            keys, sizes, chances = sent.value
+            places, names = Places(keys), ["context", "word", "n", "tables", "kept", "rare"]
+            begun, ended = np.zeros(len(keys) + 1, np.int64), np.zeros(len(keys) + 1, np.int64)
 
+            def summed(word: np.ndarray, tables: np.ndarray, customers: np.ndarray) -> pa.RecordBatch:
+                none = pa.nulls(len(word), pa.int64())
+                return pa.RecordBatch.from_arrays([none, pa.array(word.astype(np.int64)), none, pa.array(tables), pa.array(customers),
+                                                   pa.nulls(len(word), pa.bool_())], names)
 
-def score_texts(docs: DataFrame, held_out: Column, text: str = "text", sent_words: int = SENT_WORDS) -> DataFrame:
+            for batch in batches:
+                context, word = (batch.column(c).to_numpy().astype(np.uint64) for c in ("context", "word"))
+                n, kept = batch.column("n").to_numpy(), batch.column("kept").to_numpy()
+                c, w = places.find(context), places.find(word)
+                size, chance = (batch.column(x).to_numpy(zero_copy_only=False).astype(float) for x in ("size", "chance"))
+                size, chance = np.where(c < len(keys), np.append(sizes, 0)[c], size), np.where(w < len(keys), np.append(chances, 0)[w], chance)
+                rare = (c == len(keys)) | (w == len(keys))
+                rooms_met, first, at = np.unique(context, return_index=True, return_inverse=True)
+                rates = gamma(STRENGTH / DISCOUNT + size[first], rooms_met ^ salt)[at] * chance
+                tables = seat(n, rates, mixed(pair_keys(context, word)) ^ salt)
+                yield pa.RecordBatch.from_arrays([*batch.select(names[:3]).columns, pa.array(tables), pa.array(kept + tables * keeps), pa.array(rare)], names)
+                begun += np.bincount(c, tables, len(begun)).astype(np.int64)
+                ended += np.bincount(w, tables, len(ended)).astype(np.int64)
+                far_c, far_w = np.flatnonzero(c == len(keys)), np.flatnonzero(w == len(keys))
+                yield summed(np.concatenate([context[far_c], word[far_w]]), np.concatenate([tables[far_c], np.zeros(len(far_w), np.int64)]),
+                             np.concatenate([np.zeros(len(far_c), np.int64), tables[far_w]]))
+            some = np.flatnonzero((begun + ended)[:-1])
+            yield summed(keys[some], begun[some], ended[some])
+
+        # Pairs with a word that is not sent get its values by a join; before the first sweep, which ones is not known.
+        rest = rooms.where(F.col("n") < least)
+        if sweep == 0:
+            seated = mark_rare(seated, sent)
+        near = seated.where("not rare").select("context", "word", "n", "kept", F.lit(None).cast("long").alias("size"), F.lit(None).cast("double").alias("chance"))
+        far = (seated.where("rare").select("context", "word", "n", "kept")
+               .join(rest.select(F.col("word").alias("context"), F.col("tables").alias("size")), "context", "left")
+               .join(rest.select("word", "chance"), "word", "left").select(near.columns))
+        table = scratch.stored(near.unionByName(far).mapInArrow(seat_all, kind), "seatings")
+        seated = table.where("context is not null")
+        sums = table.where("context is null").select("word", "tables", F.col("kept").alias("customers"))
+
+    return (seated.select("context", "word", "n", (F.col("kept") / samples).alias("tables")),
+            means.select("word", F.col("kept_tables").alias("tables"), F.col("kept_chance").alias("chance")), unseen, slope, offset)
+
+
+def mark_rare(pairs: DataFrame, sent: Broadcast) -> DataFrame:
+    """Set `rare` for pairs with a word that is not among those sent."""
+    def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        places = Places(sent.value[0])
+        for batch in batches:
+            absent = [places.find(batch.column(c).to_numpy().astype(np.uint64)) == len(sent.value[0]) for c in ("context", "word")]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(absent[0] | absent[1])], batch.schema.names)
+
+    return pairs.mapInArrow(marked, pairs.schema)
+
+
+def score_texts(docs: DataFrame, held_out: Column, text: str = "text", sent_values: int = SENT) -> DataFrame:
     """Replace `text` by a struct `lm`: n_tokens, n_known, train_tokens, base_score and score (log10 probabilities).
 
     The model learns from the rows that `held_out` leaves, and scores all. `base_score` is that of single words with
     one added to every count. A null or empty text is its end alone. Repeated rows count, and are scored, each for
     itself; `docs` needs at least one other column. If nothing is left to learn from, every word is unknown. An empty table
-    gives an empty result. `sent_words` bounds how many words, and how many pairs, are sent to the tasks.
+    gives an empty result. If `docs` has a column `lm`, the new one gets underscores. `sent_values` bounds how many words,
+    and how many pairs, are sent to the tasks.
     """
-    spark, rest = docs.sparkSession, [c for c in docs.columns if c != text]
+    spark, scratch = docs.sparkSession, Scratch(docs.sparkSession)
+    out = free_name(docs, "lm")
+    texts = docs.select(F.struct(*[f"`{c}`" for c in docs.columns if c != text]).alias("row"), F.col(text).alias("text"),
+                        F.coalesce(~held_out, F.lit(False)).alias("learned"))
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text", 32 << 20):
             tokens = tokens_of(batch.column("text"))
-            context, learned = contexts_of(tokens), batch.column("learned").to_numpy(zero_copy_only=False)
-            _, first, at = np.unique(pair_keys(context, tokens.key), return_index=True, return_inverse=True)
-            n = np.bincount(at, learned[tokens.row], len(first)).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(context[first].astype(np.int64)), pa.array(tokens.key[first].astype(np.int64)), pa.array(n)],
-                                             ["context", "word", "n"])
-
-    # Pairs that only texts held out have are listed too, with a count of 0, because they are scored.
-    learned = F.coalesce(~held_out, F.lit(False)).alias("learned")
-    pairs = stored(docs.select(F.col(text).alias("text"), learned).mapInArrow(counted, "context long, word long, n long")
-                   .groupBy("context", "word").agg(F.sum("n").alias("n")), "word-pairs")
-    once = (F.col("n") == 1).cast("long")
-    ends = F.explode(F.array(F.struct("word", "n", F.lit(0).cast("long").alias("begun"), once.alias("ended")),
-                             F.struct(F.col("context").alias("word"), F.lit(0).cast("long").alias("n"), once.alias("begun"), F.lit(0).cast("long").alias("ended"))))
-    words = stored(pairs.where("n > 0").select(ends.alias("end")).select("end.*").groupBy("word")
-                   .agg(*[F.sum(c).alias(c) for c in ("n", "begun", "ended")]), "vocabulary")
+            context, learned = contexts_of(tokens), batch.column("learned").to_numpy(zero_copy_only=False)[tokens.row]
+            for single in (True, False):
+                _, first, at = np.unique(tokens.key if single else pair_keys(context, tokens.key), return_index=True, return_inverse=True)
+                n = np.bincount(at, learned, len(first)).astype(np.int64)
+                before = pa.nulls(len(first), pa.int64()) if single else pa.array(context[first].astype(np.int64))
+                yield pa.RecordBatch.from_arrays([before, pa.array(tokens.key[first].astype(np.int64)), pa.array(n), pa.array(n < np.bincount(at))],
+                                                 ["context", "word", "n", "asked"])
+
+    counts = scratch.stored(
+        texts.select("text", "learned").mapInArrow(counted, "context long, word long, n long, asked boolean")
+        .groupBy("context", "word").agg(F.sum("n").alias("n"), F.max("asked").alias("asked"))
+        .where("n > 1 or (n = 1 and (asked or context is null))"), "word-counts")
+    words, pairs = counts.where("context is null").select("word", "n", "asked"), counts.where("context is not null")
     total, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    words = words.withColumn("common", F.col("n") >= least_count(words, sent_words))
-    repeated, words, unseen = sample_seatings(pairs.where("n > 1"), words)
+    least = least_count(words, sent_values)
+    repeated, sampled, unseen, slope, offset = sample_seatings(pairs.where("n > 1"), words, least, scratch)
 
     # A word is a context as often as it occurs, so its restaurant has that many customers.
-    back = (STRENGTH + DISCOUNT * F.col("tables")) / (STRENGTH + F.col("n"))
-    every = repeated.unionByName(pairs.where("n < 2").withColumn("tables", F.col("n").cast("double")))
-    every = every.select("context", "word", "n", (F.col("n") - DISCOUNT * F.col("tables")).cast("float").alias("own"))
-    every = look_up(every, words.select(F.col("word").alias("context"), "common", F.col("n").alias("size"), back.alias("back")), "context")
-    every = look_up(every, words.select("word", "common", F.col("n").alias("seen"), "chance"), "word")
-    chance = (F.col("own") / (STRENGTH + F.coalesce("size", F.lit(0)))
-              + F.coalesce("back", F.lit(1.0)) * F.coalesce("chance", F.lit(float(unseen))))
-    scores = stored(every.select(F.expr(PAIR).alias("pair"), "n", F.coalesce("seen", F.lit(0)).alias("seen"),
-                                 F.log10(chance).cast("float").alias("log")), "pair-scores")
-    most = scores.where(F.col("n") >= least_count(scores, sent_words)).toArrow()
-    pair = most["pair"].to_numpy().astype(np.uint64)
-    order = np.argsort(pair)
-    sent = spark.sparkContext.broadcast((pair[order], most["seen"].to_numpy()[order], most["log"].to_numpy()[order]))
-    base_of_none = -np.log10(total + kinds + 1)
+    tables, n = F.coalesce("tables", "n"), F.col("n")
+    values = scratch.stored(words.where("n > 1 or asked").join(sampled, "word", "left").select(
+        "word", "n", ((STRENGTH + DISCOUNT * tables) / (STRENGTH + n)).alias("back"),
+        F.coalesce("chance", n * slope - offset).alias("chance")), "word-values")
+    owned = scratch.stored(repeated.unionByName(pairs.where("n = 1").select("context", "word", "n", F.lit(1.0).alias("tables"))).select(
+        F.expr(PAIR).alias("pair"), "n", (n - DISCOUNT * F.col("tables")).cast("float").alias("own")), "pair-values")
+    least_pair = least_count(owned, sent_values)
+
+    def commonest(table: DataFrame, key: str, least: int) -> list[np.ndarray]:
+        found = table.where(n >= least).toArrow()
+        keys = found[key].to_numpy().astype(np.uint64)
+        order = np.argsort(keys)
+        return [keys[order], *[found[c].to_numpy()[order] for c in found.column_names if c != key]]
+
+    sent = spark.sparkContext.broadcast((commonest(values, "word", least), commonest(owned, "pair", least_pair)))
+    is_stored = sieve(values.where(n < least).select("word").union(owned.where(n < least_pair).select("pair")), "word")
+    base_of_none = float(-np.log10(total + kinds + 1))
+    # Values of words that are not stored: never seen, and seen once.
+    backs, chances = np.array([1.0, (STRENGTH + DISCOUNT) / (STRENGTH + 1)]), np.array([unseen, slope - offset])
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pair, seen, log = sent.value
+        (keys, seen_of, back_of, chance_of), (pair_of, _, own_of) = sent.value
+        places, pair_places = Places(keys), Places(pair_of)
+        seen_of, back_of, chance_of, own_of = (np.append(x, 0) for x in (seen_of, back_of, chance_of, own_of))
         number = TaskContext.get().partitionId() << 40
-        for batch in small_batches(batches, text):
-            rows = batch.num_rows
-            tokens = tokens_of(batch.column(text))
-            key = pair_keys(contexts_of(tokens), tokens.key)
-            at = find(key, pair)
-            sure = at < len(pair)
-            base, score = np.zeros(len(key)), np.zeros(len(key))
-            base[sure] = np.log10(seen[at[sure]] + 1) + base_of_none
-            score[sure] = log[at[sure]]
-            sums = [np.bincount(tokens.row, w, rows) for w in (np.ones(len(key)), sure, base, score)]
-            # Pairs that were not sent are looked up in their table; each row of `docs` adds one row with its sums.
-            left = np.flatnonzero(~sure)
-            pairs = np.stack([tokens.row[left].astype(np.uint64), key[left]], 1)
-            order = np.lexsort((pairs[:, 1], pairs[:, 0]))
-            pairs = pairs[order]
-            new = np.ones(len(pairs), bool)
-            new[1:] = (pairs[1:] != pairs[:-1]).any(1)
-            starts = np.flatnonzero(new)
-            times = np.diff(np.append(starts, len(pairs)))
-            owner = np.concatenate([np.arange(rows), pairs[starts, 0].astype(np.int64)])
-            keys = np.concatenate([number + np.arange(rows), pairs[starts, 1].astype(np.int64)])
-            zeros = np.zeros(len(starts))
-            struct = pa.StructArray.from_arrays([batch.column(c) for c in rest], rest)
-            struct = pa.concat_arrays([struct, pa.nulls(len(starts), struct.type)])
+        for batch in small_batches(batches, "text"):
+            rows, tokens = batch.num_rows, tokens_of(batch.column("text"))
+            learned = batch.column("learned").to_numpy(zero_copy_only=False)[tokens.row].astype(np.int64)
+            context = contexts_of(tokens)
+            pair = pair_keys(context, tokens.key)
+            w, p = places.find(tokens.key), pair_places.find(pair)
+            c = np.concatenate([places.find(np.array([END])), w[:-1]])
+            no_w, no_c = w == len(keys), c == len(keys)
+            seen, chance = np.where(no_w, learned, seen_of[w]), np.where(no_w, chances[learned], chance_of[w])
+            size, back = np.where(no_c, learned, seen_of[c]), np.where(no_c, backs[learned], back_of[c])
+            own = np.where(p == len(pair_of), learned * (1 - DISCOUNT), own_of[p])
+            # What may be stored but was not sent is looked up; each row of `docs` adds one row with the sums of the rest.
+            no_w[no_w] = is_stored(tokens.key[no_w].astype(np.int64))
+            no_c[no_c] = is_stored(context[no_c].astype(np.int64))
+            open_ = no_w | no_c
+            unsure = np.flatnonzero(~open_ & (p == len(pair_of)))
+            open_[unsure] = is_stored(pair[unsure].astype(np.int64))
+            score = np.where(open_, 0, np.log10(own / (STRENGTH + size) + back * chance))
+            base = np.where(no_w, 0, np.log10(seen + 1.0) + base_of_none)
+            sums = [np.bincount(tokens.row, x, rows) for x in (np.ones(len(pair)), ~no_w & (seen > 0), base, score)]
+            left = np.flatnonzero(open_)
+            none = pa.nulls(rows, pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("row"), pa.array(number + np.arange(rows)), *[pa.array(s) for s in sums], none, none, none, *[pa.nulls(rows, pa.float64())] * 4, none],
+                names)
             yield pa.RecordBatch.from_arrays(
-                [struct, pa.array(number + owner), pa.array(keys), pa.array(np.concatenate([np.zeros(rows, np.int64), times])),
-                 *[pa.array(np.concatenate([s, zeros])) for s in sums]],
-                ["row", "number", "pair", "times", "tokens", "known", "base", "score"])
+                [pa.nulls(len(left), batch.column("row").type), pa.array(number + tokens.row[left]), *[pa.nulls(len(left), pa.float64())] * 4,
+                 pa.array(pair[left].astype(np.int64)), pa.array(context[left].astype(np.int64), mask=~no_c[left]),
+                 pa.array(tokens.key[left].astype(np.int64), mask=~no_w[left]), *[pa.array(x[left].astype(float)) for x in (size, back, seen, chance)],
+                 pa.array(learned[left])], names)
             number += rows
 
-    fields = ",".join(f"`{f.name}`:{f.dataType.simpleString()}" for f in docs.schema if f.name != text)
-    parts = docs.mapInArrow(scored, f"row struct<{fields}>, number long, pair long, times long, tokens double, known double, "
-                            "base double, score double")
-    seen, times = F.coalesce("seen", F.lit(0)), F.col("times")
-    return (parts.join(scores.select("pair", "seen", "log"), "pair", "left").groupBy("number").agg(
-        F.max_by("row", F.col("row").isNotNull()).alias("row"), F.sum("tokens").cast("long").alias("n_tokens"),
-        F.sum(F.col("known") + F.when(seen > 0, times).otherwise(0)).cast("long").alias("n_known"),
-        F.sum(F.col("base") + times * (F.log10(seen + 1) + float(base_of_none))).alias("base_score"),
-        F.sum(F.col("score") + times * F.coalesce("log", F.lit(0.0))).alias("score"))
-        .select("row.*", F.struct("n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score").alias("lm")))
+    names = ["row", "number", "tokens", "known", "base", "score", "pair", "context", "word", "size", "back", "seen", "chance", "learned"]
+    kind = texts.schema["row"].dataType.simpleString()
+    parts = scratch.stored(texts.mapInArrow(scored, f"row {kind}, number long, tokens double, known double, base double, score double, pair long, "
+                                            "context long, word long, size double, back double, seen double, chance double, learned long"), "scored-parts")
+    # Rows with a rare word need its values first. Where only one of the two is rare, the other joins by a key that
+    # matches nothing and is spread evenly.
+    asked = parts.where("pair is not null").select("number", "pair", "context", "word", "size", "back", "seen", "chance", "learned")
+    rare, before, after = F.col("context").isNotNull() | F.col("word").isNotNull(), values.alias("b"), values.alias("a")
+    looked_up = (asked.where(rare).alias("t").join(before, F.coalesce("t.context", "t.pair") == F.col("b.word"), "left")
+                 .join(after, F.coalesce("t.word", "t.pair") == F.col("a.word"), "left")
+                 .select("t.number", "t.pair", F.coalesce("b.n", "t.size").alias("size"), F.coalesce("b.back", "t.back").alias("back"),
+                         F.when(F.col("t.word").isNotNull(), F.coalesce("a.n", "t.seen")).alias("seen"),
+                         F.coalesce("a.chance", "t.chance").alias("chance"), "t.learned"))
+    sure = asked.where(~rare).select("number", "pair", "size", "back", F.lit(None).cast("double").alias("seen"), "chance", "learned")
+    own = F.coalesce("own", F.col("learned") * (1 - DISCOUNT))
+    found = sure.unionByName(looked_up).join(owned.select("pair", "own"), "pair", "left").select(
+        "number", (F.col("seen") > 0).cast("double").alias("known"), (F.log10(F.col("seen") + 1) + base_of_none).alias("base"),
+        F.log10(own / (STRENGTH + F.col("size")) + F.col("back") * F.col("chance")).alias("score"))
+    whole = parts.where("pair is null").select("row", "number", "tokens", "known", "base", "score")
+    return (whole.unionByName(found, allowMissingColumns=True).groupBy("number").agg(
+        F.max_by("row", F.col("tokens").isNotNull()).alias("row"), F.sum("tokens").cast("long").alias("n_tokens"),
+        F.sum("known").cast("long").alias("n_known"), F.sum("base").alias("base_score"), F.sum("score").alias("score"))
+        .select("row.*", F.struct("n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score").alias(out)))
