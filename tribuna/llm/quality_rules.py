@@ -2,10 +2,11 @@
 
 Each text becomes a vector of transformed statistics. For every (language, source) the minimum covariance determinant
 estimate gives centre and shape of the three quarters of its texts that lie closest together, so junk cannot bend
-them. Texts too far from the centre by Mahalanobis distance are rejected.
+them; the smaller a group, the more it leans on the estimate of all texts. Texts too far from the centre by Mahalanobis
+distance are rejected.
 
 The concentration steps run over the small table of statistics: an approximate quantile of the distances per group,
-then sums over the rows within it. The driver sees sums per group only.
+then sums over the rows within it. Estimates are small tables, one row per group; the driver sees that of all texts only.
 """
 
 from __future__ import annotations
@@ -14,10 +15,10 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tribuna.llm.store import stored
+from tribuna.llm.store import free_name, stored
 from tribuna.llm.words import EXACT, lines_of, shingles_of, small_batches, span_hashes, text_bytes, words_of
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -115,63 +116,63 @@ def _distance(centre: str, shape: str) -> Column:
     return total
 
 
-def _shape(cov: np.ndarray) -> list[float]:
-    floor = np.diag(np.square(LEAST_SPREAD))
-    return np.linalg.inv(np.linalg.cholesky(cov + floor)).ravel().tolist()
+def _fitted(estimates: DataFrame, prior_rows: int) -> DataFrame:
+    """`group`, `n`, `centre` and `shape` from each group's n, centre and covariance, blended with those of all rows.
 
-
-def _model(spark: SparkSession, fits: dict[str, tuple[list[float], list[float]]]) -> DataFrame:
-    """Centre and shape of each group; made from Arrow, so that joins know how small it is and move no rows for it."""
-    numbers = pa.list_(pa.float64())
-    return spark.createDataFrame(pa.table({
-        "group": pa.array(list(fits), pa.string()), "centre": pa.array([c for c, _ in fits.values()], numbers),
-        "shape": pa.array([s for _, s in fits.values()], numbers)}))
-
-
-def fit_groups(statistics: DataFrame, groups: Sequence[str], steps: int = 3, least_rows: int = 200) -> DataFrame:
-    """Centre, shape and scale of each group of rows: one row per group, and one with nulls for all rows together.
-
-    Groups with fewer than `least_rows` rows get the estimate of all rows. Columns: `groups`, centre, shape, scale.
+    All rows together count as much as `prior_rows` rows of the group, so the fewer rows it has, the closer it stays to them.
+    """
+    whole = estimates.where("group = 'all'").select("centre", "covariance").first()
+    floor, p = np.diag(np.square(LEAST_SPREAD)), len(FEATURES)
+    centre_all, cov_all = (np.array(x) for x in whole) if whole else (np.zeros(p), np.zeros(p * p))
+
+    def blended(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            centres, shapes = [], []
+            for n, centre, cov in zip(*(batch.column(c).to_pylist() for c in ("n", "centre", "covariance"))):
+                own = n / (n + prior_rows)
+                centres.append(own * np.array(centre) + (1 - own) * centre_all)
+                both = (own * np.array(cov) + (1 - own) * cov_all).reshape(p, p)
+                shapes.append(np.linalg.inv(np.linalg.cholesky(both + floor)).ravel())
+            numbers = pa.list_(pa.float64())
+            yield pa.RecordBatch.from_arrays([batch.column("group"), batch.column("n"), pa.array(centres, numbers), pa.array(shapes, numbers)],
+                                             ["group", "n", "centre", "shape"])
+
+    # A stored table has a known size, so later joins send it to the rows where it is small and move no rows for it.
+    return stored(estimates.mapInArrow(blended, "group string, n long, centre array<double>, shape array<double>"), "quality-shapes")
+
+
+def fit_groups(statistics: DataFrame, groups: Sequence[str], steps: int = 3, prior_rows: int = 50) -> DataFrame:
+    """Centre, shape and scale of each group of rows, and of all rows together (the group `all`).
+
+    Every group has an estimate of its own, however small; each is blended with that of all rows, which counts as much as
+    `prior_rows` rows. Groups are named by the JSON text of their columns.
     """
-    spark, p = statistics.sparkSession, len(FEATURES)
-    keys = [f"g{i}" for i in range(len(groups))]
-    rows = statistics.select(*[F.coalesce(F.col(g).cast("string"), F.lit("")).alias(k) for g, k in zip(groups, keys)],
-                             *FEATURES)
-    sizes = rows.groupBy(*keys).count().where(F.col("count") >= least_rows).select(*keys, F.lit(True).alias("own"))
-    # Every row counts for all rows together ("all"), and for its own group if that is large enough.
-    rows = rows.join(sizes, keys, "left")
-    group = F.when(F.col("own"), F.to_json(F.struct(*keys)))
-    rows = stored(rows.select(F.explode(F.array_compact(F.array(F.lit("all"), group))).alias("group"), *FEATURES),
-                  "quality-statistics")
-
-    middle = spark.createDataFrame(
-        rows.groupBy("group").agg(*[F.percentile_approx(f, 0.5, 1000).alias(f"m_{f}") for f in FEATURES]).toArrow())
-    spread = (rows.join(middle, "group").groupBy("group", *[f"m_{f}" for f in FEATURES])
-              .agg(*[F.percentile_approx(F.abs(F.col(f) - F.col(f"m_{f}")), 0.5, 1000).alias(f"s_{f}") for f in FEATURES]))
-    fits = {r["group"]: ([r[f"m_{f}"] for f in FEATURES],
-                         _shape(np.diag([(1.4826 * r[f"s_{f}"]) ** 2 for f in FEATURES]))) for r in spread.collect()}
-    products = [(i, j) for i in range(p) for j in range(i + 1)]
+    p = len(FEATURES)
+    keys = F.to_json(F.struct(*[F.coalesce(F.col(g).cast("string"), F.lit("")).alias(f"g{i}") for i, g in enumerate(groups)]))
+    rows = stored(statistics.select(F.explode(F.array(F.lit("all"), keys)).alias("group"), *FEATURES), "quality-statistics")
+
+    middle = stored(rows.groupBy("group").agg(F.count(F.lit(1)).alias("n"), F.array(*[F.percentile_approx(f, 0.5, 1000) for f in FEATURES]).alias("centre")),
+                    "quality-middles")
+    off = [F.abs(F.col(f) - F.col("centre")[i]) for i, f in enumerate(FEATURES)]
+    spread = rows.join(middle, "group").groupBy("group").agg(
+        F.first("n").alias("n"), F.first("centre").alias("centre"), *[F.percentile_approx(x, 0.5, 1000).alias(f"s{i}") for i, x in enumerate(off)])
+    fits = _fitted(spread.select("group", "n", "centre", F.array(*[
+        F.pow(1.4826 * F.col(f"s{i}"), 2) if i == j else F.lit(0.0) for i in range(p) for j in range(p)]).alias("covariance")), prior_rows)
+    off = [F.col(f) - F.col("centre")[i] for i, f in enumerate(FEATURES)]
     for _ in range(steps):
-        if not fits:
-            break
-        near = rows.join(_model(spark, fits), "group").withColumn("d2", _distance("centre", "shape"))
-        limits = spark.createDataFrame(
-            near.groupBy("group").agg(F.percentile_approx("d2", KEPT_SHARE, 1000).alias("limit")).toArrow())
-        sums = (near.join(limits, "group").where("d2 <= limit").groupBy("group")
-                .agg(F.count(F.lit(1)).alias("n"), *[F.sum(F.col(f) - F.col("centre")[i]).alias(f"s{i}")
-                                                     for i, f in enumerate(FEATURES)],
-                     *[F.sum((F.col(FEATURES[i]) - F.col("centre")[i]) * (F.col(FEATURES[j]) - F.col("centre")[j]))
-                       .alias(f"s{i}_{j}") for i, j in products]))
-        for r in sums.collect():
-            shift = np.array([r[f"s{i}"] for i in range(p)]) / r["n"]
-            cov = np.zeros((p, p))
-            for i, j in products:
-                cov[i, j] = cov[j, i] = r[f"s{i}_{j}"] / r["n"] - shift[i] * shift[j]
-            fits[r["group"]] = ((np.array(fits[r["group"]][0]) + shift).tolist(), _shape(cov))
-    scales = (rows.join(_model(spark, fits), "group").groupBy("group", "centre", "shape")
-              .agg(F.greatest(F.lit(1.0), F.percentile_approx(_distance("centre", "shape"), 0.5, 1000) / CHI2_MEDIAN_5)
-                   .alias("scale")))
-    return stored(scales, "quality-fits")
+        near = rows.join(fits.drop("n"), "group").withColumn("d2", _distance("centre", "shape"))
+        limits = stored(near.groupBy("group").agg(F.percentile_approx("d2", KEPT_SHARE, 1000).alias("limit")), "quality-limits")
+        sums = near.join(limits, "group").where("d2 <= limit").groupBy("group").agg(
+            F.count(F.lit(1)).alias("n"), F.first("centre").alias("old"), *[F.avg(off[i]).alias(f"s{i}") for i in range(p)],
+            *[F.avg(off[i] * off[j]).alias(f"s{i}_{j}") for i in range(p) for j in range(i + 1)])
+        fits = _fitted(sums.select("group", "n", F.array(*[F.col("old")[i] + F.col(f"s{i}") for i in range(p)]).alias("centre"), F.array(*[
+            F.col(f"s{max(i, j)}_{min(i, j)}") - F.col(f"s{i}") * F.col(f"s{j}") for i in range(p) for j in range(p)]).alias("covariance")), prior_rows)
+    scales = stored(rows.join(fits, "group").groupBy("group").agg(
+        F.first("n").alias("n"), F.first("centre").alias("centre"), F.first("shape").alias("shape"),
+        F.greatest(F.lit(1.0), F.percentile_approx(_distance("centre", "shape"), 0.5, 1000) / CHI2_MEDIAN_5).alias("own")), "quality-scales")
+    whole = scales.where("group = 'all'").select("own").first()
+    own = F.col("n") / (F.col("n") + prior_rows)
+    return scales.select("group", "centre", "shape", (own * F.col("own") + (1 - own) * (whole[0] if whole else 1.0)).alias("scale"))
 
 
 def judge_quality(docs: DataFrame, statistics: DataFrame, groups: Sequence[str] = ("lang", "source"),
@@ -181,7 +182,7 @@ def judge_quality(docs: DataFrame, statistics: DataFrame, groups: Sequence[str]
     `statistics` is the table to learn from, with `groups` and the features as columns; `most` the largest distance
     kept, in standard deviations. A text fails the base rules with fewer than 10 words, or with over a fifth of them in
     five-word runs that recur. Null or empty texts fail; a null language or source is a group of its own; an empty
-    table gives an empty result.
+    table gives an empty result. If `docs` has a column `quality`, the new one gets underscores.
     """
     fits = fit_groups(statistics, groups)
     whole = fits.where("group = 'all'").select(*[F.col(c).alias(f"a_{c}") for c in ("centre", "shape", "scale")]).first()
@@ -196,4 +197,4 @@ def judge_quality(docs: DataFrame, statistics: DataFrame, groups: Sequence[str]
     n, repeats = F.col(f"row.{column}.n_words"), F.col(f"row.{column}.n_repeat_words")
     failed = (n < 10) | (100 * repeats > 20 * n)
     return rows.select("row.*", F.struct(failed.alias("base_failed"), distance.alias("distance"),
-                                         (~failed & (distance <= most)).alias("kept")).alias("quality"))
+                                         (~failed & (distance <= most)).alias("kept")).alias(free_name(docs, "quality")))
