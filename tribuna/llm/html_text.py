@@ -2,8 +2,9 @@
 
 Every block of text passes points for its length and commas to the elements around it, fewer with each step up. Points
 shrink with the share of an element's text that lies in links. The element with the most points is the container; its
-blocks are kept, and so are neighbours that score nearly as well or read like paragraphs. Elements that never hold an
-article (menus, forms, adverts, comments and the like) are left out before scoring.
+blocks are kept, and so are neighbours that score nearly as well or read like paragraphs, and the title before them.
+Elements that never hold an article (menus, forms, adverts, comments and the like) are left out before scoring. Where only
+a name says so, an element with nearly all of the page's text stays, and so does one with most of it and a title.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tribuna.llm.store import free_name
 from tribuna.llm.words import small_batches
 
 MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*"|'[^']*')*+|[^>]*)>|<[!?/][^>]*>""", re.S)
@@ -25,7 +27,7 @@ INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "dat
           "kbd", "label", "mark", "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike", "strong", "sub", "sup",
           "time", "tt", "u", "var", "wbr", "img", "br"}
 NEVER_TEXT = {"head", "nav", "header", "footer", "aside", "form", "button", "select", "menu", "dialog", "svg", "math",
-              "template", "object", "canvas", "audio", "video", "figcaption"} | RAW
+              "template", "object", "canvas", "audio", "video"} | RAW
 # Words in an element's class, id or role that mark what surrounds an article.
 AROUND = re.compile(r"""(?:^|[\s_-])(?:ads?|adverts?|advertisements?|sponsor(?:ed)?|promo|banner|cookies?|consent|gdpr|notices?|
     popup|modal|overlay|nav|navbar|navigation|menu|breadcrumbs?|side-?bar|aside|complementary|header|masthead|footer|comments?|
@@ -40,8 +42,10 @@ STEPS_UP = 4
 
 
 def _left_out(tag: str, attributes: str) -> bool:
-    if tag in NEVER_TEXT or (attributes and HIDDEN.search(attributes)):
-        return True
+    return tag in NEVER_TEXT or bool(attributes and HIDDEN.search(attributes))
+
+
+def _named_around(tag: str, attributes: str) -> bool:
     if not attributes or tag in ("html", "body", "main", "article"):
         return False
     return any(AROUND.search(next(filter(None, m), "")) for m in NAMES.findall(attributes))
@@ -52,6 +56,7 @@ class Page:
 
     def __init__(self, source: str):
         self.parent, self.tag, self.dropped = [-1], ["#root"], [False]
+        self.around = [False]  # whether the element's name says that it surrounds the article
         self.blocks: list[tuple[int, str, int]] = []  # element, text, characters in links
         self._open, self._links = [0], 0
         self._parts: list[tuple[str, bool]] = []
@@ -82,6 +87,7 @@ class Page:
         self.parent.append(self._open[-1])
         self.tag.append(tag)
         self.dropped.append(self.dropped[self._open[-1]] or _left_out(tag, attributes))
+        self.around.append(_named_around(tag, attributes))
         self._open.append(len(self.tag) - 1)
         self._links += tag == "a"
 
@@ -125,8 +131,25 @@ class Page:
         self._text(source[at:])
         self._end_block()
 
+    def _leave_out_around(self) -> None:
+        """Take out the blocks of elements that surround the article by name, unless they hold the article itself."""
+        if not any(self.around):
+            return
+        chars, titled = [0] * len(self.tag), [t in ("h1", "main") for t in self.tag]
+        for element, text, _ in self.blocks:
+            chars[element] += len(text)
+        for e in range(len(self.tag) - 1, 0, -1):
+            chars[self.parent[e]] += chars[e]
+            titled[self.parent[e]] |= titled[e]
+        out = [False] * len(self.tag)
+        for e in range(1, len(self.tag)):
+            holds_article = chars[e] > (0.5 if titled[e] else 0.9) * chars[0]
+            out[e] = out[self.parent[e]] or (self.around[e] and not holds_article)
+        self.blocks = [b for b in self.blocks if not out[b[0]]]
+
     def main_text(self) -> str:
         """Blocks of the best container and of its good neighbours, one per line; empty if there are none."""
+        self._leave_out_around()
         if not self.blocks:
             return ""
         count = len(self.tag)
@@ -157,7 +180,11 @@ class Page:
         inside = [False] * count
         for e in range(count):
             inside[e] = e in kept or (e > 0 and inside[self.parent[e]])
-        return "\n".join(text for element, text, _ in self.blocks if inside[element])
+        kept_blocks = [i for i, (element, _, _) in enumerate(self.blocks) if inside[element]]
+        titles = [i for i, (element, _, _) in enumerate(self.blocks) if self.tag[element] == "h1"]
+        if kept_blocks and not any(inside[self.blocks[i][0]] for i in titles):
+            kept_blocks = [i for i in titles if i < kept_blocks[0]][-1:] + kept_blocks
+        return "\n".join(self.blocks[i][1] for i in kept_blocks)
 
     def _inside_article(self, element: int) -> bool:
         while element > 0:
@@ -175,9 +202,11 @@ def extract_text(pages: DataFrame, column: str = "html", name: str = "text") ->
     """Replace `column` by the page's main text, named `name`.
 
     White space inside a block becomes one blank, character references are decoded. A null, empty or text-free page
-    gives an empty text. Rows are independent, so repeated rows and other columns pass through unchanged.
+    gives an empty text. Rows are independent, so repeated rows and other columns pass through unchanged;
+    if one of them has the name already, the new one gets underscores.
     """
     rest = [c for c in pages.columns if c != column]
+    name = free_name(pages.drop(column), name)
 
     def extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, column):
