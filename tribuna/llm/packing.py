@@ -43,14 +43,25 @@ class ByteTokenizer:
         visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
         byte_of = {chr(b): b for b in visible}
         byte_of |= {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in visible)}
-        special = {t["content"] for t in spec.get("added_tokens", [])}
+        special = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
         ranks = {bytes(byte_of[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special}
         self._encode = tiktoken.Encoding("corpus", pat_str=PRETOKENS, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
         self._unsafe = regex.compile(r"\s \s|\s \Z")
         self._ids: dict[str, bytes] = {}
+        self._special = {t: np.array([i], "<u4").tobytes() for t, i in special.items()}
+        self._markers = regex.compile("|".join(map(regex.escape, sorted(special, key=len, reverse=True))) or r"(?!)")
 
     def ids(self, text: str) -> bytes:
-        """The ids as unsigned 32-bit little-endian numbers."""
+        """The ids as unsigned 32-bit little-endian numbers; a special token written out in the text is that token."""
+        out, at = [], 0
+        for marker in self._markers.finditer(text):
+            out += [self._plain_ids(text[at : marker.start()]), self._special[marker[0]]]
+            at = marker.end()
+        return b"".join([*out, self._plain_ids(text[at:])]) if out else self._plain_ids(text)
+
+    def _plain_ids(self, text: str) -> bytes:
+        if not text:
+            return b""
         if self._unsafe.search(text):
             return np.array(self._encode(text), "<u4").tobytes()
         first, *rest = text.split(" ")
