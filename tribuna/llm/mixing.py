@@ -15,11 +15,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tribuna.llm.store import stored
+from tribuna.llm.store import free_name, stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
-KEY_RANGES = 1024
+KEY_RANGES = 256  # for each factor of e between keys: no range has more than 1 in 690 rows of a source
 
 
 def word_count(text: Column) -> Column:
@@ -63,14 +63,15 @@ def mix_sources(docs: DataFrame, size: Column, quality: Column, weights: Sequenc
 
     The mix is `share` times the size of all rows. Sources by code point weigh `weights`, repeating, null last. The
     fractional part keeps whole documents: the one that crosses the target stays if more than half of it fits.
-    Draws depend only on `key` and `seed`, so reruns agree; rows with equal keys count one after the other. Null or
+    Draws depend only on `key` and `seed`, so reruns agree; rows with equal keys count one after the other,
+    the smallest first. If `docs` has a column `mix`, the new one gets underscores. Null or
     empty texts have size 0 and take nothing. An empty table gives an empty result.
     """
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *[F.col(k) for k in key]), 11) + 0.5) / float(1 << 53)
     order = F.log(uniform) / quality  # the exponential key, negated: the largest come first
     rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(source).alias("source"), size.alias("size"),
                        order.alias("order"))
-    rows = rows.withColumn("range", F.floor((1 - F.exp("order")) * KEY_RANGES).cast("int"))
+    rows = rows.withColumn("range", F.floor(F.log(F.greatest(-F.col("order"), F.lit(1e-300))) * KEY_RANGES).cast("int"))
 
     ranges = stored(rows.groupBy("source", "range").agg(F.sum("size").alias("in_range")), "mix-ranges")
     sizes = ranges.groupBy("source").agg(F.sum("in_range").alias("source_size"))
@@ -89,7 +90,7 @@ def mix_sources(docs: DataFrame, size: Column, quality: Column, weights: Sequenc
     cuts = stored(cuts, "mix-cuts")  # one row per source: Spark broadcasts it if its size allows
 
     placed = rows.join(cuts, rows["source"].eqNullSafe(cuts["cut_source"]))
-    in_order = (Window.partitionBy("source").orderBy(F.desc("order"), *[f"row.{k}" for k in key])
+    in_order = (Window.partitionBy("source").orderBy(F.desc("order"), *[f"row.{k}" for k in key], "size")
                 .rowsBetween(Window.unboundedPreceding, -1))
     at_cut = placed.where("range = cut_range").withColumn(
         "drawn", F.col("before_cut") + F.coalesce(F.sum("size").over(in_order), F.lit(0)) + F.col("size") / 2
@@ -99,4 +100,4 @@ def mix_sources(docs: DataFrame, size: Column, quality: Column, weights: Sequenc
     times = F.when(F.col("size") > 0, F.col("epochs") + F.col("drawn").cast("long")).otherwise(0)
     return at_cut.unionByName(clear).select(
         "row.*", F.struct("size", "source_size", "target", times.alias("epochs"),
-                          (times * F.col("size")).alias("taken")).alias("mix"))
+                          (times * F.col("size")).alias("taken")).alias(free_name(docs, "mix")))
