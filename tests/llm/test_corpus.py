@@ -121,7 +121,6 @@ def test_packing_gives_every_token_back(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     texts = ODD + ["a  b \n c   ", "it's <|endoftext|> 12 ½", *[prose(i, 400) for i in range(12)]]
     sources = ["x" if i % 3 else "y" for i in range(len(texts) - 1)] + [None]
     rows = packing.pack(frame(spark, texts, sources), path, length=64).collect()
@@ -191,6 +190,45 @@ def test_main_text_leaves_out_what_surrounds_it():
     assert [html_text.main_text(x) for x in (None, "", "<p", "<script>x")] == ["", "", html_text.main_text("<p"), ""]
 
 
+ARTICLE = "<p>A text of some length, with commas, that people read.</p><p>And another, longer one, that says more.</p>"
+READ = "A text of some length, with commas, that people read.\nAnd another, longer one, that says more."
+
+
+@pytest.mark.parametrize("page, before, after", [
+    ('<body><div class="content has-sidebar">%s</div>', "", ""),
+    ('<body><nav>menu</nav><div class="page with-header"><h1>Title</h1>%s<div class="sidebar">Other, things</div></div>', "Title\n", ""),
+    ("<body><h1>Title</h1><div>%s</div>", "Title\n", ""),
+    ("<body><article>%s<figure><img><figcaption>What it shows</figcaption></figure></article>", "", "\nWhat it shows"),
+    ('<body><div>%s</div><div class="comments"><p>Short, but, with, many, commas.</p></div>', "", ""),
+])
+def test_articles_are_kept_whatever_their_elements_are_called(page, before, after):
+    assert html_text.main_text(page % ARTICLE) == before + READ + after
+
+
+def test_new_columns_leave_those_of_the_input_alone(spark):
+    docs = frame(spark, [prose(i, 30) for i in range(20)])
+    text = F.col("text")
+    mixed = mixing.mix_sources(docs.withColumn("mix", F.lit(1)), mixing.word_count(text), F.lit(1.0))
+    pages = docs.select("doc_id", text.alias("html"), text, text.alias("url"), F.lit(1).alias("judged"), F.lit(1).alias("score"), F.lit(1).alias("lm"))
+    measured = quality_rules.with_statistics(docs.withColumn("quality", F.lit(1)))
+    found = [mixed, html_text.extract_text(pages), url_filter.judge_urls(pages, (("block", "net", "/"),)),
+             quality_model.score(pages, np.zeros(9, np.float32)), pitman_yor.score_texts(pages, F.lit(False)),
+             quality_rules.judge_quality(measured, measured.select("lang", "source", "statistics.*"))]
+    for df, name in zip(found, ("mix", "text", "judged", "score", "lm", "quality")):
+        rows = df.select(name, f"{name}_").collect()
+        assert len(rows) == 20 and all(r[0] == 1 or name == "text" for r in rows)
+
+
+def test_mix_of_rows_with_equal_keys_is_the_same_in_any_order(spark):
+    rows = [(i // 6, prose(i, 5 + i % 17), "en", "a", None) for i in range(300)]
+    taken = []
+    for some in (rows, rows[::-1]):
+        docs = spark.createDataFrame(some, DOC).repartition(3)
+        mixed = mixing.mix_sources(docs, mixing.word_count(F.col("text")), F.lit(0.1), share=0.5)
+        taken.append(sorted((r["text"], r["mix"]["taken"]) for r in mixed.collect()))
+    assert taken[0] == taken[1]
+
+
 def test_url_rules_and_models(spark):
     rules = (("block", "net", "/"), ("allow", "example.net", "/en/"))
     urls = [None, "no address", "http://A.Example.NET/en/1?x", "http://b.net/de/", "http://xnet/en/", "http://b.net"]
@@ -269,6 +307,47 @@ def test_quality_rules_reject_junk_only(spark):
     assert {r["doc_id"] for r in rows if r["quality"]["kept"]} == set(range(400))
 
 
+def plain_distances(x: np.ndarray, group: np.ndarray, prior: int = 50) -> np.ndarray:
+    """The same estimate, group by group in memory."""
+    def middle(values, share=0.5):
+        return np.sort(values, axis=0)[max(0, math.ceil(share * len(values)) - 1)]
+
+    def squares(rows, fit):
+        return (((rows - fit[0]) @ np.linalg.inv(np.linalg.cholesky(fit[1] + floor)).T) ** 2).sum(1)
+
+    floor = np.diag(np.square(quality_rules.LEAST_SPREAD))
+    members = {"all": np.ones(len(x), bool), **{g: group == g for g in set(group)}}
+    fits = None
+    for _ in range(4):
+        own = {}
+        for g, chosen in members.items():
+            rows = x[chosen]
+            if fits is None:
+                spread = 1.4826 * middle(abs(rows - middle(rows)))
+                own[g] = len(rows), middle(rows), np.diag(spread**2)
+            else:
+                d2 = squares(rows, fits[g])
+                rows = rows[d2 <= middle(d2, 0.75)]
+                own[g] = len(rows), rows.mean(0), np.cov(rows.T, bias=True)
+        fits = {g: [(n * own[g][i] + prior * own["all"][i]) / (n + prior) for i in (1, 2)] for g, (n, _, _) in own.items()}
+    scale = {g: max(1, middle(squares(x[chosen], fits[g])) / quality_rules.CHI2_MEDIAN_5) for g, chosen in members.items()}
+    out = np.zeros(len(x))
+    for g, (n, _, _) in own.items():
+        if g != "all":
+            blended = (n * scale[g] + prior * scale["all"]) / (n + prior)
+            out[members[g]] = np.sqrt(squares(x[members[g]], fits[g]) / blended)
+    return out
+
+
+def test_distances_of_small_and_large_groups_match_a_plain_computation(spark):
+    texts = [prose(i, 40 + i % 50).replace("a", "A" if i % 7 == 0 else "a").replace("o", "0" if i % 11 == 0 else "o") for i in range(260)]
+    sources = ["large" if i < 200 else "small" if i < 255 else f"tiny{i % 2}" for i in range(260)]
+    docs = quality_rules.with_statistics(frame(spark, texts, sources))
+    rows = quality_rules.judge_quality(docs, docs.select("lang", "source", "statistics.*")).orderBy("doc_id").collect()
+    x = np.array([[r["statistics"][f] for f in quality_rules.FEATURES] for r in rows])
+    assert np.allclose([r["quality"]["distance"] for r in rows], plain_distances(x, np.array(sources)), rtol=1e-6)
+
+
 def test_empty_tables_give_empty_results(spark):
     none = frame(spark, [])
     assert similar_sets.link_similar(none).count() == 0

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tribuna.llm.store import stored
+from tribuna.llm.store import free_name, stored
 from tribuna.llm.words import EXACT, MIX, mixed, small_batches, words_of
 
 BITS = 20
@@ -93,10 +93,14 @@ def train(labelled: DataFrame, text: str = "text", label: str = "label", passes:
 
 
 def score(docs: DataFrame, weights: np.ndarray, text: str = "text", name: str = "score") -> DataFrame:
-    """Replace `text` by the probability that its label is 1; a null or empty text gets that of the constant alone."""
+    """Replace `text` by the probability that its label is 1; a null or empty text gets that of the constant alone.
+
+    If another column is named `name` already, the new one gets underscores.
+    """
     sent = docs.sparkSession.sparkContext.broadcast(np.asarray(weights, np.float32))
     bits = (len(weights) - 1).bit_length() - 1 if len(weights) > 2 else 1
     rest = [c for c in docs.columns if c != text]
+    name = free_name(docs.drop(text), name)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         w = sent.value

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tribuna.llm.store import stored
+from tribuna.llm.store import free_name, stored
 
 ORDER = 4
 START = "\x02"
@@ -79,6 +79,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], url: str = "url") -> Dat
     Every fifth URL that a rule decides, by hash, is kept out of training and sets the threshold; without URLs of both
     kinds there it is 0. A null URL or one without `://` has an empty host and path, fits no rule, scores 0 and is
     allowed if 0 reaches the threshold. Repeated URLs count as often as they occur and get equal verdicts.
+    If `pages` has a column `judged`, the new one gets underscores.
     """
     address = F.struct(host_of(F.col(url)).alias("host"), path_of(F.col(url)).alias("path"))
     known = (pages.select(address.alias("a")).groupBy("a").agg(F.count(F.lit(1)).alias("n"))
@@ -105,4 +106,4 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], url: str = "url") -> Dat
                       F.coalesce("rule.verdict", F.when(F.col("score") >= threshold, "allow").otherwise("block")).alias("verdict"),
                       "score").alias("judged"))
     return (pages.select(F.struct(*pages.columns).alias("row"), address.alias("a"))
-            .join(judged, "a").select("row.*", "judged"))
+            .join(judged, "a").select("row.*", F.col("judged").alias(free_name(pages, "judged"))))
