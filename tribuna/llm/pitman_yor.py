@@ -318,6 +318,7 @@ def score_texts(docs: DataFrame, held_out: Column, text: str = "text", sent_valu
         F.coalesce("chance", n * slope - offset).alias("chance")), "word-values")
     owned = scratch.stored(repeated.unionByName(pairs.where("n = 1").select("context", "word", "n", F.lit(1.0).alias("tables"))).select(
         F.expr(PAIR).alias("pair"), "n", (n - DISCOUNT * F.col("tables")).cast("float").alias("own")), "pair-values")
+    scratch.delete("word-counts", "sampled-words", "restaurants", "seatings")
     least_pair = least_count(owned, sent_values)
 
     def commonest(table: DataFrame, key: str, least: int) -> list[np.ndarray]:
@@ -358,35 +359,37 @@ def score_texts(docs: DataFrame, held_out: Column, text: str = "text", sent_valu
             base = np.where(no_w, 0, np.log10(seen + 1.0) + base_of_none)
             sums = [np.bincount(tokens.row, x, rows) for x in (np.ones(len(pair)), ~no_w & (seen > 0), base, score)]
             left = np.flatnonzero(open_)
+            rare = (no_w | no_c)[left]  # `back` and `chance` of the others are multiplied here
             none = pa.nulls(rows, pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("row"), pa.array(number + np.arange(rows)), *[pa.array(s) for s in sums], none, none, none, *[pa.nulls(rows, pa.float64())] * 4, none],
+                [batch.column("row"), pa.array(number + np.arange(rows)), *[pa.array(s) for s in sums], none, none, none, *[pa.nulls(rows, pa.float32())] * 3, none],
                 names)
             yield pa.RecordBatch.from_arrays(
                 [pa.nulls(len(left), batch.column("row").type), pa.array(number + tokens.row[left]), *[pa.nulls(len(left), pa.float64())] * 4,
                  pa.array(pair[left].astype(np.int64)), pa.array(context[left].astype(np.int64), mask=~no_c[left]),
-                 pa.array(tokens.key[left].astype(np.int64), mask=~no_w[left]), *[pa.array(x[left].astype(float)) for x in (size, back, seen, chance)],
+                 pa.array(tokens.key[left].astype(np.int64), mask=~no_w[left]), pa.array(size[left].astype(np.float32)), pa.array(back[left].astype(np.float32), mask=~rare),
+                 pa.array(np.where(rare, chance[left], (back * chance)[left]).astype(np.float32)),
                  pa.array(learned[left])], names)
             number += rows
 
-    names = ["row", "number", "tokens", "known", "base", "score", "pair", "context", "word", "size", "back", "seen", "chance", "learned"]
+    names = ["row", "number", "tokens", "known", "base", "score", "pair", "context", "word", "size", "back", "chance", "learned"]
     kind = texts.schema["row"].dataType.simpleString()
     parts = scratch.stored(texts.mapInArrow(scored, f"row {kind}, number long, tokens double, known double, base double, score double, pair long, "
-                                            "context long, word long, size double, back double, seen double, chance double, learned long"), "scored-parts")
+                                            "context long, word long, size float, back float, chance float, learned long"), "scored-parts")
     # Rows with a rare word need its values first. Where only one of the two is rare, the other joins by a key that
     # matches nothing and is spread evenly.
-    asked = parts.where("pair is not null").select("number", "pair", "context", "word", "size", "back", "seen", "chance", "learned")
+    asked = parts.where("pair is not null").select("number", "pair", "context", "word", "size", "back", "chance", "learned")
     rare, before, after = F.col("context").isNotNull() | F.col("word").isNotNull(), values.alias("b"), values.alias("a")
     looked_up = (asked.where(rare).alias("t").join(before, F.coalesce("t.context", "t.pair") == F.col("b.word"), "left")
                  .join(after, F.coalesce("t.word", "t.pair") == F.col("a.word"), "left")
-                 .select("t.number", "t.pair", F.coalesce("b.n", "t.size").alias("size"), F.coalesce("b.back", "t.back").alias("back"),
-                         F.when(F.col("t.word").isNotNull(), F.coalesce("a.n", "t.seen")).alias("seen"),
-                         F.coalesce("a.chance", "t.chance").alias("chance"), "t.learned"))
-    sure = asked.where(~rare).select("number", "pair", "size", "back", F.lit(None).cast("double").alias("seen"), "chance", "learned")
+                 .select("t.number", "t.pair", F.coalesce("b.n", "t.size").alias("size"),
+                         F.when(F.col("t.word").isNotNull(), F.coalesce("a.n", "t.learned")).alias("seen"),
+                         (F.coalesce("b.back", "t.back") * F.coalesce("a.chance", "t.chance")).alias("chance"), "t.learned"))
+    sure = asked.where(~rare).select("number", "pair", "size", F.lit(None).cast("long").alias("seen"), "chance", "learned")
     own = F.coalesce("own", F.col("learned") * (1 - DISCOUNT))
     found = sure.unionByName(looked_up).join(owned.select("pair", "own"), "pair", "left").select(
         "number", (F.col("seen") > 0).cast("double").alias("known"), (F.log10(F.col("seen") + 1) + base_of_none).alias("base"),
-        F.log10(own / (STRENGTH + F.col("size")) + F.col("back") * F.col("chance")).alias("score"))
+        F.log10(own / (STRENGTH + F.col("size")) + F.col("chance")).alias("score"))
     whole = parts.where("pair is null").select("row", "number", "tokens", "known", "base", "score")
     return (whole.unionByName(found, allowMissingColumns=True).groupBy("number").agg(
         F.max_by("row", F.col("tokens").isNotNull()).alias("row"), F.sum("tokens").cast("long").alias("n_tokens"),

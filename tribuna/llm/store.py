@@ -29,12 +29,16 @@ class Scratch:
         """Like `stored`, and delete what this job stored under `name` before, as nothing reads it any more."""
         path = f"{shared_dir(self.spark)}/corpus/{name}-{uuid.uuid4().hex}"
         df.write.parquet(path)
-        old, self.paths[name] = self.paths.get(name), path
-        if old:
-            folder = self.spark._jvm.org.apache.hadoop.fs.Path(old)
-            folder.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
+        self.delete(name)
+        self.paths[name] = path
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def delete(self, *names: str) -> None:
+        """Delete tables of this job that nothing reads any more."""
+        for path in [self.paths.pop(n) for n in names if n in self.paths]:
+            folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
+
 
 def free_name(df: DataFrame, name: str) -> str:
     """`name`, with underscores added until no column of `df` has it (column names ignore case)."""
