@@ -292,7 +292,7 @@ def score_texts(docs: DataFrame, held_out: Column, text: str = "text", sent_valu
                         F.coalesce(~held_out, F.lit(False)).alias("learned"))
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, "text", 16 << 20):
+        for batch in small_batches(batches, "text", 8 << 20):
             tokens = tokens_of(batch.column("text"))
             context, learned = contexts_of(tokens), batch.column("learned").to_numpy(zero_copy_only=False)[tokens.row]
             for single in (True, False):
@@ -338,7 +338,7 @@ def score_texts(docs: DataFrame, held_out: Column, text: str = "text", sent_valu
         places, pair_places = Places(keys), Places(pair_of)
         seen_of, back_of, chance_of, own_of = (np.append(x, 0) for x in (seen_of, back_of, chance_of, own_of))
         number = TaskContext.get().partitionId() << 40
-        for batch in small_batches(batches, "text", 2 << 20):
+        for batch in small_batches(batches, "text", 1 << 20):
             rows, tokens = batch.num_rows, tokens_of(batch.column("text"))
             learned = batch.column("learned").to_numpy(zero_copy_only=False)[tokens.row].astype(np.int64)
             context = contexts_of(tokens)
