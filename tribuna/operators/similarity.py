@@ -1,94 +1,43 @@
-"""Agreement between every two members as a blocked sparse matrix product.
+"""Agreement between every two members, counted from the voters of each ballot.
 
-Members are hashed into B blocks and ballots into C chunks. For each block
-pair (I, J) with I <= J and chunk c, one task builds the members x ballots
-choice matrices of the two blocks with numpy and multiplies them, giving the
-shared and equal ballot counts of every member pair of the blocks within the
-chunk. Partial counts are then summed per pair by Spark. A vote row is
-copied to B block pairs, so the copy factor is set by the block count, not
-by how many members vote in one ballot; one popular ballot never lands in one
-task with all its pairs.
+Every vote carries its ballot's voters, one list per choice, to the task of
+its own member. There the lists are unfolded and counted per other member, so
+the pairs of a member are summed where they arise and never shuffled one by
+one. The work is the sum of the ballots' squared sizes: it grows with the
+ballots, not with the square of all members who ever voted.
 """
 
 from __future__ import annotations
 
 import math
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-PAIR_SCHEMA = T.StructType([
-    T.StructField("a", T.LongType()), T.StructField("b", T.LongType()),
-    T.StructField("shared", T.LongType()), T.StructField("equal", T.LongType()),
-])
+from tribuna.session import ensure_checkpoint_dir
 
 
 def pair_agreement(votes: DataFrame, member: str = "id_deputado", ballot: str = "id_votacao",
-                   choice: str = "tipo_voto", block_members: int = 2048, chunk_ballots: int = 4096) -> DataFrame:
+                   choice: str = "tipo_voto", min_shared: int = 1, pairs_per_task: int = 1 << 23) -> DataFrame:
     """Per ordered member pair (a, b), a != b: ballots both voted in and ballots with the same choice.
 
     ``votes`` holds at most one non-null choice per (member, ballot).
-    Returns ``a, b, shared, equal`` for pairs with at least one shared ballot.
+    Returns ``a, b, shared, equal`` for pairs with at least ``min_shared`` shared ballots.
     """
-    v = votes.where(F.col(choice).isNotNull()).select(
-        F.col(member).cast("long").alias("member"), F.col(ballot).cast("string").alias("ballot"),
-        F.xxhash64(F.col(choice)).alias("choice"))
-    stats = v.agg(F.count_distinct("member").alias("m"), F.count_distinct("ballot").alias("b")).first()
-    if not stats or not stats["m"]:
-        return v.sparkSession.createDataFrame([], PAIR_SCHEMA)
-    blocks = max(1, math.ceil(stats["m"] / block_members))
-    chunks = max(1, math.ceil(stats["b"] / chunk_ballots))
-    v = v.withColumn("_blk", F.pmod(F.xxhash64("member"), F.lit(blocks))) \
-         .withColumn("_chunk", F.pmod(F.xxhash64("ballot"), F.lit(chunks)))
-    # Each row goes to the block pairs (i, j), i <= j, that contain its block: as the
-    # lower side of (blk, j) for j >= blk and as the upper side of (i, blk) for i <= blk.
-    lower = v.select("member", "ballot", "choice", "_chunk", F.col("_blk").alias("_i"),
-                     F.explode(F.sequence(F.col("_blk"), F.lit(blocks - 1))).alias("_j"), F.lit(0).alias("_side"))
-    upper = v.select("member", "ballot", "choice", "_chunk", F.explode(F.sequence(F.lit(0), F.col("_blk")))
-                     .alias("_i"), F.col("_blk").alias("_j"), F.lit(1).alias("_side"))
-    both = lower.unionByName(upper)
-    # Nested so that it ships to workers by value, with no import of this package.
-    def _block_pair_counts(pdf: pd.DataFrame) -> pd.DataFrame:
-        """Shared and equal counts for all member pairs (a != b) of one block pair and chunk."""
-        side_a = pdf[pdf["_side"] == 0]
-        side_b = pdf[pdf["_side"] == 1]
-        if side_a.empty or side_b.empty:
-            return pd.DataFrame({"a": [], "b": [], "shared": [], "equal": []})
-        ballots, ballot_idx = np.unique(pdf["ballot"].to_numpy(), return_inverse=True)
-        choice_codes = pdf["choice"].to_numpy()
-        n_ballots = len(ballots)
-        ma, ia = np.unique(side_a["member"].to_numpy(), return_inverse=True)
-        mb, ib = np.unique(side_b["member"].to_numpy(), return_inverse=True)
-        ba = ballot_idx[(pdf["_side"] == 0).to_numpy()]
-        bb = ballot_idx[(pdf["_side"] == 1).to_numpy()]
-        ca = choice_codes[(pdf["_side"] == 0).to_numpy()]
-        cb = choice_codes[(pdf["_side"] == 1).to_numpy()]
-        voted_a = np.zeros((len(ma), n_ballots), dtype=np.float32)
-        voted_b = np.zeros((len(mb), n_ballots), dtype=np.float32)
-        voted_a[ia, ba] = 1.0
-        voted_b[ib, bb] = 1.0
-        shared = voted_a @ voted_b.T
-        equal = np.zeros_like(shared)
-        for code in np.unique(np.concatenate([ca, cb])):
-            xa = np.zeros_like(voted_a)
-            xb = np.zeros_like(voted_b)
-            sel_a = ca == code
-            sel_b = cb == code
-            xa[ia[sel_a], ba[sel_a]] = 1.0
-            xb[ib[sel_b], bb[sel_b]] = 1.0
-            equal += xa @ xb.T
-        r, c = np.nonzero(shared)
-        a_ids, b_ids = ma[r], mb[c]
-        keep = a_ids != b_ids
-        a_ids, b_ids = a_ids[keep].astype("int64"), b_ids[keep].astype("int64")
-        sh, eq = shared[r, c][keep].astype("int64"), equal[r, c][keep].astype("int64")
-        if pdf["_i"].iat[0] != pdf["_j"].iat[0]:
-            # Off the diagonal each unordered pair is seen once; emit both directions.
-            a_ids, b_ids = np.concatenate([a_ids, b_ids]), np.concatenate([b_ids, a_ids])
-            sh, eq = np.concatenate([sh, sh]), np.concatenate([eq, eq])
-        return pd.DataFrame({"a": a_ids, "b": b_ids, "shared": sh, "equal": eq})
-    partial = both.groupBy("_i", "_j", "_chunk").applyInPandas(_block_pair_counts, PAIR_SCHEMA)
-    return partial.groupBy("a", "b").agg(F.sum("shared").alias("shared"), F.sum("equal").alias("equal"))
+    ensure_checkpoint_dir(votes.sparkSession)
+    v = votes.where(F.col(choice).isNotNull() & F.col(member).isNotNull() & F.col(ballot).isNotNull()).select(
+        F.col(member).cast("long").alias("a"), F.col(ballot).alias("ballot"), F.col(choice).alias("choice")).checkpoint()
+    if min_shared > 1:
+        # Whoever voted less often can't share enough ballots with anyone.
+        often = v.groupBy("a").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_shared).select("a")
+        v = v.join(often, "a", "left_semi")
+    squares = v.groupBy("ballot").agg(F.count(F.lit(1)).cast("double").alias("_n")).agg(F.sum(F.col("_n") * F.col("_n")))
+    tasks = max(1, math.ceil((squares.first()[0] or 0) / pairs_per_task))
+    voters = v.groupBy("ballot", F.col("choice").alias("_choice")).agg(F.collect_list("a").alias("_voters"))
+    met = v.join(voters, "ballot").select(
+        "a", (F.col("choice") == F.col("_choice")).cast("long").alias("_same"), "_voters")
+    # Dealt out by member alone, all counts of a pair meet in one task; the number follows the pairs, not the bytes.
+    return (met.repartition(tasks, "a").select("a", "_same", F.explode("_voters").alias("b"))
+            .where(F.col("a") != F.col("b")).groupBy("a", "b")
+            .agg(F.count(F.lit(1)).alias("shared"), F.sum("_same").alias("equal"))
+            .where(F.col("shared") >= min_shared))

@@ -74,8 +74,7 @@ def member_voting_activity(latest: DataFrame, ballot_weight: float = 2.0, day_we
     return out.withColumn("score", ballot_weight * F.col("qtd_votacoes") + day_weight * F.col("qtd_dias"))
 
 
-def member_vote_similarity_topk(latest: DataFrame, k: int = 10, min_shared: int = 20,
-                                block_members: int = 2048, chunk_ballots: int = 4096) -> DataFrame:
+def member_vote_similarity_topk(latest: DataFrame, k: int = 10, min_shared: int = 20) -> DataFrame:
     """For each member, the ``k`` members voting most alike over at least ``min_shared`` ballots.
 
     Ties go to more shared ballots, then the smaller id. The ranking window is
@@ -84,7 +83,7 @@ def member_vote_similarity_topk(latest: DataFrame, k: int = 10, min_shared: int
     from pyspark.sql import Window
 
     from tribuna.operators.similarity import pair_agreement
-    pairs = pair_agreement(latest, block_members=block_members, chunk_ballots=chunk_ballots) \
+    pairs = pair_agreement(latest) \
         .where(F.col("shared") >= min_shared) \
         .withColumn("agreement", F.col("equal").cast("double") / F.col("shared").cast("double"))
     w = Window.partitionBy("a").orderBy(F.col("agreement").desc(), F.col("shared").desc(), F.col("b").asc())
@@ -102,9 +101,9 @@ def voting_blocs(latest: DataFrame, min_agreement: float = 0.9, min_shared: int
     """
     from tribuna.operators.graph import connected_components, with_component_sizes
     from tribuna.operators.similarity import pair_agreement
-    strong = (pair_agreement(latest).where((F.col("shared") >= min_shared) &
-                                           (F.col("equal") >= F.col("shared") * min_agreement))
-              .where(F.col("a") < F.col("b")))
+    # Kept once counted: the groups and the number of links both read it.
+    strong = (pair_agreement(latest, min_shared=min_shared)
+              .where((F.col("equal") >= F.col("shared") * min_agreement) & (F.col("a") < F.col("b"))).checkpoint())
     labels = connected_components(strong, "a", "b")
     degree = (strong.select(F.col("a").alias("id")).unionByName(strong.select(F.col("b").alias("id")))
               .groupBy("id").agg(F.count(F.lit(1)).alias("strong_links")))
