@@ -24,19 +24,16 @@ def pair_counts(rows: DataFrame, group: Sequence[str], pool: Sequence[str], memb
     which pairs are formed, and the counts are summed up to ``pool``.
     """
     group = list(group)
-    cell = rows.groupBy(*group, member, choice).agg(F.count(F.lit(1)).alias("_c"))
-    by_group = cell.groupBy(*group).agg(
-        F.sum("_c").alias("_n"),
-        F.sum(F.when(F.col(choice).isNotNull(), F.col("_c") * F.col("_c")).otherwise(0)).alias("_mv2"),
-    )
+    cell = rows.dropna(subset=group).groupBy(*group, member, choice).agg(F.count(F.lit(1)).alias("_c"))
+    agreeing = F.col(choice).isNotNull()
+    by_choice = (cell.groupBy(*group, choice)
+                 .agg(F.sum("_c").alias("_nv"), F.sum(F.col("_c") * F.col("_c")).alias("_mv2"))
+                 .groupBy(*group).agg(
+                     F.sum("_nv").alias("_n"),
+                     F.sum(F.when(agreeing, F.col("_nv") * F.col("_nv") - F.col("_mv2")).otherwise(0)).alias("_equal"))
+                 .select(*pool, (F.col("_n") * F.col("_n")).alias("_compared"), "_equal"))
     by_member = (cell.groupBy(*group, member).agg(F.sum("_c").alias("_nm"))
-                 .groupBy(*group).agg(F.sum(F.col("_nm") * F.col("_nm")).alias("_m2")))
-    # No filter on ``cell`` here: every branch reads the same subtree, so its exchange is reused.
-    by_choice = (cell.groupBy(*group, choice).agg(F.sum("_c").alias("_nv"))
-                 .groupBy(*group).agg(F.sum(F.when(F.col(choice).isNotNull(), F.col("_nv") * F.col("_nv"))
-                                            .otherwise(0)).alias("_v2")))
-    per_group = (by_group.join(by_member, group, "inner").join(by_choice, group, "left")
-                 .select(*group,
-                         ((F.col("_n") * F.col("_n") - F.col("_m2")) / 2).cast("long").alias("compared"),
-                         ((F.coalesce(F.col("_v2"), F.lit(0)) - F.col("_mv2")) / 2).cast("long").alias("equal")))
-    return per_group.groupBy(*pool).agg(F.sum("compared").alias("compared"), F.sum("equal").alias("equal"))
+                 .select(*pool, (-F.col("_nm") * F.col("_nm")).alias("_compared"), F.lit(0).cast("long").alias("_equal")))
+    # Every term is a sum over the groups, so the two meet per pool key, where few rows are left.
+    return by_choice.unionByName(by_member).groupBy(*pool).agg(
+        (F.sum("_compared") / 2).cast("long").alias("compared"), (F.sum("_equal") / 2).cast("long").alias("equal"))

@@ -83,8 +83,7 @@ def member_vote_similarity_topk(latest: DataFrame, k: int = 10, min_shared: int
     from pyspark.sql import Window
 
     from tribuna.operators.similarity import pair_agreement
-    pairs = pair_agreement(latest) \
-        .where(F.col("shared") >= min_shared) \
+    pairs = pair_agreement(latest, min_shared=min_shared) \
         .withColumn("agreement", F.col("equal").cast("double") / F.col("shared").cast("double"))
     w = Window.partitionBy("a").orderBy(F.col("agreement").desc(), F.col("shared").desc(), F.col("b").asc())
     return (pairs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
