@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from tribuna.operators.similarity import pair_agreement
+from tribuna.plans import votes
 
 
 def _plan(df):
@@ -18,3 +19,14 @@ def test_member_pairs_are_counted_where_they_arise(spark):
     assert "Exchange" not in _plan(pairs).split("Generate explode")[0]
     assert pairs.count() == 60 * 5 * 4 and pairs.where("shared <> 4").isEmpty()
     assert pair_agreement(v, min_shared=5).isEmpty()
+
+
+def test_votes_are_unfolded_by_caucus_after_their_shuffle(spark):
+    v = spark.createDataFrame([("b1", 1, "Sim"), ("b1", 2, "Sim"), ("b1", 3, "Não"), ("b2", 1, None), ("b2", 2, "Sim")],
+                              "id_votacao string, id_deputado long, tipo_voto string")
+    bridge = spark.createDataFrame([(f, f"F{f}", m) for f in (1, 2) for m in (1, 2, 3)],
+                                   "id_frente long, nm_frente string, id_deputado long")
+    mart = votes.vote_alignment(v, bridge)
+    unfolded = [line for line in _plan(mart).splitlines() if "hashpartitioning(" in line and "tipo_voto" in line]
+    assert not unfolded, unfolded
+    assert {(r["id_frente"], r["votos_iguais"], r["votos_comparados"]) for r in mart.collect()} == {(1, 1, 4), (2, 1, 4)}
