@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from tribuna.operators.graph import _pagerank_step
 from tribuna.operators.similarity import pair_agreement
 from tribuna.plans import votes
 
@@ -30,3 +31,11 @@ def test_votes_are_unfolded_by_caucus_after_their_shuffle(spark):
     unfolded = [line for line in _plan(mart).splitlines() if "hashpartitioning(" in line and "tipo_voto" in line]
     assert not unfolded, unfolded
     assert {(r["id_frente"], r["votos_iguais"], r["votos_comparados"]) for r in mart.collect()} == {(1, 1, 4), (2, 1, 4)}
+
+
+def test_pagerank_steps_send_no_ranks_through_the_driver(spark):
+    edges = spark.createDataFrame([(1, 10), (2, 10), (3, 10)], "m long, g long")
+    ranks = spark.createDataFrame([(m, 2, 1, 1 / 3) for m in (1, 2, 3)], "m long, _w long, _k long, rank double")
+    step = _pagerank_step(ranks, edges, "m", "g", 0.85, 3)
+    assert "Broadcast" not in _plan(step)
+    assert all(abs(r["rank"] - 1 / 3) < 1e-12 for r in step.collect())
