@@ -6,6 +6,7 @@ import os
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -271,6 +272,29 @@ def test_language_model_learns_what_follows_rare_words(spark):
     assert sum(r["score"] for r in rows) > 0.65 * sum(r["base_score"] for r in rows)
 
 
+def test_pairs_of_words_are_counted_by_the_block():
+    rng = np.random.default_rng(3)  # made-up hashes of words
+    words = rng.integers(0, 1 << 64, 300, np.uint64)
+    expected, rows = Counter(), []
+    for _ in range(4):
+        context, word = rng.choice(words, 40_000), rng.choice(words, 40_000)
+        keys, first, n = np.unique(pitman_yor.pair_keys(context, word), return_index=True, return_counts=True)
+        expected.update(dict(zip(keys.tolist(), n.tolist())))
+        for single in (True, False):
+            some = np.sort(words) if single else keys
+            rows.append(pitman_yor.in_blocks(some, 56 if single else 52, single, context=context[first][: len(some)],
+                                             word=some if single else word[first],
+                                             counts=(np.ones(len(some)) if single else n).astype(np.uint64) << np.uint64(1)))
+    assert all(r.num_rows <= 4096 for r in rows)  # far fewer than pairs
+    table = pa.Table.from_batches(rows).sort_by("block")
+    found = pa.Table.from_batches(pitman_yor.count_blocks(iter(table.to_batches(max_chunksize=7)))).to_pylist()
+    pairs = {int(pitman_yor.pair_keys(*np.array([[r["context"]], [r["word"]]], np.int64).astype(np.uint64))[0]): r["n"]
+             for r in found if r["context"] is not None}
+    assert pairs == {k: n for k, n in expected.items() if n > 1}
+    assert {r["word"] % (1 << 64): r["n"] for r in found if r["context"] is None} == dict.fromkeys(words.tolist(), 4)
+    assert len(found) == len(pairs) + len(words)
+
+
 @pytest.mark.parametrize("customers, rate", [(2, 0.7), (9, 3.0), (250, 40.0), (300, 40.0)])
 def test_seatings_follow_their_distribution(customers, rate):
     ways = {1: 1.0}
