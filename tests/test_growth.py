@@ -33,6 +33,14 @@ def test_votes_are_unfolded_by_caucus_after_their_shuffle(spark):
     assert {(r["id_frente"], r["votos_iguais"], r["votos_comparados"]) for r in mart.collect()} == {(1, 1, 4), (2, 1, 4)}
 
 
+def test_votes_are_unfolded_once_and_in_a_fixed_number_of_tasks(spark):
+    v = spark.createDataFrame([("b1", 1, "Sim"), ("b1", 2, "Sim")], "id_votacao string, id_deputado long, tipo_voto string")
+    bridge = spark.createDataFrame([(1, "F", 1), (1, "F", 2)], "id_frente long, nm_frente string, id_deputado long")
+    unfolding = _plan(votes.vote_alignment(v, bridge)).split("Generate ")
+    assert len(unfolding) == 2
+    assert "REPARTITION_BY_NUM" in unfolding[1].split("Exchange", 1)[1].splitlines()[0]
+
+
 def test_pagerank_steps_send_no_ranks_through_the_driver(spark):
     edges = spark.createDataFrame([(1, 10), (2, 10), (3, 10)], "m long, g long")
     ranks = spark.createDataFrame([(m, 2, 1, 1 / 3) for m in (1, 2, 3)], "m long, _w long, _k long, rank double")

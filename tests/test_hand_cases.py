@@ -119,6 +119,17 @@ def test_pair_counts_match_brute_force(spark):
     assert (r["compared"], r["equal"]) == (compared, equal)
 
 
+def test_pair_counts_by_pools_of_members_match_joined_rows(spark):
+    import random
+    rnd = random.Random(6)
+    rows = spark.createDataFrame([(f"b{rnd.randint(1, 3)}", rnd.randint(1, 6), rnd.choice(["S", "N", None])) for _ in range(60)]
+                                 + [(None, 1, "S"), ("b1", None, "S")], "b string, m long, v string")
+    pools = spark.createDataFrame([(rnd.randint(1, 4), rnd.randint(1, 7)) for _ in range(20)] + [(None, 1), (1, None)],
+                                  "p long, m long")
+    joined = pair_counts(rows.join(pools, "m"), ["p", "b"], ["p"], "m", "v")
+    assert sorted(pair_counts(rows, ["p", "b"], ["p"], "m", "v", pools_of=pools).collect()) == sorted(joined.collect())
+
+
 def _inquiry(spark, sittings_days):
     rows = []
     for i, (start, end) in enumerate(sittings_days):

@@ -21,16 +21,12 @@ def vote_alignment(votes: DataFrame, bridge: DataFrame) -> DataFrame:
 
     ``votes`` are typed votes; every vote row meets every bridge row of its
     member. Pairs of rows of different members within (caucus, ballot) are
-    counted from squared group counts, never enumerated. A vote carries its
-    member's caucuses as one list to the task of its ballot and is unfolded
-    there, so each vote is shuffled once and not once per caucus.
+    counted from squared group counts, never enumerated.
     """
     v = votes.where(F.col("id_votacao").isNotNull() & F.col("id_deputado").isNotNull()) \
         .select("id_votacao", "id_deputado", "tipo_voto")
-    m = bridge.where(F.col("id_frente").isNotNull()).groupBy("id_deputado").agg(F.collect_list("id_frente").alias("_caucuses"))
-    rows = (v.join(m, "id_deputado").repartition("id_votacao")
-            .select("id_votacao", "id_deputado", "tipo_voto", F.explode("_caucuses").alias("id_frente")))
-    counts = pair_counts(rows, ["id_frente", "id_votacao"], ["id_frente"], "id_deputado", "tipo_voto") \
+    counts = pair_counts(v, ["id_frente", "id_votacao"], ["id_frente"], "id_deputado", "tipo_voto",
+                         pools_of=bridge.select("id_deputado", "id_frente")) \
         .where(F.col("compared") > 0)
     names = bridge.groupBy("id_frente").agg(F.max("nm_frente").alias("nm_frente"))
     pct = ratio_half_up(F.col("equal") * 100, "compared", 2)
