@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from tribuna.operators.graph import _pagerank_step
 from tribuna.operators.similarity import pair_agreement
-from tribuna.plans import votes
+from tribuna.plans import models, votes
 
 
 def _plan(df):
@@ -41,6 +41,24 @@ def test_votes_are_unfolded_once_and_in_a_fixed_number_of_tasks(spark):
     assert "REPARTITION_BY_NUM" in unfolding[1].split("Exchange", 1)[1].splitlines()[0]
 
 
+def _expenses(spark):
+    n = F.col("id")
+    return spark.range(80).select(
+        (n % 5).alias("id_deputado"), n.cast("string").alias("cod_documento"), (2023 + n % 4).cast("int").alias("ano"),
+        F.lit(3).alias("mes"), F.concat(F.lit("c"), n % 3).alias("tipo_despesa"), F.lit("nota").alias("tipo_documento"),
+        F.lit("supplier").alias("nm_fornecedor"), F.format_string("%014d", n % 7).alias("nr_cnpj_cpf"),
+        F.make_date(2023 + (n % 4).cast("int"), F.lit(3), F.lit(1)).alias("dt_documento"),
+        *[(n * k).cast("decimal(18,2)").alias(c) for c, k in [("vl_documento", 9), ("vl_liquido", 8)]],
+        (n % 2).cast("decimal(18,2)").alias("vl_glosa"), F.lit(0).cast("long").alias("parcela"),
+        F.lit("2026-01-01").cast("timestamp").alias("dt_ingestao"))
+
+
+def test_disallowance_is_scored_from_stored_features(spark):
+    scored = models.disallowance_scores(_expenses(spark), max_iter=1, max_depth=1)
+    assert scored.count() == 40
+    assert "Join" not in _plan(scored) and "Range" not in _plan(scored)
+
+
 def test_pagerank_steps_send_no_ranks_through_the_driver(spark):
     edges = spark.createDataFrame([(1, 10), (2, 10), (3, 10)], "m long, g long")
     ranks = spark.createDataFrame([(m, 2, 1, 1 / 3) for m in (1, 2, 3)], "m long, _w long, _k long, rank double")
