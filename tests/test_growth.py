@@ -59,6 +59,12 @@ def test_disallowance_is_scored_from_stored_features(spark):
     assert "Join" not in _plan(scored) and "Range" not in _plan(scored)
 
 
+def test_outliers_are_scored_from_stored_features(spark):
+    scored = models.outlier_scores(_expenses(spark), k=2, max_iter=1)
+    assert scored.count() == 80
+    assert "Join" not in _plan(scored) and "Range" not in _plan(scored)
+
+
 def test_pagerank_steps_send_no_ranks_through_the_driver(spark):
     edges = spark.createDataFrame([(1, 10), (2, 10), (3, 10)], "m long, g long")
     ranks = spark.createDataFrame([(m, 2, 1, 1 / 3) for m in (1, 2, 3)], "m long, _w long, _k long, rank double")
