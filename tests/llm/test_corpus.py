@@ -5,6 +5,7 @@ import math
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tribuna.llm import (html_text, line_dedup, mixing, neighbours, packing, pitman_yor, quality_model, quality_rules,
                          similar_sets, url_filter)
+from tribuna.llm.store import Scratch
 
 DOC = "doc_id long, text string, lang string, source string, n_chars long"
 WORDS = [a + b for a in ("ba", "ko", "li", "mu", "te", "sor", "vin") for b in ("da", "no", "rim", "s", "pel", "tu")]
@@ -295,6 +297,32 @@ def test_pairs_of_words_are_counted_by_the_block():
     assert len(found) == len(pairs) + len(words)
 
 
+def test_common_words_take_little_room_in_blocks():
+    rng = np.random.default_rng(5)  # made-up hashes of words
+    words = np.sort(rng.integers(0, 1 << 64, 400, np.uint64))
+    context, word = rng.choice(words, 30_000), rng.choice(words, 30_000)
+    keys, first, n = np.unique(pitman_yor.pair_keys(context, word), return_index=True, return_counts=True)
+    counted = []
+    for common in (words[:0], words[10:]):
+        places = pitman_yor.Places(common)
+        blocks = pitman_yor.in_blocks(keys, 52, False, context[first], word[first], n.astype(np.uint64) << np.uint64(1), places)
+        counted.append((blocks.nbytes, pa.Table.from_batches(pitman_yor.count_blocks(iter([blocks]), places)).to_pylist()))
+    assert counted[0][1] == counted[1][1] and counted[1][0] < 0.6 * counted[0][0]
+
+
+def test_scratch_tables_leave_no_shuffle_files(spark):
+    def shuffled():
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().mkString("\n")
+        return {f for f in files.split("\n") if "/shuffle_" in f}
+
+    before = shuffled()
+    table = Scratch(spark).stored(spark.range(1000).repartition(3, "id"), "numbers")
+    end = time.monotonic() + 10
+    while shuffled() - before and time.monotonic() < end:
+        time.sleep(0.1)
+    assert not shuffled() - before and table.count() == 1000
+
+
 @pytest.mark.parametrize("customers, rate", [(2, 0.7), (9, 3.0), (250, 40.0), (300, 40.0)])
 def test_seatings_follow_their_distribution(customers, rate):
     ways = {1: 1.0}
